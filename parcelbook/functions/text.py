@@ -5,10 +5,11 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _canonical_name(names: pd.Series) -> pd.Series:
     # Spark has no Unicode normalisation function, so this one step runs in
     # Python, a whole Arrow batch at a time: NFC (E + combining acute becomes
