@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +20,14 @@ def _canonical_name(names: pd.Series) -> pd.Series:
     return names.str.normalize("NFC").str.upper().str.split().str.join(" ")
 
 
+def canonical_text(text: str | None) -> str | None:
+    """The canonical form of one parameter value, as ``normalize_name`` computes it for columns."""
+    if text is None:
+        return None
+    out = " ".join(unicodedata.normalize("NFC", text).upper().split())
+    return out or None
+
+
 def normalize_name(name: Column | str) -> Column:
     """Canonical form of a party name; NULL for NULL or blank names.
 
