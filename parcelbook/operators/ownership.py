@@ -81,12 +81,12 @@ def portfolio_rows(flat: DataFrame, seed: DataFrame) -> DataFrame:
     return deed_buyer_rows(flat).alias("r").join(seed1, shares_identity("r", "seed")).select("r.*")
 
 
-def as_portfolio(rows: DataFrame) -> DataFrame:
+def as_portfolio(rows: DataFrame, *extra: Column) -> DataFrame:
     """Portfolio output columns: coordinates, lot, address, recording time as text, buyer, amount."""
     return rows.select(
         F.col("pl_XCoord").alias("x"), F.col("pl_YCoord").alias("y"), "borough", "block", "lot",
         "street_name", "street_number", format_utc(F.col("recorded_filed")).alias("recorded_filed"),
-        "address_1", "address_2", "name", F.col("doc_amount").alias("amount"))
+        "address_1", "address_2", "name", F.col("doc_amount").alias("amount"), *extra)
 
 
 def ownership_portfolio(flat: DataFrame, raw_legals: DataFrame, street_like: str, number: str,
@@ -112,3 +112,69 @@ def map_points(rows: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """Located points: longitude, latitude and every attribute of the row as text."""
     located = with_lonlat(rows, x, y)
     return located.select("lon", "lat", row_properties(located, rows.columns).alias("properties"))
+
+
+def lot_seeds(deed_rows: DataFrame) -> DataFrame:
+    """Per non-NULL lot among deed-buyer rows, its seed buyer by the seed order.
+
+    Two grouped aggregates instead of a window per lot: the newest
+    (recorded_filed, document_id) first, then the least (name, address_1,
+    address_2) with NULLs last among that document's rows. Both combine
+    map-side, so a lot named by very many deeds never gathers them in one task.
+    """
+    rows = deed_rows.where(F.col("borough").isNotNull() & F.col("block").isNotNull() & F.col("lot").isNotNull())
+    newest = rows.groupBy(*LOT_KEY).agg(F.max(F.struct("recorded_filed", "document_id")).alias("__k"))
+    candidates = (rows.join(newest, LOT_KEY)
+                  .where((F.col("recorded_filed") == F.col("__k.recorded_filed"))
+                         & (F.col("document_id") == F.col("__k.document_id"))))
+    order = F.struct(*[x for c in MATCH_COLUMNS for x in (F.col(c).isNull().alias(f"{c}_missing"), F.col(c))])
+    best = candidates.groupBy(*LOT_KEY).agg(F.min(F.struct(order.alias("o"), F.col("recorded_filed"))).alias("__b"))
+    return best.select(*LOT_KEY, *[F.col(f"__b.o.{c}").alias(c) for c in MATCH_COLUMNS],
+                       F.col("__b.recorded_filed").alias("recorded_filed"))
+
+
+def portfolio_counts(deed_rows: DataFrame, identities: DataFrame) -> DataFrame:
+    """For each identity (name, address_1, address_2): deed rows sharing any of them, and their distinct lots.
+
+    Rows are counted by inclusion-exclusion over per-value counts (one grouped
+    count per non-empty subset of the three columns), so no identity is ever
+    paired with individual rows. Lots are the union of the lots of each
+    matching column value, deduplicated per identity.
+    """
+    ident = identities.select(*MATCH_COLUMNS).distinct()
+    counted = ident
+    subsets = [("name",), ("address_1",), ("address_2",), ("name", "address_1"), ("name", "address_2"),
+               ("address_1", "address_2"), ("name", "address_1", "address_2")]
+    terms = []
+    for i, cols in enumerate(subsets):
+        present = deed_rows.where(F.expr(" AND ".join(f"{c} IS NOT NULL" for c in cols)))
+        counts = present.groupBy(*cols).agg(F.count(F.lit(1)).alias(f"__c{i}"))
+        counted = counted.join(counts, list(cols), "left")
+        sign = 1 if len(cols) % 2 == 1 else -1
+        terms.append(sign * F.coalesce(F.col(f"__c{i}"), F.lit(0)))
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    counted = counted.select(*MATCH_COLUMNS, total.cast("bigint").alias("portfolio_rows"))
+
+    lots = deed_rows.where(F.col("borough").isNotNull() & F.col("block").isNotNull() & F.col("lot").isNotNull())
+    via = []
+    for c in MATCH_COLUMNS:
+        value_lots = lots.where(F.col(c).isNotNull()).select(c, *LOT_KEY).distinct()
+        via.append(ident.join(value_lots, c).select(*MATCH_COLUMNS, *LOT_KEY))
+    union = via[0].unionByName(via[1]).unionByName(via[2]).distinct()
+    lot_counts = (union.groupBy(*MATCH_COLUMNS).agg(F.count(F.lit(1)).alias("portfolio_lots"))
+                  .select(*[F.col(c).alias(f"__l_{c}") for c in MATCH_COLUMNS], "portfolio_lots"))
+    return counted.join(lot_counts, [F.col(c).eqNullSafe(F.col(f"__l_{c}")) for c in MATCH_COLUMNS], "left").select(
+        *MATCH_COLUMNS, "portfolio_rows",
+        F.coalesce(F.col("portfolio_lots"), F.lit(0)).cast("bigint").alias("portfolio_lots"))
+
+
+def portfolio_sizes(flat: DataFrame) -> DataFrame:
+    """Every lot's latest deed buyer and the size of that buyer's portfolio (rows and distinct lots)."""
+    rows = deed_buyer_rows(flat)
+    seeds = lot_seeds(rows)
+    sizes = portfolio_counts(rows, seeds).select(*[F.col(c).alias(f"__p_{c}") for c in MATCH_COLUMNS],
+                                                 "portfolio_rows", "portfolio_lots")
+    joined = seeds.join(sizes, [F.col(c).eqNullSafe(F.col(f"__p_{c}")) for c in MATCH_COLUMNS])
+    return joined.select(*LOT_KEY, *MATCH_COLUMNS, "recorded_filed", "portfolio_rows", "portfolio_lots")

@@ -91,3 +91,62 @@ SELECT r.pl_XCoord AS x, r.pl_YCoord AS y, r.borough, r.block, r.lot, r.street_n
   strftime(r.recorded_filed, '%Y-%m-%d %H:%M:%S.%f') AS recorded_filed, r.address_1, r.address_2, r.name,
   r.doc_amount AS amount
 FROM deeds r JOIN seed s ON r.address_1 = s.address_1 OR r.address_2 = s.address_2 OR r.name = s.name"""
+
+
+def portfolio_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """For every lot: its latest deed buyer and how many deed rows and lots that buyer's portfolio holds."""
+    return ownership.portfolio_sizes(Register(spark, root).real_flat())
+
+
+def document_search(spark: SparkSession, root: str, doc_type: str = "MTGE", start: str = "2020-01-01",
+                    end: str = "2020-12-31", name: str = "HARBORLINE") -> DataFrame:
+    """Documents of one type recorded in a date range whose party labels contain a name.
+
+    One row per (map location, document): the sorted ``role:name`` labels of
+    its rows joined with ``|``, kept when they contain ``name``; amount, time
+    and residential units come from the row with the least lot, then least
+    units. Both bounds are midnight and inclusive.
+    """
+    from parcelbook.functions.dates import format_utc
+    from parcelbook.functions.text import party_label
+
+    flat = Register(spark, root).real_flat()
+    lo = F.lit(start).cast("date").cast("timestamp_ntz")
+    hi = F.lit(end).cast("date").cast("timestamp_ntz")
+    rows = flat.where((F.col("doc_type") == doc_type) & F.col("recorded_filed").between(lo, hi))
+    first_by = F.struct(*[x for c in ("borough", "block", "lot", "pl_UnitsRes", "doc_amount", "doc_date")
+                          for x in (F.col(c).isNull(), F.col(c))])
+    grouped = rows.groupBy(F.col("pl_XCoord").alias("x"), F.col("pl_YCoord").alias("y"), "document_id").agg(
+        F.array_sort(F.collect_list(party_label(F.col("party_type_string"), F.col("name")))).alias("__labels"),
+        F.min_by(F.struct("doc_amount", "doc_date", "pl_UnitsRes"), first_by).alias("__first"))
+    named = (grouped.where(F.size("__labels") > 0)
+             .withColumn("name_concat", F.array_join("__labels", "|"))
+             .where(F.col("name_concat").contains(name)))
+    return named.select("x", "y", F.col("__first.doc_amount").alias("doc_amount"), "name_concat",
+                        format_utc(F.col("__first.doc_date")).alias("time"),
+                        F.col("__first.pl_UnitsRes").alias("res_units"))
+
+
+PORTFOLIO_SIZES_SQL = f"""WITH deeds AS (SELECT * FROM {sql_text.REAL_FLAT} WHERE doc_type IN ('DEED', 'DEEDO') AND party_type = 2),
+seeds AS (SELECT * FROM (SELECT borough, block, lot, name, address_1, address_2, recorded_filed,
+  row_number() OVER (PARTITION BY borough, block, lot ORDER BY recorded_filed DESC, document_id DESC,
+    name ASC NULLS LAST, address_1 ASC NULLS LAST, address_2 ASC NULLS LAST) AS rn
+  FROM deeds WHERE borough IS NOT NULL AND block IS NOT NULL AND lot IS NOT NULL) WHERE rn = 1)
+SELECT s.borough, s.block, s.lot, s.name, s.address_1, s.address_2, s.recorded_filed,
+  count(d.document_id) AS portfolio_rows,
+  count(DISTINCT CASE WHEN d.borough IS NOT NULL AND d.block IS NOT NULL AND d.lot IS NOT NULL
+    THEN (d.borough, d.block, d.lot) END) AS portfolio_lots
+FROM seeds s LEFT JOIN deeds d ON d.name = s.name OR d.address_1 = s.address_1 OR d.address_2 = s.address_2
+GROUP BY s.borough, s.block, s.lot, s.name, s.address_1, s.address_2, s.recorded_filed"""
+
+DOCUMENT_SEARCH_SQL = f"""WITH r AS (SELECT * FROM {sql_text.REAL_FLAT} WHERE doc_type = 'MTGE'
+  AND recorded_filed BETWEEN TIMESTAMP '2020-01-01 00:00:00' AND TIMESTAMP '2020-12-31 00:00:00'),
+g AS (SELECT pl_XCoord AS x, pl_YCoord AS y, document_id,
+  list_sort(list(party_type_string || ':' || name) FILTER (WHERE party_type_string IS NOT NULL AND name IS NOT NULL))
+    AS labels,
+  arg_min((doc_amount, doc_date, pl_UnitsRes), (borough IS NULL, borough, block IS NULL, block, lot IS NULL, lot,
+    pl_UnitsRes IS NULL, pl_UnitsRes, doc_amount IS NULL, doc_amount, doc_date IS NULL, doc_date)) AS f
+  FROM r GROUP BY ALL)
+SELECT x, y, f[1] AS doc_amount, array_to_string(labels, '|') AS name_concat,
+  strftime(f[2], '%Y-%m-%d %H:%M:%S.%f') AS time, f[3] AS res_units
+FROM g WHERE len(labels) > 0 AND contains(array_to_string(labels, '|'), 'HARBORLINE')"""
