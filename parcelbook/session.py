@@ -33,19 +33,18 @@ def build_session(master: str | None = None, app_name: str = "parcelbook",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, set on the session.
 
     Iterative jobs cut their lineage there so a lost executor never forces a
-    recomputation from the first round. The folder must be visible to every
-    executor, so it is taken from the session and never invented here.
+    recomputation from the first round. When the session names no folder,
+    ``_checkpoints`` under the warehouse folder is used, which every executor
+    can reach as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+    configured = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_root(spark)}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
