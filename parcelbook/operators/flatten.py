@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelbook.operators.joins import broadcast_if_bounded, code_table
+from parcelbook.operators.joins import code_table
 from parcelbook.sources.schemas import PARCEL_LAYOUT
 
 PARCEL_PREFIX = "pl_"
@@ -64,8 +64,7 @@ def legals_with_parcels(legals: DataFrame, parcels: DataFrame, codes: DataFrame)
     tax lots: AQE broadcasts them when their measured size allows, otherwise
     the join is shuffled on the lot key and skewed lots are split.
     """
-    property_types = broadcast_if_bounded(
-        code_table(codes, "property_types", "description")
+    property_types = (code_table(codes, "property_types", "description")
         .withColumnRenamed("code", "__pt_code").withColumnRenamed("description", "property_type_description"))
     parcel_cols = prefix_columns(parcels.select(*[c.name for c in PARCEL_LAYOUT]), PARCEL_PREFIX)
     lots = legals.join(
@@ -93,8 +92,7 @@ def _attach_children(master: DataFrame, lots: DataFrame, parties: DataFrame, ref
 
 
 def _document_control(codes: DataFrame) -> DataFrame:
-    return broadcast_if_bounded(
-        code_table(codes, "document_control", "description", "party1_type", "party2_type", "party3_type")
+    return (code_table(codes, "document_control", "description", "party1_type", "party2_type", "party3_type")
         .toDF("__dc_code", "doc_type_description", "__role1", "__role2", "__role3"))
 
 
@@ -116,8 +114,7 @@ def flatten_personal(master: DataFrame, legals: DataFrame, parties: DataFrame, r
 
     Adds the collateral description and filing fields of UCC filings.
     """
-    collateral = broadcast_if_bounded(
-        code_table(codes, "ucc_collateral", "description").toDF("__ucc_code", "collateral_description"))
+    collateral = (code_table(codes, "ucc_collateral", "description").toDF("__ucc_code", "collateral_description"))
     m = (master.withColumnRenamed("borough", "recorded_borough")
          .join(_document_control(codes), F.col("doc_type") == F.col("__dc_code"), "left")
          .join(collateral, F.col("collateral") == F.col("__ucc_code"), "left"))

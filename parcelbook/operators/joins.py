@@ -5,23 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Code tables are dictionaries of a few hundred entries at most; anything
-# larger is left to the planner instead of being broadcast.
-CODE_TABLE_MAX_ROWS = 100_000
 
+def code_table(codes: DataFrame, name: str, *columns: str) -> DataFrame:
+    """One code table out of the combined code lookups, as (code, columns...).
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = CODE_TABLE_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking the row count is within ``max_rows``.
-
-    The check reads at most ``max_rows + 1`` rows. Beyond the bound the frame
-    is returned unhinted and AQE chooses between a broadcast and a shuffled
-    join from the sizes it measures at run time.
+    Code tables are dictionaries of a few hundred entries. They are left
+    unhinted: Spark broadcasts them because their measured size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` (checked again at run time by
+    AQE), and would fall back to a shuffled join if one ever grew past it.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def code_table(codes: DataFrame, name: str, *columns: str) -> DataFrame:
-    """One code table out of the combined code lookups, as (code, columns...)."""
     return codes.where(F.col("code_table") == name).select("code", *columns)

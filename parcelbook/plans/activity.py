@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parcelbook.functions.dates import year_of
 from parcelbook.functions.text import canonical_text, normalize_name
 from parcelbook.operators import documents as docs
-from parcelbook.operators.joins import broadcast_if_bounded, code_table
+from parcelbook.operators.joins import code_table
 from parcelbook.operators.versions import KEY, document_attributes
 from parcelbook.plans import sql_text
 from parcelbook.plans.register import Register
@@ -42,7 +42,7 @@ def ucc_filings_by_collateral(spark: SparkSession, root: str) -> DataFrame:
     filings = document_attributes(reg.latest("personal_master"), ["collateral", "recorded_filed", "doc_amount"])
     grouped = (filings.groupBy("collateral", year_of(F.col("recorded_filed")).alias("year"))
                .agg(F.count(F.lit(1)).alias("filings"), F.sum("doc_amount").alias("total_amount")))
-    names = broadcast_if_bounded(code_table(reg.codes(), "ucc_collateral", "description")
+    names = (code_table(reg.codes(), "ucc_collateral", "description")
                                  .withColumnRenamed("code", "collateral"))
     return grouped.join(names, "collateral", "left").select("collateral", "description", "year", "filings",
                                                               "total_amount")

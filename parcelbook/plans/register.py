@@ -20,9 +20,12 @@ class Register:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._tables: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        if name not in self._tables:
+            self._tables[name] = read_table(self.spark, self.root, name)
+        return self._tables[name]
 
     def latest(self, name: str) -> DataFrame:
         return versions.latest(self.raw(name))
