@@ -32,9 +32,11 @@ BAD_TIMESTAMP = "bad_timestamp"
 _INTEGER = r"^-?[0-9]+$"
 _DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-# One CSV field: a quoted run followed by a comma or the end, else any text
-# up to the next comma. Each match starts at the line start or a comma.
-_FIELD = r'(?:^|,)("[^"]*"(?=,|$)|[^,]*)'
+# One CSV field after its leading comma: a quoted run followed by a comma or
+# the end, else any text up to the next comma. The line is matched with a
+# comma prepended, so every match consumes at least that comma and an empty
+# first field is never skipped.
+_FIELD = r',("[^"]*"(?=,|$)|[^,]*)'
 
 
 def finished(lines: DataFrame) -> DataFrame:
@@ -73,7 +75,7 @@ def split_fields(line: Column) -> Column:
     Double quotes group a field that contains commas; a doubled quote inside
     one stands for a quote character.
     """
-    raw = F.when(line == "", F.array(F.lit(""))).otherwise(F.regexp_extract_all(line, F.lit(_FIELD), 1))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
     return F.transform(raw, unquote_field)
 
