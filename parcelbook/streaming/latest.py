@@ -28,6 +28,11 @@ def merge_latest(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
     return latest(stored.unionByName(incoming))
 
 
+def merge_batch(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+    """Apply one micro-batch to a versioned latest table; running it again for the same id changes nothing."""
+    table.write(merge_latest(table.base_for(batch_id), batch), batch_id)
+
+
 def run_latest_stream(spark: SparkSession, landing: str, schema: T.StructType, table_root: str, checkpoint: str,
                       max_files_per_trigger: int = 1) -> DataFrame:
     """Merge every snapshot file landed under ``landing`` into the latest table at ``table_root``.
@@ -39,7 +44,7 @@ def run_latest_stream(spark: SparkSession, landing: str, schema: T.StructType, t
     table = VersionedTable(spark, table_root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.write(merge_latest(table.base_for(batch_id), batch), batch_id)
+        merge_batch(table, batch, batch_id)
 
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing))
