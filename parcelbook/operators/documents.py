@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelbook.operators import sequence
 from parcelbook.operators.versions import KEY, document_attributes, is_deed
 
 LOT_KEY = ["borough", "block", "lot"]
@@ -36,11 +37,10 @@ def with_previous(lot_docs: DataFrame, carry: list[str]) -> DataFrame:
     """Each lot's documents in recording order (then id), with the previous one's columns.
 
     Adds ``prev_<c>`` for ``document_id`` and every column of ``carry``;
-    the first document of a lot has NULLs there.
+    the first document of a lot has NULLs there. A lot named by a large share
+    of all documents is spread over many tasks (see ``sequence.with_previous``).
     """
-    order = Window.partitionBy(*LOT_KEY).orderBy(F.col("recorded_filed"), F.col(KEY))
-    cols = [KEY, *carry]
-    return lot_docs.select("*", *[F.lag(c).over(order).alias(f"prev_{c}") for c in cols])
+    return sequence.with_previous(lot_docs, LOT_KEY, ["recorded_filed", KEY], [KEY, *carry])
 
 
 def is_deed_row(df: DataFrame) -> DataFrame:

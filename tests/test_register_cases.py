@@ -153,3 +153,15 @@ def test_reference_families_ignore_self_links_and_repeats(spark, scratch):
     assert comps == [("A", "A", 3), ("B", "A", 3), ("C", "A", 3)]
     reach = sorted(tuple(r) for r in graphs.reference_reach(spark, root).collect())
     assert reach == [("B", 1, 1), ("C", 2, 2)]
+
+
+def test_previous_row_across_chunks(spark):
+    from parcelbook.operators.sequence import with_previous
+
+    # One hot group spread over many range partitions, plus small groups.
+    rows = [("hot", i, f"v{i}") for i in range(200)] + [("a", 5, "a5"), ("a", 1, "a1"), ("b", 3, "b3")]
+    df = spark.createDataFrame(rows, "g string, k long, v string")
+    got = {(r.g, r.k): (r.prev_k, r.prev_v) for r in with_previous(df, ["g"], ["k"], ["k", "v"], 16).collect()}
+    assert got[("hot", 0)] == (None, None)
+    assert all(got[("hot", i)] == (i - 1, f"v{i - 1}") for i in range(1, 200))
+    assert got[("a", 1)] == (None, None) and got[("a", 5)] == (1, "a1") and got[("b", 3)] == (None, None)
