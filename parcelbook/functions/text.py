@@ -16,8 +16,14 @@ def _canonical_name(names: pd.Series) -> pd.Series:
     # Spark has no Unicode normalisation function, so this one step runs in
     # Python, a whole Arrow batch at a time: NFC (E + combining acute becomes
     # É), upper case, then split on any white space and rejoin with one space,
-    # which also trims both ends.
-    return names.str.normalize("NFC").str.upper().str.split().str.join(" ")
+    # which also trims both ends; a name left empty becomes NULL.
+    canon = names.str.normalize("NFC").str.upper().str.split().str.join(" ")
+    return canon.where(canon != "", None)
+
+
+# Declared non-deterministic only so the optimizer never copies the Python
+# call into a pushed-down filter: each name is normalised once per row.
+_canonical_once = _canonical_name.asNondeterministic()
 
 
 def canonical_text(text: str | None) -> str | None:
@@ -35,8 +41,7 @@ def normalize_name(name: Column | str) -> Column:
     space collapsed to one space, so ``"  Harborline   nominee "`` and
     ``"HARBORLINE NOMINEE"`` compare equal.
     """
-    canon = _canonical_name(F.col(name) if isinstance(name, str) else name)
-    return F.when(canon != "", canon)
+    return _canonical_once(F.col(name) if isinstance(name, str) else name)
 
 
 def party_label(role: Column, name: Column) -> Column:

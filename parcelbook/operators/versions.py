@@ -29,16 +29,18 @@ def max_version(df: DataFrame, key: str = KEY, version: str = VERSION) -> DataFr
 def latest(df: DataFrame, key: str = KEY, version: str = VERSION) -> DataFrame:
     """Rows at each document's newest version, columns unchanged.
 
-    Joined to the per-document maximum on the document key alone and filtered
-    on the version, so the result stays hash-partitioned by document and the
-    flatten joins that follow reuse that partitioning. The maximum side has
-    one row per document; a hot document on the row side is split by AQE's
-    skew-join handling. Rows with a NULL key or version are dropped.
+    Joined to the per-document maximum on the document key alone, so the
+    result stays hash-partitioned by document and the flatten joins that
+    follow reuse that partitioning. The version test is written ``>=``
+    (no row exceeds its document's maximum, so it means ``==``) to keep it a
+    filter rather than a second join key. The maximum side has one row per
+    document; a hot document on the row side is split by AQE's skew-join
+    handling. Rows with a NULL key or version are dropped.
     """
     newest = max_version(df, key, version).withColumnRenamed(version, "__newest")
     return (df.where(F.col(key).isNotNull() & F.col(version).isNotNull())
             .join(newest, key)
-            .where(F.col(version) == F.col("__newest"))
+            .where(F.col(version) >= F.col("__newest"))
             .select(*df.columns))
 
 
