@@ -71,11 +71,16 @@ def lonlat(x: Column, y: Column) -> tuple[Column, Column]:
     return lon, F.degrees(phi)
 
 
+def with_valid_coords(df, x: str, y: str):
+    """Rows whose coordinates both read as numbers (text or numeric columns); (0, 0) is kept."""
+    xs, ys = F.col(x).try_cast("double"), F.col(y).try_cast("double")
+    return df.where(xs.isNotNull() & ys.isNotNull() & ~F.isnan(xs) & ~F.isnan(ys))
+
+
 def with_lonlat(df, x: str, y: str, lon: str = "lon", lat: str = "lat"):
     """Keep rows whose coordinates are both present and add ``lon``/``lat``.
 
     (0, 0) is a valid coordinate pair and is kept.
     """
-    lon_col, lat_col = lonlat(F.col(x), F.col(y))
-    return (df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-            .withColumn(lon, lon_col).withColumn(lat, lat_col))
+    lon_col, lat_col = lonlat(F.col(x).try_cast("double"), F.col(y).try_cast("double"))
+    return with_valid_coords(df, x, y).withColumn(lon, lon_col).withColumn(lat, lat_col)

@@ -40,6 +40,13 @@ def lots_at_address(legals: DataFrame, street_like: str, number: str, borough: i
     return at_address(legals, street_like, number, borough).select(*LOT_KEY).distinct()
 
 
+def recorded_between(df: DataFrame, doc_type: str, start: str, end: str) -> DataFrame:
+    """Rows of one document type recorded from ``start`` to ``end`` (dates, both at midnight, inclusive)."""
+    lo = F.lit(start).cast("date").cast("timestamp_ntz")
+    hi = F.lit(end).cast("date").cast("timestamp_ntz")
+    return df.where((F.col("doc_type") == F.lit(doc_type)) & F.col("recorded_filed").between(lo, hi))
+
+
 def deed_buyer_rows(flat: DataFrame) -> DataFrame:
     """Flat rows of deed buyers: doc_type DEED or DEEDO and party_type 2."""
     return flat.where(is_deed(F.col("doc_type")) & (F.col("party_type") == BUYER_ROLE))

@@ -31,20 +31,35 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
     return Register(spark, root).raw("export_lines")
 
 
-def cleanse_exports(spark: SparkSession, root: str) -> DataFrame:
-    """Every data line of every finished export with its fate: kept, or dropped with a reason."""
-    return exports.cleanse(_lines(spark, root))
+def cleanse_exports(spark: SparkSession, root: str, stage_to: str | None = None) -> DataFrame:
+    """Every data line of every finished export with its fate: kept, or dropped with a reason.
+
+    Also stages the kept lines per export as gzip CSV with the header first,
+    and the dropped lines with their reason, under ``stage_to`` (default:
+    ``staged_exports`` in the warehouse folder).
+    """
+    lines = _lines(spark, root)
+    target = stage_to or f"{warehouse_root(spark)}/staged_exports"
+    stage_cleansed(lines, target)
+    return exports.cleanse(lines)
 
 
-def stage_cleansed(cleansed: DataFrame, path: str) -> None:
-    """Stage kept lines as gzip CSV text per export, header first, and dropped lines with their reason.
+def stage_cleansed(lines: DataFrame, path: str) -> None:
+    """Stage each finished export's header and kept lines as gzip CSV, and its dropped lines with their reason.
 
-    Kept lines go to ``<path>/kept/file=<export>/`` as gzip text, each
-    export's header line (line 0 of the staged order) written ahead of its
-    data by sorting within the export; dropped lines to ``<path>/dropped``.
+    Kept lines go to ``<path>/kept/file=<export>/part-*.csv.gz``. Lines are
+    range-partitioned by (export, line number) and sorted within each part, so
+    one export may span several parts, read in part order, with its header
+    first in the first part; no export is gathered in one task. Dropped lines
+    go to ``<path>/dropped`` with their reason.
     """
+    cleansed = exports.cleanse(lines)
+    headers = exports.finished(lines).where(F.col("line_no") == 1).select("file", "line_no",
+                                                                         F.col("line").alias("value"))
     kept = cleansed.where(F.col("kept")).select("file", "line_no", F.col("cleaned").alias("value"))
-    (kept.repartition("file").sortWithinPartitions("file", "line_no").drop("line_no")
+    staged = headers.unionByName(kept)
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (staged.repartitionByRange(parts, "file", "line_no").sortWithinPartitions("file", "line_no").drop("line_no")
      .write.mode("overwrite").partitionBy("file").option("compression", "gzip").text(f"{path}/kept"))
     (cleansed.where(~F.col("kept")).select("file", "line_no", "reason", "cleaned")
      .write.mode("overwrite").parquet(f"{path}/dropped"))

@@ -70,8 +70,9 @@ def parcel_lonlat(spark: SparkSession, root: str) -> DataFrame:
     return with_lonlat(parcels, "XCoord", "YCoord").select("Borough", "Block", "Lot", "lon", "lat")
 
 
-def address_history(spark: SparkSession, root: str, street_like: str, number: str) -> DataFrame:
-    """Every real flat row at an address, newest transaction date first (unknown dates last)."""
+def address_history(spark: SparkSession, root: str, street_like: str = DEFAULT_STREET_LIKE,
+                    number: str = DEFAULT_NUMBER) -> DataFrame:
+    """Every real flat row at an address (any borough), newest transaction date first, unknown dates last."""
     flat = Register(spark, root).real_flat()
     return ownership.at_address(flat, street_like, number).orderBy(F.col("doc_date").desc_nulls_last())
 
@@ -110,10 +111,7 @@ def document_search(spark: SparkSession, root: str, doc_type: str = "MTGE", star
     from parcelbook.functions.dates import format_utc
     from parcelbook.functions.text import party_label
 
-    flat = Register(spark, root).real_flat()
-    lo = F.lit(start).cast("date").cast("timestamp_ntz")
-    hi = F.lit(end).cast("date").cast("timestamp_ntz")
-    rows = flat.where((F.col("doc_type") == doc_type) & F.col("recorded_filed").between(lo, hi))
+    rows = ownership.recorded_between(Register(spark, root).real_flat(), doc_type, start, end)
     first_by = F.struct(*[x for c in ("borough", "block", "lot", "pl_UnitsRes", "doc_amount", "doc_date")
                           for x in (F.col(c).isNull(), F.col(c))])
     grouped = rows.groupBy(F.col("pl_XCoord").alias("x"), F.col("pl_YCoord").alias("y"), "document_id").agg(
@@ -150,3 +148,6 @@ g AS (SELECT pl_XCoord AS x, pl_YCoord AS y, document_id,
 SELECT x, y, f[1] AS doc_amount, array_to_string(labels, '|') AS name_concat,
   strftime(f[2], '%Y-%m-%d %H:%M:%S.%f') AS time, f[3] AS res_units
 FROM g WHERE len(labels) > 0 AND contains(array_to_string(labels, '|'), 'HARBORLINE')"""
+
+ADDRESS_HISTORY_SQL = f"""SELECT * FROM {sql_text.REAL_FLAT}
+WHERE street_name LIKE 'VANTAGE%' AND street_number = '1' ORDER BY doc_date DESC NULLS LAST"""

@@ -11,7 +11,7 @@ from parcelbook.plans import ingest
 from parcelbook.plans.register import Register
 from parcelbook.session import warehouse_root
 from parcelbook.sources import catalog, exports
-from parcelbook.sources.tables import read_table, replace_table
+from parcelbook.sources.tables import read_table, replace_table, write_snapshot
 
 STATE_TABLE = "_state_last_modified"
 RESULT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows", T.LongType())])
@@ -62,8 +62,7 @@ def refresh_register(spark: SparkSession, root: str, stored: str | None = None,
     modified = newest[0].modified
 
     lines = reg.raw("export_lines")
-    (lines.withColumn("snapshot", F.lit(modified)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(f"{target}/export_archive"))
+    write_snapshot(lines, f"{target}/export_archive", modified)
     report = ingest.run_register_load(lines, target).collect()
     written: dict[str, DataFrame] = {}
     for row in report:

@@ -39,6 +39,24 @@ _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _FIELD = r',("[^"]*"(?=,|$)|[^,]*)'
 
 
+def read_landed(spark, paths: str | list[str]) -> DataFrame:
+    """Landed export files as physical lines: ``(file, line_no, line)``.
+
+    ``file`` is the path relative to the landing folder's parent folders as
+    given (the part after the last ``/<family>/`` or ``/code/``). Finished
+    exports are gzip files, which Spark reads one file per task in line
+    order, so a per-file running id numbers the lines; files still being
+    written are never numbered and never loaded.
+    """
+    raw = (spark.read.text(paths).select(F.col("_metadata.file_path").alias("__path"), F.col("value").alias("line"))
+           .withColumn("__id", F.monotonically_increasing_id()))
+    first = raw.groupBy("__path").agg(F.min("__id").alias("__first"))
+    rel = F.regexp_extract(F.col("__path"), r"((real|personal)/[^/]+/[^/]+|code/[^/]+)$", 1)
+    return (raw.join(first, "__path")
+            .select(rel.alias("file"), (F.col("__id") - F.col("__first") + 1).alias("line_no"), "line")
+            .where(F.col("file").endswith(FINISHED_SUFFIX)))
+
+
 def finished(lines: DataFrame) -> DataFrame:
     """Lines of finished files only (``.csv.gz``); files still being written are skipped."""
     return lines.where(F.col("file").endswith(FINISHED_SUFFIX))

@@ -28,3 +28,20 @@ def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
     path = table_path(root, name)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def export_csv(df: DataFrame, path: str) -> None:
+    """Write a query result as CSV files with a header line, replacing ``path``."""
+    df.write.mode("overwrite").option("header", True).csv(path)
+
+
+def write_snapshot(df: DataFrame, root: str, snapshot: str) -> None:
+    """Keep ``df`` under ``<root>/snapshot=<snapshot>``, leaving other snapshots as they are.
+
+    Dynamic partition overwrite replaces only this snapshot, so earlier
+    publications stay archived under their own dates.
+    """
+    from pyspark.sql import functions as F
+
+    (df.withColumn("snapshot", F.lit(snapshot)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("snapshot").parquet(root))
