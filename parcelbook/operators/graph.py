@@ -16,9 +16,15 @@ MAX_ROUNDS = 200
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge, without self-loops or repeats."""
+    """Both directions of every edge, without self-loops or repeats, hash-partitioned by the first node.
+
+    The partitioning survives the checkpoint, so the next round's grouped
+    minimum and join on the node need no shuffle, and the distinct is taken
+    within each partition (hash by ``u`` clusters every (u, v) pair).
+    """
     e = edges.toDF("u", "v").where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
-    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    return both.repartition("u").distinct()
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -53,13 +59,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (SoCC 2014), until the
     edge set stops changing; at that point every node is linked to its
     component's least id. No round gathers a neighbourhood in one place: each
-    is a grouped minimum (combined map-side) and a join on the node.
+    is a grouped minimum (combined map-side) and a join on the node, over an
+    edge set kept partitioned by node, so a star costs one shuffle.
     """
     checkpoint_root(edges.sparkSession)
     adj = _undirected(edges).checkpoint()
     previous = _fingerprint(adj)
     for _ in range(MAX_ROUNDS):
-        adj = _small_star(_large_star(adj)).checkpoint()
+        adj = _large_star(adj).checkpoint()
+        adj = _small_star(adj).checkpoint()
         current = _fingerprint(adj)
         if current == previous:
             break
