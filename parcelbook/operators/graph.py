@@ -16,15 +16,14 @@ MAX_ROUNDS = 200
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge, without self-loops or repeats, hash-partitioned by the first node.
+    """Both directions of every edge, without self-loops or repeats.
 
-    The partitioning survives the checkpoint, so the next round's grouped
-    minimum and join on the node need no shuffle, and the distinct is taken
-    within each partition (hash by ``u`` clusters every (u, v) pair).
+    Deliberately not pre-partitioned by node: the star joins then shuffle
+    both sides, which lets AQE split the partition of a hub node (a component
+    root ends up adjacent to every node of its component) across tasks.
     """
     e = edges.toDF("u", "v").where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
-    both = e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    return both.repartition("u").distinct()
+    return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
 def _fingerprint(edges: DataFrame) -> tuple:
@@ -59,8 +58,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (SoCC 2014), until the
     edge set stops changing; at that point every node is linked to its
     component's least id. No round gathers a neighbourhood in one place: each
-    is a grouped minimum (combined map-side) and a join on the node, over an
-    edge set kept partitioned by node, so a star costs one shuffle.
+    is a grouped minimum (combined map-side) and a shuffled join on the node,
+    whose hub partitions AQE splits.
     """
     checkpoint_root(edges.sparkSession)
     adj = _undirected(edges).checkpoint()
