@@ -76,7 +76,7 @@ def legals_with_parcels(legals: DataFrame, parcels: DataFrame, codes: DataFrame)
     return lots.select("document_id", *LEGAL_COLUMNS, *PARCEL_COLUMNS)
 
 
-def _attach_children(master: DataFrame, lots: DataFrame, parties: DataFrame, references: DataFrame,
+def attach_children(master: DataFrame, lots: DataFrame, parties: DataFrame, references: DataFrame,
                      reference_columns: list[str]) -> DataFrame:
     """Chained left joins of lots, parties and references on ``document_id``.
 
@@ -101,7 +101,7 @@ def flatten_real(master: DataFrame, legals: DataFrame, parties: DataFrame, refer
     """The real-property flat table (126 columns) from latest-version tables."""
     m = (master.withColumnRenamed("borough", "recorded_borough")
          .join(_document_control(codes), F.col("doc_type") == F.col("__dc_code"), "left"))
-    flat = _attach_children(m, legals_with_parcels(legals, parcels, codes), parties, references,
+    flat = attach_children(m, legals_with_parcels(legals, parcels, codes), parties, references,
                             REAL_REFERENCE_COLUMNS)
     flat = flat.withColumn("party_type_string",
                            party_role(F.col("party_type"), F.col("__role1"), F.col("__role2"), F.col("__role3")))
@@ -118,7 +118,7 @@ def flatten_personal(master: DataFrame, legals: DataFrame, parties: DataFrame, r
     m = (master.withColumnRenamed("borough", "recorded_borough")
          .join(_document_control(codes), F.col("doc_type") == F.col("__dc_code"), "left")
          .join(collateral, F.col("collateral") == F.col("__ucc_code"), "left"))
-    flat = _attach_children(m, legals_with_parcels(legals, parcels, codes), parties, references,
+    flat = attach_children(m, legals_with_parcels(legals, parcels, codes), parties, references,
                             PERSONAL_REFERENCE_COLUMNS)
     flat = flat.withColumn("party_type_string",
                            party_role(F.col("party_type"), F.col("__role1"), F.col("__role2"), F.col("__role3")))

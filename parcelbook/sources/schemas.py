@@ -103,3 +103,17 @@ def struct_type(layout: tuple[Column, ...]) -> T.StructType:
 
 def spark_type(column: Column) -> T.DataType:
     return _SPARK_TYPES[column.type]
+
+
+def conform(df, layout: tuple[Column, ...]):
+    """Bind a frame's columns by position to a layout: declared names and types.
+
+    Values that do not convert become NULL (``try_cast``); use the export
+    checks first where a bad value must be rejected instead.
+    """
+    from pyspark.sql import functions as F
+
+    if len(df.columns) != len(layout):
+        raise ValueError(f"expected {len(layout)} columns, got {len(df.columns)}")
+    return df.select(*[F.col(f"`{src}`").try_cast(_SPARK_TYPES[c.type]).alias(c.name)
+                       for src, c in zip(df.columns, layout)])

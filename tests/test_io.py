@@ -127,3 +127,13 @@ def test_refresh_skips_on_error_or_same_date(spark, scratch):
     assert refresh.refresh_register(spark, root2, stored="2020-01-07",
                                     warehouse=os.path.join(scratch, "w2")).count() == 0
 
+
+
+def test_conform_binds_by_position(spark):
+    from parcelbook.sources.schemas import REGISTER_LAYOUTS, conform
+
+    raw = spark.createDataFrame([("D1", "R", "1", "TEXT", "2026-10-31 00:00:00"), ("D2", "R", "2", None, "bad")],
+                                "a string, b string, c string, d string, e string")
+    got = conform(raw, REGISTER_LAYOUTS["real_remarks"]).collect()
+    assert got[0].remark_line_nbr == "1" and got[0].good_through_date == datetime.datetime(2026, 10, 31)
+    assert got[1].good_through_date is None
