@@ -16,9 +16,15 @@ from parcelbook.sources.tables import replace_table
 
 
 def write_latest(spark: SparkSession, root: str, table: str, warehouse: str | None = None) -> DataFrame:
-    """Resolve one stored table to its latest rows and store it as ``latest_<table>``."""
+    """Resolve one stored table to its latest rows and store it as ``latest_<table>``.
+
+    Returns the latest rows as computed from ``root``, not a read of the
+    stored copy, so a later job replacing that copy never pulls files from
+    under a frame already handed out.
+    """
     latest_rows = Register(spark, root).latest(table)
-    return replace_table(latest_rows, warehouse or warehouse_root(spark), f"latest_{table}")
+    replace_table(latest_rows, warehouse or warehouse_root(spark), f"latest_{table}")
+    return latest_rows
 
 
 def latest_real_master(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
@@ -65,16 +71,17 @@ def latest_all(spark: SparkSession, root: str, warehouse: str | None = None) ->
     """Store ``latest_<table>`` for the eight versioned tables; one summary row each.
 
     rows_in is the stored table's row count, rows_latest and documents those
-    of the latest table just written. Counts come from the written tables, so
-    each table is computed once.
+    of its latest rows. Each summary is one aggregate over the table and its
+    latest rows together.
     """
     target = warehouse or warehouse_root(spark)
     reg = Register(spark, root)
     summaries = []
     for table in VERSIONED_TABLES:
-        written = replace_table(reg.latest(table), target, f"latest_{table}")
+        latest_rows = reg.latest(table)
+        replace_table(latest_rows, target, f"latest_{table}")
         tagged = (reg.raw(table).select(F.lit(True).alias("__in"), F.lit(None).cast("string").alias("__doc"))
-                  .unionByName(written.select(F.lit(False).alias("__in"), F.col("document_id").alias("__doc"))))
+                  .unionByName(latest_rows.select(F.lit(False).alias("__in"), F.col("document_id").alias("__doc"))))
         summaries.append(tagged.agg(
             F.count_if(F.col("__in")).alias("rows_in"),
             F.count_if(~F.col("__in")).alias("rows_latest"),
