@@ -125,22 +125,31 @@ def _field_problem(value: Column, spec: Column) -> Column:
             .when((spec["type"] == TIMESTAMP) & ~ts_ok, bad(BAD_TIMESTAMP)))
 
 
-def _verdict(layout: Column) -> Column:
-    """struct(reason, bad_column) of the split line in ``fields``; NULL fields when it loads.
+def _first_bad_field(layout: Column) -> Column:
+    """struct(reason, column) of the leftmost field of ``fields`` that cannot load into ``layout``, else NULL."""
+    problems = F.filter(F.zip_with(F.col("fields"), layout, _field_problem), lambda p: p.isNotNull())
+    return F.try_element_at(problems, F.lit(1))
+
+
+def _with_verdict(df: DataFrame, layout: Column) -> DataFrame:
+    """Add ``reason`` and ``bad_column`` for the split line in ``fields`` (both NULL when it loads).
 
     ``layout`` is an array of struct(name, type, required), so one expression
-    serves every export and stays small enough for whole-stage codegen.
+    serves every export. The field checks run once per line, in their own
+    projection, and both outputs read that result.
     """
     line = F.col("cleaned")
     quotes = F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
-    problems = F.filter(F.zip_with(F.col("fields"), layout, _field_problem), lambda p: p.isNotNull())
-    first_bad = F.try_element_at(problems, F.lit(1))
-    unbalanced = (quotes % 2) == 1
-    wrong_count = F.size("fields") != F.size(layout)
-    reason = (F.when(unbalanced, F.lit(UNBALANCED_QUOTE)).when(wrong_count, F.lit(FIELD_COUNT))
-              .otherwise(first_bad["reason"]))
-    bad_column = F.when(unbalanced | wrong_count, F.lit(None).cast("string")).otherwise(first_bad["column"])
-    return F.struct(reason.alias("reason"), bad_column.alias("bad_column"))
+    checked = (df.withColumn("__unbalanced", (quotes % 2) == 1)
+               .withColumn("__wrong_count", F.size("fields") != F.size(layout))
+               .withColumn("__first_bad", _first_bad_field(layout)))
+    whole_line = F.col("__unbalanced") | F.col("__wrong_count")
+    reason = (F.when(F.col("__unbalanced"), F.lit(UNBALANCED_QUOTE))
+              .when(F.col("__wrong_count"), F.lit(FIELD_COUNT))
+              .otherwise(F.col("__first_bad.reason")))
+    bad_column = F.when(whole_line, F.lit(None).cast("string")).otherwise(F.col("__first_bad.column"))
+    return (checked.withColumn("reason", reason).withColumn("bad_column", bad_column)
+            .drop("__unbalanced", "__wrong_count", "__first_bad"))
 
 
 def classify(kept_lines: DataFrame, layout: tuple[LayoutColumn, ...]) -> DataFrame:
@@ -151,10 +160,7 @@ def classify(kept_lines: DataFrame, layout: tuple[LayoutColumn, ...]) -> DataFra
     quotes), field_count, then the first bad field from the left:
     missing_required, bad_integer, bad_number or bad_timestamp.
     """
-    df = (kept_lines.withColumn("fields", split_fields(F.col("cleaned")))
-          .withColumn("__v", _verdict(layout_literal(layout))))
-    return (df.withColumn("reason", F.col("__v.reason")).withColumn("bad_column", F.col("__v.bad_column"))
-            .drop("__v"))
+    return _with_verdict(kept_lines.withColumn("fields", split_fields(F.col("cleaned"))), layout_literal(layout))
 
 
 def typed_rows(classified: DataFrame, layout: tuple[LayoutColumn, ...]) -> DataFrame:
@@ -214,7 +220,6 @@ def classify_register(cleansed: DataFrame) -> DataFrame:
     layouts = F.create_map(*[x for t in tables for x in (F.lit(t), layout_literal(REGISTER_LAYOUTS[t]))])
     lines = (cleansed.where(F.col("kept")).withColumn("table_name", table_of(F.col("file")))
              .where(F.col("table_name").isin(*tables)))
-    return (lines.withColumn("fields", split_fields(F.col("cleaned")))
-            .withColumn("__v", _verdict(layouts[F.col("table_name")]))
-            .select("table_name", "file", "line_no", "cleaned", "fields",
-                    F.col("__v.reason").alias("reason"), F.col("__v.bad_column").alias("bad_column")))
+    split = lines.withColumn("fields", split_fields(F.col("cleaned")))
+    return (_with_verdict(split, layouts[F.col("table_name")])
+            .select("table_name", "file", "line_no", "cleaned", "fields", "reason", "bad_column"))

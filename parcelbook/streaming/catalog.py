@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelbook.sources import catalog
-from parcelbook.streaming.versioned import VersionedTable
+from parcelbook.streaming.versioned import VersionedTable, file_reader
 
 TRIGGER_SCHEMA = T.StructType([
     T.StructField("fetched_at", T.TimestampNTZType()), T.StructField("modified", T.StringType()),
@@ -20,7 +20,8 @@ TRIGGER_SCHEMA = T.StructType([
 
 def run_catalog_watch(spark: SparkSession, landing: str, schema: T.StructType, root: str, checkpoint: str,
                       on_refresh: Callable[[Row], None] | None = None,
-                      identifier: str = catalog.REGISTER_DATASET) -> DataFrame:
+                      identifier: str = catalog.REGISTER_DATASET,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Emit a refresh trigger for every fetch whose register date differs from the stored one.
 
     The stored date lives in a versioned one-row table under
@@ -28,7 +29,8 @@ def run_catalog_watch(spark: SparkSession, landing: str, schema: T.StructType, r
     ``<root>/refresh_triggers`` in partitions named by batch id and handed to
     ``on_refresh`` (for instance, a function starting the refresh job) before
     the new date is stored. Fetches with an unreadable date emit nothing and keep the
-    stored date.
+    stored date. Fetches that arrive together are replayed in fetched_at
+    order within their micro-batch, so batching them changes nothing.
     """
     state = VersionedTable(spark, f"{root}/stored_date")
     triggers_path = f"{root}/refresh_triggers"
@@ -49,7 +51,7 @@ def run_catalog_watch(spark: SparkSession, landing: str, schema: T.StructType, r
         state.write(spark.createDataFrame([(new_stored,)], "modified string"), batch_id)
         decisions.unpersist()
 
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    stream = file_reader(spark, schema, max_files_per_trigger).parquet(landing)
     (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
     try:

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from parcelbook.plans.ingest import REGISTER_TABLES, REPORT_SCHEMA
 from parcelbook.sources import exports
 from parcelbook.sources.schemas import REGISTER_LAYOUTS
+from parcelbook.streaming.versioned import file_reader
 
 EXPORT_LINES_SCHEMA = T.StructType([T.StructField("file", T.StringType()), T.StructField("line_no", T.LongType()),
                                     T.StructField("line", T.StringType())])
@@ -61,7 +62,7 @@ def ingest_report(stats: DataFrame | None, spark: SparkSession, max_bad: int) ->
 
 
 def run_export_ingest_stream(spark: SparkSession, landing: str, root: str, checkpoint: str, max_bad: int = 1,
-                             max_files_per_trigger: int = 1) -> DataFrame:
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Cleanse, check and load landed export files as they arrive; return the load report so far.
 
     Each micro-batch writes its outputs into partitions named by its batch id
@@ -84,18 +85,20 @@ def run_export_ingest_stream(spark: SparkSession, landing: str, root: str, check
         stats = file_stats(lines, classified).persist()
         _write_partition(stats, files_path, batch_id)
         within = stats.where(F.col("rejected") <= max_bad).select("file")
-        for table in REGISTER_TABLES:
+        # One row per file of this batch: only the tables they belong to get new rows.
+        present = sorted({r.table_name for r in stats.select("table_name").distinct().collect()})
+        for table in present:
             rows = classified.where(F.col("table_name") == table).join(within, "file", "left_semi")
             _write_partition(exports.typed_rows(rows, REGISTER_LAYOUTS[table]), f"{root}/{table}", batch_id)
-        _write_partition(classified.where(F.col("reason").isNotNull()).select(
-            "table_name", "file", "line_no", "reason", "bad_column", F.col("cleaned").alias("line")),
-            f"{root}/register_rejects", batch_id)
+        if present:
+            _write_partition(classified.where(F.col("reason").isNotNull()).select(
+                "table_name", "file", "line_no", "reason", "bad_column", F.col("cleaned").alias("line")),
+                f"{root}/register_rejects", batch_id)
         stats.unpersist()
         classified.unpersist()
         lines.unpersist()
 
-    stream = (spark.readStream.schema(EXPORT_LINES_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing))
+    stream = file_reader(spark, EXPORT_LINES_SCHEMA, max_files_per_trigger).parquet(landing)
     (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
     return ingest_report(_read_or_none(spark, files_path), spark, max_bad).select(*REPORT_SCHEMA.names)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from parcelbook.operators.versions import latest
-from parcelbook.streaming.versioned import VersionedTable
+from parcelbook.streaming.versioned import VersionedTable, file_reader
 
 
 def merge_latest(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def merge_batch(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
 
 
 def run_latest_stream(spark: SparkSession, landing: str, schema: T.StructType, table_root: str, checkpoint: str,
-                      max_files_per_trigger: int = 1) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge every snapshot file landed under ``landing`` into the latest table at ``table_root``.
 
     Runs until the landed files are consumed (``availableNow``) and returns
@@ -46,8 +46,7 @@ def run_latest_stream(spark: SparkSession, landing: str, schema: T.StructType, t
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_batch(table, batch, batch_id)
 
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing))
+    stream = file_reader(spark, schema, max_files_per_trigger).parquet(landing)
     query = (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

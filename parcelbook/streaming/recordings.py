@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from parcelbook.operators.versions import KEY, document_attributes
 from parcelbook.streaming.latest import merge_latest
-from parcelbook.streaming.versioned import VersionedTable
+from parcelbook.streaming.versioned import VersionedTable, file_reader
 
 COUNTS_SCHEMA = T.StructType([T.StructField("day", T.DateType()), T.StructField("doc_type", T.StringType()),
                               T.StructField("documents", T.LongType())])
@@ -43,7 +43,7 @@ def update_counts(counts: DataFrame | None, stored: DataFrame | None, merged: Da
 
 
 def run_daily_recordings_stream(spark: SparkSession, landing: str, schema: T.StructType, root: str,
-                                checkpoint: str, max_files_per_trigger: int = 1) -> DataFrame:
+                                checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain ``<root>/latest_master`` and ``<root>/daily_recordings`` from master snapshots landed under ``landing``."""
     latest_table = VersionedTable(spark, f"{root}/latest_master")
     counts_table = VersionedTable(spark, f"{root}/daily_recordings")
@@ -55,8 +55,7 @@ def run_daily_recordings_stream(spark: SparkSession, landing: str, schema: T.Str
         merged = latest_table.read_version(batch_id)
         counts_table.write(update_counts(counts_table.base_for(batch_id), stored, merged, batch), batch_id)
 
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(landing))
+    stream = file_reader(spark, schema, max_files_per_trigger).parquet(landing)
     (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
     current = counts_table.current()

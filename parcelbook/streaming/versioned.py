@@ -64,3 +64,16 @@ def empty_like(spark: SparkSession, schema) -> DataFrame:
 
 def batch_column(batch_id: int):
     return F.lit(batch_id).cast("bigint")
+
+
+def file_reader(spark: SparkSession, schema, max_files_per_trigger: int | None = None):
+    """A file stream reader; by default each trigger takes every file that has arrived.
+
+    The jobs here give the same result however arrived files are grouped into
+    micro-batches, so capping files per trigger only matters for bounding a
+    batch's size.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader
