@@ -35,8 +35,8 @@ def cleanse_exports(spark: SparkSession, root: str, stage_to: str | None = None)
     """Every data line of every finished export with its fate: kept, or dropped with a reason.
 
     Also stages the kept lines per export as gzip CSV with the header first,
-    and the dropped lines with their reason, under ``stage_to`` (default:
-    ``staged_exports`` in the warehouse folder).
+    and the dropped lines with their reason, in a new run folder under
+    ``stage_to`` (default: ``staged_exports`` in the warehouse folder).
     """
     lines = _lines(spark, root)
     target = stage_to or f"{warehouse_root(spark)}/staged_exports"
@@ -44,15 +44,18 @@ def cleanse_exports(spark: SparkSession, root: str, stage_to: str | None = None)
     return exports.cleanse(lines)
 
 
-def stage_cleansed(lines: DataFrame, path: str) -> None:
+def stage_cleansed(lines: DataFrame, path: str) -> str:
     """Stage each finished export's header and kept lines as gzip CSV, and its dropped lines with their reason.
 
-    Kept lines go to ``<path>/kept/file=<export>/part-*.csv.gz``. Lines are
+    Each call writes a new folder ``<path>/run=<id>`` and returns it; nothing
+    already under ``path`` is touched. Kept lines go to
+    ``<run folder>/kept/file=<export>/part-*.csv.gz``. Lines are
     range-partitioned by (export, line number) and sorted within each part, so
     one export may span several parts, read in part order, with its header
     first in the first part; no export is gathered in one task. Dropped lines
     go to ``<path>/dropped`` with their reason.
     """
+    run = f"{path.rstrip('/')}/run={uuid.uuid4().hex}"
     cleansed = exports.cleanse(lines)
     headers = exports.finished(lines).where(F.col("line_no") == 1).select("file", "line_no",
                                                                          F.col("line").alias("value"))
@@ -60,9 +63,9 @@ def stage_cleansed(lines: DataFrame, path: str) -> None:
     staged = headers.unionByName(kept)
     parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (staged.repartitionByRange(parts, "file", "line_no").sortWithinPartitions("file", "line_no").drop("line_no")
-     .write.mode("overwrite").partitionBy("file").option("compression", "gzip").text(f"{path}/kept"))
-    (cleansed.where(~F.col("kept")).select("file", "line_no", "reason", "cleaned")
-     .write.mode("overwrite").parquet(f"{path}/dropped"))
+     .write.partitionBy("file").option("compression", "gzip").text(f"{run}/kept"))
+    cleansed.where(~F.col("kept")).select("file", "line_no", "reason", "cleaned").write.parquet(f"{run}/dropped")
+    return run
 
 
 def export_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -31,8 +31,8 @@ def replace_table(df: DataFrame, root: str, name: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write a query result as CSV files with a header line, replacing ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a query result as CSV files with a header line into ``path``, which must not exist yet."""
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def write_snapshot(df: DataFrame, root: str, snapshot: str) -> None:

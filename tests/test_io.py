@@ -35,20 +35,20 @@ def test_read_landed_numbers_lines_and_skips_unfinished(spark, tmp_path):
 
 def test_staged_exports_put_the_header_first(spark, tmp_path, small_dir):
     lines = spark.read.parquet(f"{small_dir}/export_lines.parquet")
-    ingest.stage_cleansed(lines, str(tmp_path / "stage"))
+    run = ingest.stage_cleansed(lines, str(tmp_path / "stage"))
     kept = exports.cleanse(lines).where(F.col("kept"))
     for file in ("real/parties/000-0.csv.gz", "personal/master/000-0.csv.gz"):
         # Spark escapes "/" in partition folder names.
-        folder = tmp_path / "stage" / "kept" / f"file={quote(file, safe='-._')}"
+        folder = os.path.join(run, "kept", f"file={quote(file, safe='-._')}")
         parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
         text = []
         for p in parts:
-            with gzip.open(folder / p, "rt", encoding="utf-8") as f:
+            with gzip.open(os.path.join(folder, p), "rt", encoding="utf-8") as f:
                 text += f.read().splitlines()
         header = lines.where((F.col("file") == file) & (F.col("line_no") == 1)).collect()[0].line
         want = [r.cleaned for r in kept.where(F.col("file") == file).orderBy("line_no").collect()]
         assert text == [header, *want]
-    dropped = spark.read.parquet(str(tmp_path / "stage" / "dropped"))
+    dropped = spark.read.parquet(os.path.join(run, "dropped"))
     assert dropped.count() == exports.cleanse(lines).where(~F.col("kept")).count()
 
 
