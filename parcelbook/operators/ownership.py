@@ -143,26 +143,37 @@ def lot_seeds(deed_rows: DataFrame) -> DataFrame:
 def portfolio_counts(deed_rows: DataFrame, identities: DataFrame) -> DataFrame:
     """For each identity (name, address_1, address_2): deed rows sharing any of them, and their distinct lots.
 
-    Rows are counted by inclusion-exclusion over per-value counts (one grouped
-    count per non-empty subset of the three columns), so no identity is ever
-    paired with individual rows. Lots are the union of the lots of each
+    Rows are counted by inclusion-exclusion over per-value counts: one
+    grouping-sets aggregate counts every non-empty subset of the three columns,
+    and each identity looks up its seven terms in one join, so no identity is
+    ever paired with individual rows. Lots are the union of the lots of each
     matching column value, deduplicated per identity.
     """
     ident = identities.select(*MATCH_COLUMNS).distinct()
-    counted = ident
+    # Every non-empty subset of the identity columns, counted in one grouping-sets pass.
     subsets = [("name",), ("address_1",), ("address_2",), ("name", "address_1"), ("name", "address_2"),
                ("address_1", "address_2"), ("name", "address_1", "address_2")]
-    terms = []
-    for i, cols in enumerate(subsets):
-        present = deed_rows.where(F.expr(" AND ".join(f"{c} IS NOT NULL" for c in cols)))
-        counts = present.groupBy(*cols).agg(F.count(F.lit(1)).alias(f"__c{i}"))
-        counted = counted.join(counts, list(cols), "left")
-        sign = 1 if len(cols) % 2 == 1 else -1
-        terms.append(sign * F.coalesce(F.col(f"__c{i}"), F.lit(0)))
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    counted = counted.select(*MATCH_COLUMNS, total.cast("bigint").alias("portfolio_rows"))
+    absent = "\u0000"  # stands for a column outside a subset; names and addresses never contain it
+
+    def set_id(cols) -> int:
+        return sum(1 << (2 - i) for i, c in enumerate(MATCH_COLUMNS) if c not in cols)
+
+    counts = (deed_rows.groupingSets([list(c) for c in subsets], *MATCH_COLUMNS)
+              .agg(F.count(F.lit(1)).alias("__c"), F.grouping_id().alias("__set"),
+                   *[F.grouping(c).alias(f"__out_{c}") for c in MATCH_COLUMNS])
+              .select("__set", "__c", *[F.when(F.col(f"__out_{c}") == 1, F.lit(absent)).otherwise(F.col(c))
+                                        .alias(f"__k_{c}") for c in MATCH_COLUMNS]))
+    lookups = ident.select(*MATCH_COLUMNS, F.explode(F.array(*[
+        F.struct(F.lit(set_id(cols)).cast("bigint").alias("set"), F.lit(1 if len(cols) % 2 else -1).alias("sign"),
+                 *[(F.col(c) if c in cols else F.lit(absent)).alias(c) for c in MATCH_COLUMNS])
+        for cols in subsets])).alias("__l"))
+    # A member column that is NULL on the identity side never equals anything, so that term counts 0.
+    terms = lookups.join(counts, (F.col("__l.set") == F.col("__set"))
+                         & (F.col("__l.name") == F.col("__k_name"))
+                         & (F.col("__l.address_1") == F.col("__k_address_1"))
+                         & (F.col("__l.address_2") == F.col("__k_address_2")), "left")
+    counted = terms.groupBy(*MATCH_COLUMNS).agg(
+        F.sum(F.col("__l.sign") * F.coalesce(F.col("__c"), F.lit(0))).cast("bigint").alias("portfolio_rows"))
 
     lots = deed_rows.where(F.col("borough").isNotNull() & F.col("block").isNotNull() & F.col("lot").isNotNull())
     via = []
