@@ -34,3 +34,9 @@ def test_scans_prune_columns_and_push_filters(spark, small_dir):
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("crfn" not in s and "reel_pg" not in s for s in schemas)
     assert "PushedFilters: [IsNotNull(doc_type)" in plan or "In(doc_type" in plan
+
+
+def test_code_lookups_are_broadcast(spark, small_dir):
+    plan = _plan(ownership.flatten_real(spark, small_dir))
+    # Spark chooses the broadcast from the measured size of the code tables.
+    assert "BroadcastHashJoin" in plan and "BroadcastExchange" in plan
