@@ -9,6 +9,7 @@ from urllib.parse import quote
 from pyspark.sql import functions as F
 
 from parcelbook.functions.dates import epoch_micros
+from parcelbook.operators.versions import latest
 from parcelbook.plans import ingest, ownership, refresh
 from parcelbook.sources import catalog, exports
 from parcelbook.sources.tables import export_csv, write_snapshot
@@ -137,3 +138,34 @@ def test_conform_binds_by_position(spark):
     got = conform(raw, REGISTER_LAYOUTS["real_remarks"]).collect()
     assert got[0].remark_line_nbr == "1" and got[0].good_through_date == datetime.datetime(2026, 10, 31)
     assert got[1].good_through_date is None
+
+
+def test_raw_files_to_typed_tables(spark, tmp_path):
+    # Made-up landed exports: one good master file, one parties file with a bad line, one unfinished file.
+    land = tmp_path / "landing"
+    master_header = "DOCUMENT ID,RECORD TYPE,CRFN,BOROUGH,DOC. TYPE,DOCUMENT DATE,DOCUMENT AMT,RECORDED / FILED," \
+                    "MODIFIED DATE,REEL YEAR,REEL NBR,REEL PAGE,% TRANSFERRED,GOOD THROUGH DATE"
+    _gz(str(land / "real" / "master" / "000-0.csv.gz"), [
+        master_header,
+        "D1,M,2020000000001,1,DEED,01/02/2020,100.00,01/05/2020,,,,,100.00,10/31/2026",
+        "D1,M,2020000000001,1,DEED,01/02/2020,90.00,01/05/2020,,,,,100.00,09/30/2026",
+        "D2,M,2020000000002,2,MTGE,02/29/0200,5.00,01/06/2020,,,,,0.00,10/31/2026"])
+    _gz(str(land / "real" / "parties" / "000-0.csv.gz"), [
+        "DOCUMENT ID,RECORD TYPE,PARTY TYPE,NAME,ADDRESS 1,ADDRESS 2,COUNTRY,CITY,STATE,ZIP,GOOD THROUGH DATE",
+        'D1,P,2,"DOE, JANE",1 MAIN ST,,US,CITY,NY,10001,10/31/2026',
+        "D1,P,X,BAD TYPE,,,US,CITY,NY,10001,10/31/2026"])
+    (land / "real" / "master" / "000-1.csv").write_text(master_header + "\nD9,M,cut")
+    lines = exports.read_landed(spark, [str(land / "real" / "master" / "*"), str(land / "real" / "parties" / "*")])
+    warehouse = str(tmp_path / "warehouse")
+    report = {r.table_name: r for r in ingest.run_register_load(lines, warehouse).collect()}
+    assert (report["real_master"].data_lines, report["real_master"].dropped, report["real_master"].accepted,
+            report["real_master"].status) == (3, 1, 2, "loaded")
+    assert (report["real_parties"].rejected, report["real_parties"].accepted, report["real_parties"].status) == (
+        1, 1, "loaded")
+    stored = spark.read.parquet(f"{warehouse}/real_master.parquet")
+    latest_amounts = [r.doc_amount for r in latest(stored).collect()]
+    assert latest_amounts == [100.0]
+    names = [r.name for r in spark.read.parquet(f"{warehouse}/real_parties.parquet").collect()]
+    assert names == ["DOE, JANE"]
+    rejects = spark.read.parquet(f"{warehouse}/register_rejects.parquet").collect()
+    assert [(r.reason, r.bad_column) for r in rejects] == [("bad_integer", "party_type")]
