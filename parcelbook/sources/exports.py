@@ -32,11 +32,11 @@ BAD_TIMESTAMP = "bad_timestamp"
 _INTEGER = r"^-?[0-9]+$"
 _DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-# One CSV field after its leading comma: a quoted run followed by a comma or
-# the end, else any text up to the next comma. The line is matched with a
-# comma prepended, so every match consumes at least that comma and an empty
-# first field is never skipped.
-_FIELD = r',("[^"]*"(?=,|$)|[^,]*)'
+# One CSV field after its leading comma: a quoted run (doubled quotes inside
+# it allowed) followed by a comma or the end, else any text up to the next
+# comma. The line is matched with a comma prepended, so every match consumes
+# at least that comma and an empty first field is never skipped.
+_FIELD = r',("[^"]*(?:""[^"]*)*"(?=,|$)|[^,]*)'
 
 
 def read_landed(spark, paths: str | list[str]) -> DataFrame:

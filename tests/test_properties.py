@@ -51,3 +51,32 @@ def test_results_do_not_depend_on_time_zone_or_partitions(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
         spark.conf.set("spark.sql.shuffle.partitions", parts)
+
+
+fields = st.lists(st.one_of(
+    st.none(),
+    st.text(alphabet="AB1 .-/", min_size=1, max_size=6),
+    st.text(alphabet='AB, "', min_size=1, max_size=6)), min_size=1, max_size=6)
+
+
+def _csv(values):
+    out = []
+    for v in values:
+        if v is None:
+            out.append("")
+        elif "," in v or '"' in v:
+            out.append('"' + v.replace('"', '""') + '"')
+        else:
+            out.append(v)
+    return ",".join(out)
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(fields, min_size=1, max_size=8))
+def test_split_fields_round_trip(spark, lines):
+    from parcelbook.sources.exports import split_fields
+
+    df = spark.createDataFrame([(i, _csv(v)) for i, v in enumerate(lines)], "i int, cleaned string")
+    got = {r.i: r.f for r in df.select("i", split_fields(F.col("cleaned")).alias("f")).collect()}
+    for i, values in enumerate(lines):
+        assert got[i] == values
