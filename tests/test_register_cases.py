@@ -165,3 +165,13 @@ def test_previous_row_across_chunks(spark):
     assert got[("hot", 0)] == (None, None)
     assert all(got[("hot", i)] == (i - 1, f"v{i - 1}") for i in range(1, 200))
     assert got[("a", 1)] == (None, None) and got[("a", 5)] == (1, "a1") and got[("b", 3)] == (None, None)
+
+
+def test_coordinates_keep_zero_and_drop_missing_or_text(spark):
+    from parcelbook.functions.geo import with_lonlat
+
+    df = spark.createDataFrame([("a", "0", "0"), ("b", None, "5"), ("c", "x", "5"), ("d", "988000", "212000")],
+                               "k string, x string, y string")
+    got = {r.k: (round(r.lon, 7), round(r.lat, 7)) for r in with_lonlat(df, "x", "y").collect()}
+    assert set(got) == {"a", "d"}
+    assert got["d"] == (-73.9864659, 40.7485668)
