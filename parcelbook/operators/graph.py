@@ -12,16 +12,9 @@ from pyspark.sql import functions as F
 
 from parcelbook.session import checkpoint_root
 
-MAX_ROUNDS = 200
-
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    """Both directions of every edge, without self-loops or repeats.
-
-    Deliberately not pre-partitioned by node: the star joins then shuffle
-    both sides, which lets AQE split the partition of a hub node (a component
-    root ends up adjacent to every node of its component) across tasks.
-    """
+    """Both directions of every edge, without self-loops or repeats."""
     e = edges.toDF("u", "v").where(F.col("u").isNotNull() & F.col("v").isNotNull() & (F.col("u") != F.col("v")))
     return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
@@ -32,20 +25,30 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return row.n, row.h
 
 
+def _with_least(adj: DataFrame) -> DataFrame:
+    """Every adjacency row with ``__m``, the least neighbour of its node.
+
+    The least neighbours are stored first, dealt out at random. The join then
+    has to shuffle two plain tables, and only then does AQE split the
+    partition of a hub, which is linked to most nodes of its component.
+    """
+    least = adj.groupBy("u").agg(F.min("v").alias("__m"))
+    partitions = int(adj.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return adj.join(least.repartition(partitions).checkpoint(), "u")
+
+
 def _large_star(adj: DataFrame) -> DataFrame:
     """Every neighbour larger than a node is linked to the node's least closed neighbour."""
-    least = adj.groupBy("u").agg(F.min("v").alias("__m"))
-    hooked = (adj.where(F.col("v") > F.col("u")).join(least, "u")
+    hooked = (_with_least(adj).where(F.col("v") > F.col("u"))
               .select(F.col("v").alias("a"), F.least(F.col("u"), F.col("__m")).alias("b")))
     return _undirected(hooked)
 
 
 def _small_star(adj: DataFrame) -> DataFrame:
     """Every node and its smaller neighbours are linked to the least of them."""
-    smaller = adj.where(F.col("v") < F.col("u"))
-    least = smaller.groupBy("u").agg(F.min("v").alias("__m"))
-    to_least = smaller.join(least, "u").select(F.col("v").alias("a"), F.col("__m").alias("b"))
-    self_to_least = least.select(F.col("u").alias("a"), F.col("__m").alias("b"))
+    smaller = _with_least(adj.where(F.col("v") < F.col("u")))
+    to_least = smaller.select(F.col("v").alias("a"), F.col("__m").alias("b"))
+    self_to_least = smaller.select(F.col("u").alias("a"), F.col("__m").alias("b"))
     return _undirected(to_least.unionByName(self_to_least))
 
 
@@ -63,16 +66,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     checkpoint_root(edges.sparkSession)
     adj = _undirected(edges).checkpoint()
-    previous = _fingerprint(adj)
-    for _ in range(MAX_ROUNDS):
-        adj = _large_star(adj).checkpoint()
-        adj = _small_star(adj).checkpoint()
-        current = _fingerprint(adj)
-        if current == previous:
-            break
-        previous = current
-    else:
-        raise RuntimeError("connected components did not converge")
+    previous, current = None, _fingerprint(adj)
+    while current != previous and current[0]:
+        adj = _small_star(_large_star(adj).checkpoint()).checkpoint()
+        previous, current = current, _fingerprint(adj)
     roots = adj.groupBy("u").agg(F.min("v").alias("__m"))
     return roots.select(F.col("u").alias("node"), F.least(F.col("u"), F.col("__m")).alias("component"))
 
@@ -82,29 +79,23 @@ def reachability(edges: DataFrame) -> DataFrame:
 
     Breadth-first from every source at once: each round extends the frontier
     by one edge and keeps only (source, node) pairs not seen before, so
-    cycles end the search. Returns ``(source, reachable, max_hops)``; the
-    source itself never counts. The pairs kept are the reachability relation
-    itself, which is what the counts are over.
+    cycles end the search. Every round's new pairs are stored once and never
+    written again. Returns ``(source, reachable, max_hops)``; the source
+    itself never counts. The pairs kept are the reachability relation itself,
+    which is what the counts are over.
     """
     checkpoint_root(edges.sparkSession)
     e = (edges.toDF("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()
                                         & (F.col("src") != F.col("dst"))).distinct().checkpoint())
-    sources = e.select(F.col("src").alias("source")).distinct()
-    seen = sources.select("source", F.col("source").alias("node"), F.lit(0).alias("hops"))
-    frontier = seen
-    visited = seen.checkpoint()
-    rounds = 0
-    while True:
-        rounds += 1
-        if rounds > 100_000:
-            raise RuntimeError("reachability did not converge")
-        step = (frontier.join(e, frontier["node"] == e["src"])
+    step = e.select(F.col("src").alias("source")).distinct().select("source", F.col("source").alias("node"), F.lit(0).alias("hops"))
+    visited = step = step.checkpoint()
+    hops = 0
+    while not step.isEmpty():
+        hops += 1
+        step = (step.join(e, step["node"] == e["src"])
                 .select("source", F.col("dst").alias("node")).distinct()
                 .join(visited.select("source", "node"), ["source", "node"], "left_anti")
-                .select("source", "node", F.lit(rounds).alias("hops"))).checkpoint()
-        if step.isEmpty():
-            break
-        visited = visited.unionByName(step).checkpoint()
-        frontier = step
+                .select("source", "node", F.lit(hops).alias("hops"))).checkpoint()
+        visited = visited.unionByName(step)
     reached = visited.where(F.col("hops") > 0)
     return reached.groupBy("source").agg(F.count(F.lit(1)).alias("reachable"), F.max("hops").alias("max_hops"))
