@@ -44,12 +44,18 @@ def _keys(line: Column, edits: int, probes: bool) -> Column:
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two arrays of characters are at most ``edits`` insertions, deletions or replacements apart.
+    """Whether two texts are at most ``edits`` insertions, deletions or replacements apart.
 
     Bit d of mask e says that the characters of ``a`` read so far and as many
     of ``b``, ``d - edits`` more, are within e edits. Each character updates
     all diagonals of a mask at once.
     """
+    characters = lambda text: F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
+    pair = F.array(F.struct(characters(a).alias("a"), characters(b).alias("b")))  # so that each text is split once, not at every step
+    return F.transform(pair, lambda p: _within_edits(p["a"], p["b"], edits))[0]
+
+
+def _within_edits(a: Column, b: Column, edits: int) -> Column:
     full = (1 << (2 * edits + 1)) - 1
     start = F.struct(F.lit(0).alias("i"), *[F.lit(sum(1 << (edits + d) for d in range(e + 1))).alias(f"m{e}") for e in range(edits + 1)])
 
@@ -83,10 +89,8 @@ def _near_pairs(lines: DataFrame, edits: int) -> DataFrame:
              .select(F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b")).distinct().checkpoint())
     asked = _asked(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct())
     texts = long.join(asked, "digest").groupBy("digest").agg(F.first("line").alias("line")).checkpoint()
-    characters = lambda name: F.regexp_extract_all(name, F.lit("(?s)."), F.lit(0))
     return (pairs.join(texts.select(F.col("digest").alias("a"), F.col("line").alias("x")), "a")
             .join(texts.select(F.col("digest").alias("b"), F.col("line").alias("y")), "b")
-            .select("a", "b", characters("x").alias("x"), characters("y").alias("y"))
             .where(within_edits(F.col("x"), F.col("y"), edits)).select("a", "b"))
 
 

@@ -28,8 +28,7 @@ def _edited(rng, line, times):
 def test_distance_matches_plain_version(spark, edits):
     rng = random.Random(edits)
     pairs = [(a, _edited(rng, a, rng.randrange(4))) for a in ("".join(rng.choices("abé😀", k=rng.randrange(12))) for _ in range(800))]
-    letters = lambda c: F.regexp_extract_all(c, F.lit("(?s)."), F.lit(0))
-    got = spark.createDataFrame(pairs, "a string, b string").select("a", "b", within_edits(letters("a"), letters("b"), edits).alias("near")).collect()
+    got = spark.createDataFrame(pairs, "a string, b string").select("a", "b", within_edits(F.col("a"), F.col("b"), edits).alias("near")).collect()
     assert all(r.near == (_distance(r.a, r.b) <= edits) for r in got)
 
 
@@ -49,6 +48,12 @@ def test_removed_lines_match_brute_force(spark, edits):
     assert got == want
 
 
+def test_long_lines_take_linear_time(spark):
+    line = "".join(random.Random(1).choices("abcdef ", k=60_000))
+    rows = [(1, line), (2, line[:30_000] + "x" + line[30_000:]), (3, line[:30_000] + "xy" + line[30_000:])]
+    assert [len(r.text) for r in remove_near_lines(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()] == [60_000, 0, 0]
+
+
 def test_odd_tables(spark):
     line = "the same line in every document"
     rows = [(None, line, 1), (1, None, 1), (2, f"{line}\n\n{line}", 1), (2, f"{line}\n\n{line}", 1), (3, line, None), (4, "", 1)]
