@@ -6,7 +6,9 @@ with the least hash, so equal windows always meet under the same anchor at
 the same distance from it. Consecutive windows with one anchor travel as one
 piece of text. Only pieces whose anchor recurs are compared:
 
-1. count every anchor (combined before the shuffle) and keep those seen twice;
+1. texts that are equal as a whole count once: all but the first are repeated
+   from end to end. Count every anchor (combined before the shuffle) and keep
+   those that stand in two different texts, or twice in one;
 2. join these with the anchors' places, and cut the pieces out of the texts;
 3. a matcher finds, in collections of a bounded number of pieces, every
    window that also stands earlier. Pieces under a frequent anchor are dealt
@@ -32,7 +34,7 @@ from parcelbook.llm.words import BYTE_VALUES, range_hashes, slices, text_bytes,
 from parcelbook.session import checkpoint_root
 
 COLLECTION = 20_000
-PLACES = "anchor long, doc long, start long, windows int, lead int"
+PLACES = "anchor long, doc long, place long"
 PIECES = "key long, shared boolean, doc long, start long, windows int, lead int, piece binary"
 
 
@@ -92,25 +94,37 @@ def _places(values: np.ndarray, first: np.ndarray, length: int, anchor: int) ->
             np.diff(np.append(heads, len(whole))), chosen[start] - start)
 
 
-def _find_places(length: int, anchor: int, words: bool, once: bool) -> Callable:
-    """Anchors of every text; ``once``: each anchor of a slice once, with how often and in which texts it stands."""
+def _count_anchors(length: int, anchor: int, words: bool) -> Callable:
+    """Each anchor of a slice once: how often it stands there, most in one text, and the least and greatest text digest."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            values, _, _, first = _symbols(*text_bytes(part.column(1)), words)
+            hashes, text, *_ = _places(values, first, length, anchor)
+            if not len(hashes):
+                continue
+            digest = np.asarray(part.column(2))[text]
+            order = np.lexsort((text, hashes))
+            hashes, text, digest = hashes[order], text[order], digest[order]
+            new = np.diff(hashes, prepend=hashes[0] - 1) != 0
+            heads, in_text = np.flatnonzero(new), np.flatnonzero(new | (np.diff(text, prepend=-1) != 0))
+            times = np.diff(np.append(in_text, len(hashes)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[heads]), pa.array(np.diff(np.append(heads, len(hashes)))),
+                 pa.array(np.maximum.reduceat(times, np.searchsorted(in_text, heads))),
+                 pa.array(np.minimum.reduceat(digest, heads)), pa.array(np.maximum.reduceat(digest, heads))],
+                ["anchor", "n", "times", "least", "most"])
+    return run
+
+
+def _find_places(length: int, anchor: int, words: bool) -> Callable:
+    """Where every text's anchors stand; ``place`` holds the first window, their number and the lead."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             values, _, _, first = _symbols(*text_bytes(part.column(1)), words)
             hashes, text, start, windows, lead = _places(values, first, length, anchor)
-            doc = np.asarray(part.column(0))[text]
-            if once:
-                order = np.argsort(hashes, kind="stable")
-                heads = np.flatnonzero(np.diff(hashes[order], prepend=hashes[order][:1] - 1)) if len(order) else order
-                least = np.minimum.reduceat(doc[order], heads) if len(order) else doc
-                most = np.maximum.reduceat(doc[order], heads) if len(order) else doc
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[order][heads]), pa.array(np.diff(np.append(heads, len(order))).astype(np.int64)),
-                     pa.array(least), pa.array(most)], ["anchor", "n", "least", "most"])
-            else:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes), pa.array(doc), pa.array(start), pa.array(windows.astype(np.int32)),
-                     pa.array(lead.astype(np.int32))], ["anchor", "doc", "start", "windows", "lead"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes), pa.array(np.asarray(part.column(0))[text]), pa.array(start << 16 | windows << 8 | lead)],
+                ["anchor", "doc", "place"])
     return run
 
 
@@ -122,17 +136,19 @@ def _cut(length: int, words: bool) -> Callable:
             _, begins, ends, first = _symbols(data, offsets, words)
             lists = part.column(2)
             text = np.repeat(np.arange(part.num_rows), np.asarray(lists.value_lengths()))
-            key, shared, start, windows, lead = lists.flatten().flatten()
-            at = first[text] + np.asarray(start)
-            last = at + np.asarray(windows) + length - 2
+            key, shared, place = lists.flatten().flatten()
+            place = np.asarray(place)
+            start, windows, lead = place >> 16, (place >> 8 & 255).astype(np.int32), (place & 255).astype(np.int32)
+            at = first[text] + start
+            last = at + windows + length - 2
             inside = last < first[text + 1]  # always, unless rows with different texts share an id
             text, at, last = text[inside], at[inside], last[inside]
             held = data.tobytes()
             pieces = [held[b:e] for b, e in zip(begins[at].tolist(), ends[last].tolist())]
             keep = pa.array(inside)
             yield pa.RecordBatch.from_arrays(
-                [key.filter(keep), shared.filter(keep), part.column(0).take(pa.array(text)), start.filter(keep),
-                 windows.filter(keep), lead.filter(keep), pa.array(pieces, pa.binary())],
+                [key.filter(keep), shared.filter(keep), part.column(0).take(pa.array(text)), pa.array(start[inside]),
+                 pa.array(windows[inside]), pa.array(lead[inside]), pa.array(pieces, pa.binary())],
                 ["key", "shared", "doc", "start", "windows", "lead", "piece"])
     return run
 
@@ -216,27 +232,42 @@ def _match_again(matcher: Matcher, length: int) -> Callable:
     return run
 
 
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """``doc`` of every text that a document with a smaller id repeats as a whole."""
+    texts = docs.where(F.length("text") > 0).select("doc", F.sha2("text", 256).alias("digest")).checkpoint()
+    firsts = texts.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (texts.join(firsts.select("digest", "first").repartition(partitions).checkpoint(), "digest")
+            .where("doc > first").select("doc").distinct())
+
+
 def recurring_spans(docs: DataFrame, length: int, anchor: int, words: bool, matcher: Matcher,
                     between_documents: bool = False) -> DataFrame:
     """Per document with such windows, the spans ``[begin, end)`` of symbols whose windows also stand earlier.
 
-    ``docs`` has the columns ``doc`` (long, not null) and ``text``. With
-    ``between_documents`` an anchor counts only when two documents hold it.
-    Returns ``doc`` and ``spans``, an array of (begin, end) that may overlap.
+    ``docs`` has the columns ``doc`` (long, not null) and ``text``; ``length``
+    is at most 255. With ``between_documents`` an anchor counts only when two
+    different texts hold it. Returns ``doc`` and ``spans``, an array of
+    (begin, end) that may overlap; a later copy of a whole text has one
+    without end.
     """
     checkpoint_root(docs.sparkSession)
-    counted = (docs.mapInArrow(_find_places(length, anchor, words, True), "anchor long, n long, least long, most long")
-               .groupBy("anchor").agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most")))
-    recurs = F.col("least") < F.col("most") if between_documents else F.col("n") > 1
-    recurring = counted.where(recurs).select("anchor", "n").checkpoint()
+    copies = _later_copies(docs).checkpoint()
+    counted = (docs.select("doc", "text", F.xxhash64("text").alias("digest"))
+               .mapInArrow(_count_anchors(length, anchor, words), "anchor long, n long, times long, least long, most long")
+               .groupBy("anchor").agg(F.sum("n").alias("n"), F.max("times").alias("times"),
+                                      F.min("least").alias("least"), F.max("most").alias("most")))
+    recurs = F.col("least") < F.col("most")
+    recurring = counted.where(recurs if between_documents else recurs | (F.col("times") > 1)).select("anchor", "n").checkpoint()
     dealt = F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / COLLECTION))
-    places = (docs.mapInArrow(_find_places(length, anchor, words, False), PLACES).join(recurring, "anchor")
+    places = (docs.mapInArrow(_find_places(length, anchor, words), PLACES).join(recurring, "anchor")
               .select("doc", F.struct(F.when(F.col("n") > COLLECTION, F.xxhash64("anchor", dealt)).otherwise(F.col("anchor")).alias("key"),
-                                      (F.col("n") > COLLECTION).alias("shared"), "start", "windows", "lead").alias("place"))
-              .groupBy("doc").agg(F.collect_list("place").alias("places")))
+                                      (F.col("n") > COLLECTION).alias("shared"), "place").alias("place"))
+              .groupBy("doc").agg(F.collect_list("place").alias("places")).join(copies, "doc", "left_anti"))
     pieces = docs.join(places, "doc").select("doc", "text", "places").mapInArrow(_cut(length, words), PIECES)
     found = (pieces.repartition("key").sortWithinPartitions("key")
              .mapInArrow(_match(matcher, length, anchor, words), PIECES)
              .repartition("key").sortWithinPartitions("key").mapInArrow(_match_again(matcher, length), PIECES))
-    return found.groupBy("doc").agg(F.collect_list(F.struct(
-        F.col("start").alias("begin"), (F.col("start") + F.col("windows") + (length - 1)).alias("end"))).alias("spans"))
+    spans = found.select("doc", F.col("start").alias("begin"), (F.col("start") + F.col("windows") + (length - 1)).alias("end"))
+    whole = copies.select("doc", F.lit(0).cast("long").alias("begin"), F.lit(None).cast("long").alias("end"))
+    return spans.unionByName(whole).groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))

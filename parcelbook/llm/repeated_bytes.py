@@ -79,7 +79,7 @@ def remove_repeated_bytes(documents: DataFrame, length: int = STRING_BYTES) -> D
     """
     docs, unnamed = identified(documents)
     spans = recurring_spans(docs, length, min(ANCHOR_BYTES, length), False, _stands_earlier)
-    return without_spans(docs, spans, False).unionByName(without_spans(unnamed, spans.limit(0), False))
+    return without_spans(docs, spans, False, length).unionByName(without_spans(unnamed, spans.limit(0), False, length))
 
 
 def byte_string_digests(spark: SparkSession, folder: str) -> DataFrame:

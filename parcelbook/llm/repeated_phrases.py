@@ -62,8 +62,8 @@ def remove_repeated_phrases(documents: DataFrame, length: int = PHRASE_WORDS) ->
     """
     docs, unnamed = identified(documents)
     spans = recurring_spans(docs, length, min(ANCHOR_WORDS, length), True, _stands_in_earlier_document, between_documents=True)
-    return without_spans(docs, spans, True).unionByName(
-        without_spans(unnamed, spans.limit(0), True))
+    return without_spans(docs, spans, True, length).unionByName(
+        without_spans(unnamed, spans.limit(0), True, length))
 
 
 def phrase_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,10 +13,13 @@ from parcelbook.llm.words import slices
 RESULT = "doc_id long, kept binary, n_symbols long, n_removed long, removed array<struct<begin:long,end:long>>"
 
 
-def _merged(spans: list[dict]) -> list[tuple[int, int]]:
-    """The maximal runs that the spans cover; spans that touch form one run."""
+def _merged(spans: list[dict], size: int, length: int) -> list[tuple[int, int]]:
+    """The maximal runs that the spans cover; spans that touch form one run, and one without end covers a text of ``length``."""
     runs: list[tuple[int, int]] = []
-    for begin, end in sorted((s["begin"], s["end"]) for s in spans):
+    whole = size if size >= length else 0
+    for begin, end in sorted((s["begin"], whole if s["end"] is None else min(s["end"], size)) for s in spans):
+        if begin >= end:
+            continue
         if runs and begin <= runs[-1][1]:
             runs[-1] = (runs[-1][0], max(end, runs[-1][1]))
         else:
@@ -24,13 +27,13 @@ def _merged(spans: list[dict]) -> list[tuple[int, int]]:
     return runs
 
 
-def _cut_out(split: Callable[[bytes], bytes | list[bytes]], join: bytes) -> Callable:
+def _cut_out(split: Callable[[bytes], bytes | list[bytes]], join: bytes, length: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             kept, sizes, gone, removed = [], [], [], []
             for text, spans in zip(part.column(1).to_pylist(), part.column(2).to_pylist()):
                 symbols = split((text or "").encode())
-                runs = [(b, min(e, len(symbols))) for b, e in _merged(spans or []) if b < len(symbols)]
+                runs = _merged(spans or [], len(symbols), length)
                 cuts = [0, *(x for run_ in runs for x in run_), len(symbols)]
                 left = [symbols[b:e] for b, e in zip(cuts[::2], cuts[1::2]) if b < e]
                 kept.append(join.join(left) if isinstance(symbols, bytes) else join.join(w for ws in left for w in ws))
@@ -44,15 +47,16 @@ def _cut_out(split: Callable[[bytes], bytes | list[bytes]], join: bytes) -> Call
     return run
 
 
-def without_spans(docs: DataFrame, spans: DataFrame, words: bool) -> DataFrame:
+def without_spans(docs: DataFrame, spans: DataFrame, words: bool, length: int) -> DataFrame:
     """Every document of ``docs`` (``doc``, ``text``) without the symbols its ``spans`` cover.
 
     Symbols are the text's bytes, or its words, which are then joined by one
-    space. Returns ``doc_id``, ``kept``, ``n_symbols``, ``n_removed`` and
+    space. A span without end takes all of a text of at least ``length``
+    symbols. Returns ``doc_id``, ``kept``, ``n_symbols``, ``n_removed`` and
     ``removed``, the maximal runs removed.
     """
     joined = docs.join(spans, "doc", "left").select("doc", "text", "spans")
-    return joined.mapInArrow(_cut_out(bytes.split if words else bytes, b" " if words else b""), RESULT)
+    return joined.mapInArrow(_cut_out(bytes.split if words else bytes, b" " if words else b"", length), RESULT)
 
 
 def identified(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
