@@ -11,7 +11,7 @@ under any order of all tokens, the first few of both sets meet. The orders:
 
 What both orders leave is verified on whole sets. Groups are joined without
 comparing all pairs: each round compares the members that aren't connected
-yet with a few pivots of each token, twice as many as the round before, until
+yet with a few pivots of each token, more in every round, until
 every token's documents are connected or compared.
 """
 
@@ -31,6 +31,9 @@ from parcelbook.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 PERCENT = 80
+EXTRA = 20
+PIVOT_GROWTH = 8
+BROADCAST_IDS = 1_000_000
 
 
 def _shingle_sets(part: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,14 +60,14 @@ def _signatures(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return mix(sums[first[1:]] - sums[first[:-1]]).view(np.int64)
 
 
-def _part_size(n: np.ndarray | Column, percent: int) -> tuple:
-    """How many tokens of a set of n go into its part, and how many of them any partner's part must hold.
+def _part_size(n: np.ndarray, percent: int) -> np.ndarray:
+    """How many tokens of a set of n go into its part.
 
-    A partner shares at least ``least`` of the n tokens. With ``extra`` more
-    than one, the first n - least + extra tokens of both sets share ``extra``.
+    Any partner shares at least ``least`` of the n tokens, so the first
+    n - least + extra tokens of both sets share at least ``extra``.
     """
     least = (n * percent + 99) // 100
-    return n - least + np.maximum(n // 10, 1), np.maximum(least // 10, 1)
+    return np.where(n > 0, n - least + np.maximum(n // EXTRA, 1), 0)
 
 
 def _sizes(width: int) -> Callable:
@@ -84,8 +87,7 @@ def _parts(width: int, percent: int) -> Callable:
             hashes, first = _shingle_sets(part, width)
             signatures, chosen = np.unique(_signatures(hashes, first), return_index=True)
             n = np.diff(first)[chosen]
-            sizes, _ = _part_size(n, percent)
-            sizes = np.where(n > 0, sizes, 0)
+            sizes = _part_size(n, percent)
             one = np.repeat(np.arange(len(chosen)), sizes)
             at = first[chosen][one] + np.arange(len(one)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             yield pa.RecordBatch.from_arrays(
@@ -123,55 +125,64 @@ def _similar(percent: int) -> Callable:
 
 
 def _candidates(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Rows (token, node, rest): the tokens under which a document may meet a partner after both orders.
+    """Rows (token, node, n, part_size, rest): the tokens under which a document may meet a partner after both orders.
 
-    ``rest`` counts the document's tokens that no other set has: the original
-    of a group of copies has few and makes a good pivot.
+    ``rest`` counts the tokens of its part that no other set's part holds: the
+    original of a group of copies has few and makes a good pivot.
     """
     columns = "token long, signature long, n int"
     held = (docs.mapInArrow(_parts(width, percent), columns).groupBy("token")
             .agg(F.count(F.lit(1)).alias("held"), F.min("signature").alias("least"), F.max("signature").alias("most"))
             .where(F.col("least") < F.col("most")).select("token", "held").checkpoint())
     least = F.floor((F.col("n") * percent + 99) / 100)
-    part = F.col("n") - least + F.greatest(F.floor(F.col("n") / 10), F.lit(1))
-    met = F.greatest(F.floor(least / 10), F.lit(1))
+    part = F.col("n") - least + F.greatest(F.floor(F.col("n") / EXTRA), F.lit(1))
+    met = F.greatest(F.floor(least / EXTRA), F.lit(1))
     shared = (docs.mapInArrow(_parts(width, percent), columns).join(held, "token")
               .groupBy("signature", "n").agg(F.collect_set(F.struct("held", "token")).alias("tokens")))
     alone = part - F.size("tokens")
     prefix = (part - met + 1 - alone).cast("int")
     return (shared.where(prefix > 0)
-            .select("signature", alone.alias("rest"), F.explode(F.slice(F.sort_array("tokens"), F.lit(1), prefix)).alias("t"))
-            .join(nodes.select("signature", "node"), "signature").select(F.col("t.token").alias("token"), "node", "rest"))
+            .select("signature", "n", part.alias("part_size"), alone.alias("rest"), F.explode(F.slice(F.sort_array("tokens"), F.lit(1), prefix)).alias("t"))
+            .join(nodes.select("signature", "node"), "signature").select(F.col("t.token").alias("token"), "node", "n", "part_size", "rest"))
+
+
+def _may_link(percent: int) -> Column:
+    """Whether a member and a pivot leave room for enough common tokens, judged by what is in their parts.
+
+    Similar sets have at least ``percent / (100 + percent)`` of their summed
+    sizes in common. All of these but those behind a part must be in it, and
+    tokens that no one else holds can't be among them.
+    """
+    common = (F.col("n") + F.col("p.n")) * percent / (100 + percent) - 1e-6
+    return (F.least(F.col("part_size") - F.col("n"), F.col("p.part_size") - F.col("p.n")) + common
+            <= F.least(F.col("part_size") - F.col("rest"), F.col("p.part_size") - F.col("p.rest")))
 
 
 def _links(open_rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that connect all similar documents which share a token of ``open_rows``."""
     spark = open_rows.sparkSession
     links = spark.createDataFrame([], "a long, b long")
-    part = F.col("node").alias("part")
-    rows = open_rows.select("*", part).checkpoint()
+    rows = open_rows.withColumn("component", F.col("node"))
     pivots_each = 1
     while True:
-        split = rows.groupBy("token").agg(F.min("part").alias("x"), F.max("part").alias("y")).where("x < y").select("token")
+        split = rows.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("token")
         rows = rows.join(split, "token").checkpoint()
         if rows.isEmpty():
             return links
         pivots = (rows.groupBy("token", F.pmod(F.xxhash64("node"), F.lit(pivots_each)).alias("share"))
-                  .agg(F.min(F.struct("rest", "node", "part")).alias("p"))
-                  .select("token", F.col("p.node").alias("pivot"), F.col("p.part").alias("pivot_part"))
+                  .agg(F.min(F.struct("rest", "node", "n", "part_size", "component")).alias("p")).select("token", "p")
                   .repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).checkpoint())
-        pairs = (rows.join(pivots, "token").where(F.col("part") != F.col("pivot_part"))
-                 .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct())
+        pairs = (rows.join(pivots, "token").where((F.col("component") != F.col("p.component")) & _may_link(percent))
+                 .select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b")).distinct())
         whole = (pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("s")), "a")
                  .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("t")), "b").select("a", "b", "s", "t"))
         found = whole.mapInArrow(_similar(percent), "a long, b long").checkpoint()
-        rows = rows.join(pivots.select("token", F.col("pivot").alias("node")), ["token", "node"], "left_anti")
+        rows = rows.join(pivots.select("token", F.col("p.node").alias("node")), ["token", "node"], "left_anti")
         if not found.isEmpty():
             links = links.unionByName(found)
-            parts = connected_components(links).withColumnRenamed("component", "now")
-            rows = (rows.join(parts, "node", "left")
-                    .select("token", "node", "rest", F.coalesce("now", "part").alias("part")))
-        pivots_each *= 2
+            now = connected_components(links).withColumnRenamed("component", "now")
+            rows = rows.join(now, "node", "left").withColumn("component", F.coalesce("now", "component")).drop("now")
+        pivots_each *= PIVOT_GROWTH
 
 
 def join_similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -192,7 +203,9 @@ def join_similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS, per
     nodes = (sizes.where("n_shingles > 0 and doc_id is not null").groupBy("signature").agg(F.min("doc_id").alias("node"))
              .repartition(partitions).checkpoint())
     rows = _candidates(docs.where(F.col("doc_id").isNotNull()), nodes, width, percent).checkpoint()
-    asked = rows.select("node").distinct()
+    asked = rows.select("node").distinct().checkpoint()
+    if asked.count() <= BROADCAST_IDS:  # else Spark shuffles the texts to their ids
+        asked = F.broadcast(asked)
     sets = (docs.join(asked, docs["doc_id"] == asked["node"], "left_semi").mapInArrow(_whole_sets(width), "node long, tokens array<long>")
             .dropDuplicates(["node"]).checkpoint())
     parts = connected_components(_links(rows, sets, percent)).checkpoint()
