@@ -9,7 +9,8 @@ under any order of all tokens, the first few of both sets meet. The orders:
 * rarest first, among the tokens of that part. Most documents use up their
   prefix on tokens that no one else has and are done.
 
-What both orders leave is verified on whole sets. Groups are joined without
+What both orders leave is verified on whole sets, once their unique tokens are
+counted there as well. Groups are joined without
 comparing all pairs: each round compares the members that aren't connected
 yet with a few pivots of each token, more in every round, until
 every token's documents are connected or compared.
@@ -146,6 +147,15 @@ def _candidates(docs: DataFrame, nodes: DataFrame, width: int, percent: int) ->
             .join(nodes.select("signature", "node"), "signature").select(F.col("t.token").alias("token"), "node", "n", "part_size", "rest"))
 
 
+def _with_whole_sets(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``rows`` with the part widened to the whole set, without documents that have too many tokens of their own to link."""
+    tokens = sets.select("node", F.explode("tokens").alias("token"))
+    shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1").select("token")
+    common = tokens.join(shared, "token").groupBy("node").agg(F.count(F.lit(1)).alias("common"))
+    return (rows.drop("part_size", "rest").join(common, "node").where(100 * F.col("common") >= percent * F.col("n"))
+            .select("token", "node", "n", F.col("n").alias("part_size"), (F.col("n") - F.col("common")).alias("rest")))
+
+
 def _may_link(percent: int) -> Column:
     """Whether a member and a pivot leave room for enough common tokens, judged by what is in their parts.
 
@@ -208,7 +218,7 @@ def join_similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS, per
         asked = F.broadcast(asked)
     sets = (docs.join(asked, docs["doc_id"] == asked["node"], "left_semi").mapInArrow(_whole_sets(width), "node long, tokens array<long>")
             .dropDuplicates(["node"]).checkpoint())
-    parts = connected_components(_links(rows, sets, percent)).checkpoint()
+    parts = connected_components(_links(_with_whole_sets(rows, sets, percent), sets, percent)).checkpoint()
     groups = (nodes.join(parts, "node", "left").select("signature", F.coalesce("component", "node").alias("component_id"))
               .repartition(partitions).checkpoint())
     return (sizes.withColumn("key", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("signature")))
