@@ -3,7 +3,7 @@
 A line that is within ``edits`` edits of another holds at least one of the
 other's ``edits + 1`` segments unchanged, at nearly the same place. Segments
 and the few substrings of like length that could match them are hashed and
-joined; what meets is verified by a bit-parallel edit distance that follows only
+joined; what meets, and has nearly the same letters, is verified by a bit-parallel edit distance that follows only
 the diagonals within reach. All of it runs as SQL expressions and joins.
 """
 
@@ -20,6 +20,7 @@ from parcelbook.sources.tables import read_table
 EDITS = 1
 SHORTEST = 20
 BROADCAST_ROWS = 1_000_000
+COUNTED = "aeinorst"
 
 
 def _segment(length: Column, parts: int, k: int) -> tuple[Column, Column]:
@@ -74,6 +75,19 @@ def _within_edits(a: Column, b: Column, edits: int) -> Column:
     return (F.abs(gap) <= edits) & (reached.bitwiseAND(F.pow(F.lit(2), gap + edits).cast("int")) != 0)
 
 
+def _letter_counts(line: Column) -> Column:
+    """How often each of the COUNTED letters stands in a line, modulo 256, in one number."""
+    counts = [(F.length(line) - F.length(F.replace(line, F.lit(c)))).cast("long") % 256 for c in COUNTED]
+    return reduce(Column.bitwiseOR, [F.shiftleft(n, 8 * i) for i, n in enumerate(counts)])
+
+
+def _counts_apart(a: str, b: str) -> Column:
+    """By how much two lines' letter counts differ in all; an edit changes two at most."""
+    apart = [F.abs(F.shiftrightunsigned(a, 8 * i).bitwiseAND(F.lit(255)) - F.shiftrightunsigned(b, 8 * i).bitwiseAND(F.lit(255)))
+             for i in range(len(COUNTED))]
+    return reduce(Column.__add__, [F.least(x, 256 - x) for x in apart])
+
+
 def _asked(ids: DataFrame) -> DataFrame:
     """Stored ids, broadcast if they are few; else Spark shuffles the other side to them."""
     ids = ids.checkpoint()
@@ -83,9 +97,10 @@ def _asked(ids: DataFrame) -> DataFrame:
 def _near_pairs(lines: DataFrame, edits: int) -> DataFrame:
     """Distinct pairs (a, b) of line digests whose lines differ by 1 to ``edits`` edits."""
     long = lines.where(F.length("line") >= SHORTEST)
-    held = long.select("digest", F.explode(_keys(F.col("line"), edits, False)).alias("key")).distinct()
-    probes = long.select(F.col("digest").alias("other"), F.explode(_keys(F.col("line"), edits, True)).alias("key")).distinct()
-    pairs = (held.join(probes, "key").where("digest <> other")
+    counts = _letter_counts(F.col("line"))
+    held = long.select("digest", counts.alias("counts"), F.explode(_keys(F.col("line"), edits, False)).alias("key")).distinct()
+    probes = long.select(F.col("digest").alias("other"), counts.alias("other_counts"), F.explode(_keys(F.col("line"), edits, True)).alias("key")).distinct()
+    pairs = (held.join(probes, "key").where((F.col("digest") != F.col("other")) & (_counts_apart("counts", "other_counts") <= 2 * edits))
              .select(F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b")).distinct().checkpoint())
     asked = _asked(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct())
     texts = long.join(asked, "digest").groupBy("digest").agg(F.first("line").alias("line")).checkpoint()
