@@ -40,7 +40,8 @@ def with_previous(lot_docs: DataFrame, carry: list[str]) -> DataFrame:
     the first document of a lot has NULLs there. A lot named by a large share
     of all documents is spread over many tasks (see ``sequence.with_previous``).
     """
-    return sequence.with_previous(lot_docs, LOT_KEY, ["recorded_filed", KEY], [KEY, *carry])
+    return sequence.with_previous(lot_docs, LOT_KEY, ["recorded_filed", KEY], [KEY, *carry],
+                                  F.date_trunc("month", "recorded_filed"))
 
 
 def is_deed_row(df: DataFrame) -> DataFrame:

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
-                  partitions: int | None = None) -> DataFrame:
+                  chunk: Column) -> DataFrame:
     """Add ``prev_<c>`` for every ``c`` in ``carry``: the value on the previous row of the same group.
 
-    Rows are range-partitioned by (keys, order), so a group holding a large
-    share of all rows is spread over many partitions instead of one task.
-    ``lag`` then runs within each (group, partition) chunk, and the first row
-    of a chunk takes the last row of the group's previous chunk, found on a
-    summary table of one row per (group, chunk). ``order`` must be unique
-    within a group; the first row of a group gets NULLs.
+    ``chunk`` is computed from the row itself and never falls as ``order``
+    rises, such as the month of a date; so a group holding a large share of
+    all rows is spread over many tasks, alike in every run. ``lag`` runs
+    within each (group, chunk), and the first row of a chunk takes the last
+    row of the group's previous chunk, found on a summary table of one row per
+    (group, chunk). ``order`` must be unique within a group; the first row of
+    a group gets NULLs.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunked = df.repartitionByRange(n, *keys, *order).withColumn("__chunk", F.spark_partition_id())
+    chunked = df.withColumn("__chunk", chunk)
     in_chunk = Window.partitionBy(*keys, "__chunk").orderBy(*order)
     staged = chunked.select("*", F.row_number().over(in_chunk).alias("__pos"),
                             *[F.lag(c).over(in_chunk).alias(f"__lag_{c}") for c in carry])

@@ -161,7 +161,7 @@ def test_previous_row_across_chunks(spark):
     # One hot group spread over many range partitions, plus small groups.
     rows = [("hot", i, f"v{i}") for i in range(200)] + [("a", 5, "a5"), ("a", 1, "a1"), ("b", 3, "b3")]
     df = spark.createDataFrame(rows, "g string, k long, v string")
-    got = {(r.g, r.k): (r.prev_k, r.prev_v) for r in with_previous(df, ["g"], ["k"], ["k", "v"], 16).collect()}
+    got = {(r.g, r.k): (r.prev_k, r.prev_v) for r in with_previous(df, ["g"], ["k"], ["k", "v"], F.floor(F.col("k") / 10)).collect()}
     assert got[("hot", 0)] == (None, None)
     assert all(got[("hot", i)] == (i - 1, f"v{i - 1}") for i in range(1, 200))
     assert got[("a", 1)] == (None, None) and got[("a", 5)] == (1, "a1") and got[("b", 3)] == (None, None)
@@ -175,3 +175,14 @@ def test_coordinates_keep_zero_and_drop_missing_or_text(spark):
     got = {r.k: (round(r.lon, 7), round(r.lat, 7)) for r in with_lonlat(df, "x", "y").collect()}
     assert set(got) == {"a", "d"}
     assert got["d"] == (-73.9864659, 40.7485668)
+
+
+def test_previous_row_on_a_million_rows(spark):
+    from pyspark.sql import Window
+
+    from parcelbook.operators.sequence import with_previous
+
+    rows = spark.range(1_000_000).select((F.col("id") % 3).alias("g"), F.pmod(F.xxhash64("id"), F.lit(1 << 40)).alias("k")).distinct().repartition(16)
+    plain = rows.withColumn("want", F.lag("k").over(Window.partitionBy("g").orderBy("k")))
+    got = with_previous(rows, ["g"], ["k"], ["k"], F.shiftright("k", 34))
+    assert got.join(plain, ["g", "k"]).where(~F.col("prev_k").eqNullSafe(F.col("want"))).count() == 0
