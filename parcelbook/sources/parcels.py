@@ -12,13 +12,16 @@ def load_parcels(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Typed parcel rows from CSV exports with a header line, under the declared 85-column schema.
 
     There is no bad-record allowance: a malformed line fails the read
-    (FAILFAST) and an empty required field fails it too.
+    (FAILFAST) and an empty required field fails it too, whichever columns are
+    used afterwards. Quotes inside quoted fields are doubled.
     """
     df = (spark.read.schema(struct_type(PARCEL_LAYOUT)).option("header", True).option("mode", "FAILFAST")
-          .option("enforceSchema", False).csv(paths))
-    checked = [F.when(F.col(c.name).isNull(), F.raise_error(F.lit(f"parcel export: empty required field {c.name}")))
-               .otherwise(F.col(c.name)).alias(c.name) if c.required else F.col(c.name) for c in PARCEL_LAYOUT]
-    return df.select(*checked)
+          .option("enforceSchema", False).option("escape", '"').csv(paths))
+    df = df.where(F.concat_ws("", *df.columns) >= "")  # always true, and has Spark parse every column of every row
+    for c in PARCEL_LAYOUT:
+        if c.required:
+            df = df.where(F.assert_true(F.col(c.name).isNotNull(), F.lit(f"parcel export: empty required field {c.name}")).isNull())
+    return df
 
 
 def merge_parcel_release(spark: SparkSession, folder: str, release: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sources and sinks: raw landed files, staged exports, catalogue files, snapshots, CSV results, refresh."""
 
+import pytest
 import datetime
 import gzip
 import json
@@ -169,3 +170,23 @@ def test_raw_files_to_typed_tables(spark, tmp_path):
     assert names == ["DOE, JANE"]
     rejects = spark.read.parquet(f"{warehouse}/register_rejects.parquet").collect()
     assert [(r.reason, r.bad_column) for r in rejects] == [("bad_integer", "party_type")]
+
+
+def test_parcel_loader_reads_doubled_quotes_and_refuses_bad_records(spark, small_dir, tmp_path):
+    """The owner names and broken records here are made up for the test."""
+    from pyspark.sql import functions as F
+
+    from parcelbook.sources.parcels import load_parcels
+    from parcelbook.sources.tables import read_table
+
+    one = read_table(spark, small_dir, "parcels").limit(1).withColumn("OwnerName", F.lit('THE "GOOD", OLD TRUST'))
+    good, bad = str(tmp_path / "good"), str(tmp_path / "bad")
+    one.write.option("header", True).option("escape", '"').csv(good)
+    assert load_parcels(spark, good).first().OwnerName == 'THE "GOOD", OLD TRUST'
+    one.withColumn("LotArea", F.lit("many")).write.option("header", True).option("escape", '"').csv(bad)
+    with pytest.raises(Exception, match="MALFORMED|malformed"):
+        load_parcels(spark, bad).select("Block").collect()
+    empty = str(tmp_path / "empty")
+    one.withColumn("Lot", F.lit(None).cast("long")).write.option("header", True).option("escape", '"').csv(empty)
+    with pytest.raises(Exception, match="MALFORMED|empty required field Lot"):
+        load_parcels(spark, empty).count()
