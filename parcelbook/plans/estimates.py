@@ -11,11 +11,9 @@ from parcelbook.operators.versions import KEY, document_attributes
 from parcelbook.plans import sql_text
 from parcelbook.plans.register import Register
 
-# Relative standard deviation of the HyperLogLog++ sketches; 1% keeps
-# estimates well inside a 5% error bound.
-DISTINCT_RSD = 0.01
-# Below this estimate a year's names are counted exactly.
-EXACT_BELOW = 1000
+# Buckets of the HyperLogLog sketches, as a power of two: a standard error of
+# under 1%, and exact counts while a sketch is still sparse.
+SKETCH_SIZE = 14
 # percentile_approx accuracy: rank error at most 1/accuracy of the count.
 QUANTILE_ACCURACY = 10_000
 
@@ -23,21 +21,14 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_parties_by_year(spark: SparkSession, root: str) -> DataFrame:
     """Estimated number of distinct normalised party names active per recording year.
 
-    A HyperLogLog++ sketch per year, merged across tasks; years whose estimate
-    is small are recounted exactly (a semi-join to those few years), so small
-    counts are never approximate.
+    One HyperLogLog sketch per year, merged across tasks.
     """
     reg = Register(spark, root)
     years = document_attributes(reg.latest("real_master"), ["recorded_filed"]).select(
         KEY, year_of(F.col("recorded_filed")).alias("year"))
     pairs = (reg.latest("real_parties").select(KEY, normalize_name("name").alias("name"))
              .where(F.col("name").isNotNull()).join(years, KEY).select("year", "name"))
-    estimate = pairs.groupBy("year").agg(F.approx_count_distinct("name", DISTINCT_RSD).alias("__est"))
-    small_years = estimate.where(F.col("__est") < EXACT_BELOW).select("year")
-    exact = (pairs.join(small_years, "year", "left_semi").distinct()
-             .groupBy("year").agg(F.count(F.lit(1)).alias("__exact")))
-    return (estimate.join(exact, "year", "left")
-            .select("year", F.coalesce(F.col("__exact"), F.col("__est")).cast("bigint").alias("parties")))
+    return pairs.groupBy("year").agg(F.hll_sketch_estimate(F.hll_sketch_agg("name", SKETCH_SIZE)).alias("parties"))
 
 
 def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
