@@ -30,42 +30,49 @@ def normalized(expr: str) -> str:
     return (f"nullif(trim(regexp_replace(upper(nfc_normalize({expr})), '\\s+', ' ', 'g')), '')")
 
 
-_PARCELS = ", ".join(f'pl."{c.name}" AS "pl_{c.name}"' for c in PARCEL_LAYOUT)
+def _described(code_table: str, code: str) -> str:
+    """The description of a code, NULL where the code table doesn't define it."""
+    return f"(SELECT description FROM code_lookups WHERE code_table = '{code_table}' AND code_lookups.code = {code})"
+
+
+def _role() -> str:
+    """What a party of types 1 to 3 is called in a document of its type; other types have no name."""
+    names = " UNION ALL ".join(f"SELECT code, {n} AS number, party{n}_type AS role FROM code_lookups WHERE code_table = 'document_control'"
+                               for n in (1, 2, 3))
+    return f"if(party_type BETWEEN 1 AND 3, (SELECT role FROM ({names}) WHERE code = doc_type AND number = party_type), '')"
+
+
+_DOCUMENT = {
+    "real": ["doc_date", "doc_amount", "recorded_filed", "modified_date", "reel_year", "reel_nbr", "reel_pg", "percent_transferred"],
+    "personal": ["doc_amount", "recorded_filed", "collateral", "collateral_description", "slid_num", "assessment_date", "rptt_num",
+                 "file_number", "reel_year", "reel_nbr", "reel_pg"],
+}
+_LOT = ["borough", "block", "lot", "easement", "partial_lot", "air_rights", "subterranean_rights", "property_type",
+        "property_type_description", "street_number", "street_name", "unit"]
+_PARTY = ["party_type", "party_type_string", "name", "address_1", "address_2", "country", "city", "state", "zip"]
+_REFERENCE = {
+    "real": ["crfn", "doc_id", "reel_year", "reel_borough", "reel_nbr", "reel_page"],
+    "personal": ["crfn", "doc_id", "file_nbr"],
+}
 
 
 def _flat(family: str) -> str:
-    if family == "real":
-        master = ("m.document_id, m.crfn, m.borough AS recorded_borough, m.doc_type,"
-                  " dc.description AS doc_type_description, m.doc_date, m.doc_amount, m.recorded_filed,"
-                  " m.modified_date, m.reel_year, m.reel_nbr, m.reel_pg, m.percent_transferred, m.good_through_date")
-        refs = ("r.reference_by_crfn, r.reference_by_doc_id, r.reference_by_reel_year, r.reference_by_reel_borough,"
-                " r.reference_by_reel_nbr, r.reference_by_reel_page")
-        extra_join = ""
-    else:
-        master = ("m.document_id, m.crfn, m.borough AS recorded_borough, m.doc_type,"
-                  " dc.description AS doc_type_description, m.doc_amount, m.recorded_filed, m.collateral,"
-                  " ucc.description AS collateral_description, m.slid_num, m.assessment_date, m.rptt_num,"
-                  " m.file_number, m.reel_year, m.reel_nbr, m.reel_pg, m.good_through_date")
-        refs = "r.reference_by_crfn, r.reference_by_doc_id, r.reference_by_file_nbr"
-        extra_join = (" LEFT JOIN (SELECT code, description FROM code_lookups WHERE code_table = 'ucc_collateral')"
-                      " ucc ON m.collateral = ucc.code")
-    return f"""(SELECT {master},
-  l.borough, l.block, l.lot, l.easement, l.partial_lot, l.air_rights, l.subterranean_rights, l.property_type,
-  pt.description AS property_type_description, l.street_number, l.street_name, l.unit,
-  p.party_type,
-  CASE WHEN p.party_type = 1 THEN dc.party1_type WHEN p.party_type = 2 THEN dc.party2_type
-       WHEN p.party_type = 3 THEN dc.party3_type ELSE '' END AS party_type_string,
-  p.name, p.address_1, p.address_2, p.country, p.city, p.state, p.zip,
-  {refs},
-  {_PARCELS}
-FROM {latest_rows(f"{family}_master")} m
-  LEFT JOIN {latest_rows(f"{family}_legals")} l ON l.document_id = m.document_id
-  LEFT JOIN {latest_rows(f"{family}_parties")} p ON p.document_id = m.document_id
-  LEFT JOIN {latest_rows(f"{family}_references")} r ON r.document_id = m.document_id
-  LEFT JOIN parcels pl ON l.borough = pl.BoroCode AND l.block = pl.Block AND l.lot = pl.Lot
-  LEFT JOIN (SELECT * FROM code_lookups WHERE code_table = 'document_control') dc ON m.doc_type = dc.code
-  LEFT JOIN (SELECT code, description FROM code_lookups WHERE code_table = 'property_types') pt
-    ON l.property_type = pt.code{extra_join})"""
+    """Each latest document with every combination of its lots, parties and references.
+
+    Three narrow relations are joined on the document, then the parcel on the
+    lot; descriptions are looked up one by one.
+    """
+    columns = ["document_id", "crfn", "recorded_borough", "doc_type", "doc_type_description", *_DOCUMENT[family], "good_through_date",
+               *_LOT, *_PARTY, *[f"reference_by_{c}" for c in _REFERENCE[family]], *[f'"pl_{c.name}"' for c in PARCEL_LAYOUT]]
+    collateral = f", {_described('ucc_collateral', 'collateral')} AS collateral_description" if family == "personal" else ""
+    documents = (f"SELECT * RENAME (borough AS recorded_borough), {_described('document_control', 'doc_type')} AS doc_type_description{collateral}"
+                 f" FROM {latest_rows(f'{family}_master')}")
+    lots = f"SELECT * EXCLUDE (good_through_date, record_type), {_described('property_types', 'property_type')} AS property_type_description FROM {latest_rows(f'{family}_legals')}"
+    parties, references = (f"SELECT * EXCLUDE (good_through_date, record_type) FROM {latest_rows(f'{family}_{part}')}" for part in ("parties", "references"))
+    parcels = ", ".join(f'"{c.name}" AS "pl_{c.name}"' for c in PARCEL_LAYOUT)
+    joined = " LEFT JOIN ".join([f"({documents})", *[f"({part}) USING (document_id)" for part in (lots, parties, references)],
+                                 f'(SELECT {parcels} FROM parcels) ON (borough, block, lot) = ("pl_BoroCode", "pl_Block", "pl_Lot")'])
+    return f"(SELECT {', '.join(columns)} FROM (SELECT *, {_role()} AS party_type_string FROM {joined}))"
 
 
 REAL_FLAT = _flat("real")
