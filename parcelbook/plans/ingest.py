@@ -86,9 +86,10 @@ def load_real_parties(spark: SparkSession, root: str) -> DataFrame:
     return exports.load_table(exports.cleanse(_lines(spark, root)), "real_parties")
 
 
-def load_codes(spark: SparkSession, root: str) -> DataFrame:
-    """The five landed code exports as one typed code table."""
-    return exports.load_codes(exports.cleanse(_lines(spark, root)))
+def load_codes(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Store each of the five landed code exports as a typed code table, and return all their rows."""
+    stored = write_codes(exports.load_codes(exports.cleanse(_lines(spark, root))), warehouse or warehouse_root(spark))
+    return reduce(DataFrame.unionByName, stored.values())
 
 
 def write_codes(codes: DataFrame, warehouse: str) -> dict[str, DataFrame]:
@@ -169,7 +170,7 @@ def load_register(spark: SparkSession, root: str, max_bad: int = DEFAULT_MAX_BAD
     return run_register_load(_lines(spark, root), warehouse or warehouse_root(spark), max_bad)
 
 
-def latest_remarks(spark: SparkSession, root: str) -> DataFrame:
+def _latest_remarks(spark: SparkSession, root: str) -> DataFrame:
     """Remark lines of both families, loaded from the landed exports, at each document's newest version."""
     cleansed = exports.cleanse(_lines(spark, root))
     frames = [versions.latest(exports.load_table(cleansed, f"{family}_remarks"))
@@ -177,12 +178,13 @@ def latest_remarks(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def write_latest_remarks(spark: SparkSession, root: str, warehouse: str | None = None) -> dict[str, DataFrame]:
-    """Store ``latest_real_remarks`` and ``latest_personal_remarks``."""
+def latest_remarks(spark: SparkSession, root: str, warehouse: str | None = None) -> DataFrame:
+    """Store ``latest_real_remarks`` and ``latest_personal_remarks``, and return the rows of both with their family."""
     target = warehouse or warehouse_root(spark)
-    remarks = latest_remarks(spark, root)
-    return {f"latest_{f}_remarks": replace_table(remarks.where(F.col("family") == f).drop("family"), target,
-                                                 f"latest_{f}_remarks") for f in FAMILIES}
+    remarks = _latest_remarks(spark, root)
+    stored = [replace_table(remarks.where(F.col("family") == f).drop("family"), target, f"latest_{f}_remarks")
+              .select(F.lit(f).alias("family"), "*") for f in FAMILIES]
+    return reduce(DataFrame.unionByName, stored)
 
 
 def remarks_text(spark: SparkSession, root: str) -> DataFrame:
@@ -193,7 +195,7 @@ def remarks_text(spark: SparkSession, root: str) -> DataFrame:
     them as text. A document has a handful of remark lines, so they are
     gathered per document and sorted there.
     """
-    remarks = latest_remarks(spark, root)
+    remarks = _latest_remarks(spark, root)
     nbr = F.col("remark_line_nbr")
     digits = nbr.rlike("^[0-9]+$")
     stripped = F.regexp_replace(nbr, "^0+", "")

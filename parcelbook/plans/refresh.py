@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,7 +33,9 @@ def read_stored_date(spark: SparkSession, warehouse: str) -> str | None:
     """The date of the last successful refresh, or None before the first."""
     try:
         rows = read_table(spark, warehouse, STATE_TABLE).collect()
-    except Exception:  # no state table yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return rows[0].modified if rows else None
 

@@ -61,8 +61,7 @@ def ingest_report(stats: DataFrame | None, spark: SparkSession, max_bad: int) ->
         F.when(F.coalesce("__over", F.lit(False)), "failed").otherwise("loaded").alias("status"))
 
 
-def run_export_ingest_stream(spark: SparkSession, landing: str, root: str, checkpoint: str, max_bad: int = 1,
-                             max_files_per_trigger: int | None = None) -> DataFrame:
+def run_export_ingest_stream(spark: SparkSession, landing: str, root: str, checkpoint: str, max_bad: int = 1) -> DataFrame:
     """Cleanse, check and load landed export files as they arrive; return the load report so far.
 
     Each micro-batch writes its outputs into partitions named by its batch id
@@ -71,7 +70,8 @@ def run_export_ingest_stream(spark: SparkSession, landing: str, root: str, check
     bad-record budget in ``<root>/<table>``, rejects in
     ``<root>/register_rejects``. Files recorded by an earlier batch are
     skipped, so a file landed twice is loaded once; files still being
-    written (``.csv``) are never read.
+    written (``.csv``) are never read. A trigger takes all that has arrived,
+    so that the lines of an export which land together are loaded together.
     """
     files_path = f"{root}/loaded_files"
 
@@ -98,7 +98,7 @@ def run_export_ingest_stream(spark: SparkSession, landing: str, root: str, check
         classified.unpersist()
         lines.unpersist()
 
-    stream = file_reader(spark, EXPORT_LINES_SCHEMA, max_files_per_trigger).parquet(landing)
+    stream = file_reader(spark, EXPORT_LINES_SCHEMA).parquet(landing)
     (stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
      .trigger(availableNow=True).start().awaitTermination())
     return ingest_report(_read_or_none(spark, files_path), spark, max_bad).select(*REPORT_SCHEMA.names)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 class VersionedTable:
@@ -23,7 +22,9 @@ class VersionedTable:
     def _committed(self) -> list[int]:
         try:
             rows = self.spark.read.parquet(f"{self.root}/_commits").select("batch_id").collect()
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
         return sorted({r.batch_id for r in rows})
 
@@ -51,27 +52,11 @@ class VersionedTable:
          .write.mode("append").parquet(f"{self.root}/_commits"))
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
-def batch_column(batch_id: int):
-    return F.lit(batch_id).cast("bigint")
-
-
 def file_reader(spark: SparkSession, schema, max_files_per_trigger: int | None = None):
     """A file stream reader; by default each trigger takes every file that has arrived.
 
-    The jobs here give the same result however arrived files are grouped into
-    micro-batches, so capping files per trigger only matters for bounding a
-    batch's size.
+    A cap on files per trigger bounds a batch's size. It suits jobs that give the
+    same result however arrived files are grouped into micro-batches.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
