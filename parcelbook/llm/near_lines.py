@@ -20,7 +20,7 @@ from parcelbook.sources.tables import read_table
 EDITS = 1
 SHORTEST = 20
 BROADCAST_ROWS = 1_000_000
-COUNTED = "aeinorst"
+COUNTED = "aen"
 
 
 def _segment(length: Column, parts: int, k: int) -> tuple[Column, Column]:
