@@ -9,9 +9,9 @@ under any order of all tokens, the first few of both sets meet. The orders:
 * rarest first, among the tokens of that part. Most documents use up their
   prefix on tokens that no one else has and are done.
 
-What both orders leave is verified on whole sets, once their unique tokens are
-counted there as well. Groups are joined without
-comparing all pairs: each round compares the members that aren't connected
+What both orders leave must have room for enough common tokens by how many each
+set has in every bin of hashes. Only pairs that pass are verified on whole sets,
+which are far larger than the counts. Groups are joined without comparing all pairs: each round compares the members that aren't connected
 yet with a few pivots of each token, more in every round, until
 every token's documents are connected or compared.
 """
@@ -97,34 +97,56 @@ def _parts(width: int, percent: int) -> Callable:
     return run
 
 
+def _bins(hashes: np.ndarray) -> np.ndarray:
+    """How many tokens of a set have each value in their lowest bits; one to two bins for every token."""
+    size = 1 << len(hashes).bit_length()
+    return np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size).astype(np.int16)
+
+
 def _whole_sets(width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             hashes, first = _shingle_sets(part, width)
+            bins = [_bins(hashes[begin:end]) for begin, end in zip(first, first[1:])]
+            starts = np.cumsum([0, *map(len, bins)])
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64)))],
-                ["node", "tokens"])
+                [part.column(0), pa.array(np.diff(first).astype(np.int64)),
+                 pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(np.concatenate(bins))),
+                 pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64)))],
+                ["node", "n", "bins", "tokens"])
     return run
 
 
-def _similar(percent: int) -> Callable:
-    """The pairs whose whole sets are similar enough."""
+def _common_tokens(a: np.ndarray, b: np.ndarray) -> int:
+    return len(np.intersect1d(a, b, assume_unique=True))
+
+
+def _most_common(a: np.ndarray, b: np.ndarray) -> int:
+    """The most tokens that two sets with these bins can have in common."""
+    if len(a) < len(b):
+        a, b = b, a
+    return int(np.minimum(a.reshape(-1, len(b)).sum(axis=0), b).sum())
+
+
+def _similar(percent: int, common: Callable) -> Callable:
+    """The pairs (a, b) that are similar enough when ``common`` counts what they share."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = []
-            for i in (2, 3):
-                column = batch.column(i)
-                sets.append((np.asarray(column.flatten()).view(np.uint64), np.cumsum([0, *column.value_lengths().to_pylist()])))
-            (left, at), (right, to) = sets
-            keep = np.zeros(batch.num_rows, dtype=bool)
-            for i in range(batch.num_rows):
-                a, b = left[at[i]:at[i + 1]], right[to[i]:to[i + 1]]
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                keep[i] = 100 * both >= percent * (len(a) + len(b) - both)
-            yield batch.select([0, 1]).filter(pa.array(keep))
+            total = np.asarray(batch.column(2)) + np.asarray(batch.column(3))
+            (left, at), (right, to) = ((np.asarray(column.flatten()), np.cumsum([0, *column.value_lengths().to_pylist()]))
+                                       for column in (batch.column(4), batch.column(5)))
+            both = np.array([common(left[at[i]:at[i + 1]], right[to[i]:to[i + 1]]) for i in range(batch.num_rows)], dtype=np.int64)
+            yield batch.select([0, 1]).filter(pa.array(100 * both >= percent * (total - both)))
     return run
 
 
+def _similar_pairs(pairs: DataFrame, sets: DataFrame, column: str, percent: int, common: Callable) -> DataFrame:
+    """The ``pairs`` (a, b) that are similar enough by what ``sets`` holds in ``column``."""
+    left, right = (sets.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col(column).alias(f"held_{side}")) for side in "ab")
+    return (pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "held_a", "held_b")
+            .mapInArrow(_similar(percent, common), "a long, b long"))
+
+
 def _candidates(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
     """Rows (token, node, n, part_size, rest): the tokens under which a document may meet a partner after both orders.
 
@@ -168,30 +190,30 @@ def _may_link(percent: int) -> Column:
             <= F.least(F.col("part_size") - F.col("rest"), F.col("p.part_size") - F.col("p.rest")))
 
 
-def _links(open_rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) that connect all similar documents which share a token of ``open_rows``."""
+def _components(open_rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The component of every document that links connect to another which shares a token of ``open_rows``."""
     spark = open_rows.sparkSession
     links = spark.createDataFrame([], "a long, b long")
+    components = spark.createDataFrame([], "node long, component long")
     rows = open_rows.withColumn("component", F.col("node"))
     pivots_each = 1
     while True:
         split = rows.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("token")
         rows = rows.join(split, "token").checkpoint()
         if rows.isEmpty():
-            return links
+            return components
         pivots = (rows.groupBy("token", F.pmod(F.xxhash64("node"), F.lit(pivots_each)).alias("share"))
                   .agg(F.min(F.struct("rest", "node", "n", "part_size", "component")).alias("p")).select("token", "p")
                   .repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).checkpoint())
         pairs = (rows.join(pivots, "token").where((F.col("component") != F.col("p.component")) & _may_link(percent))
                  .select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b")).distinct())
-        whole = (pairs.join(sets.select(F.col("node").alias("a"), F.col("tokens").alias("s")), "a")
-                 .join(sets.select(F.col("node").alias("b"), F.col("tokens").alias("t")), "b").select("a", "b", "s", "t"))
-        found = whole.mapInArrow(_similar(percent), "a long, b long").checkpoint()
+        likely = _similar_pairs(pairs, sets, "bins", percent, _most_common).checkpoint()
+        found = _similar_pairs(likely, sets, "tokens", percent, _common_tokens).checkpoint()
         rows = rows.join(pivots.select("token", F.col("p.node").alias("node")), ["token", "node"], "left_anti")
         if not found.isEmpty():
             links = links.unionByName(found)
-            now = connected_components(links).withColumnRenamed("component", "now")
-            rows = rows.join(now, "node", "left").withColumn("component", F.coalesce("now", "component")).drop("now")
+            components = connected_components(links)
+            rows = rows.join(components.withColumnRenamed("component", "now"), "node", "left").withColumn("component", F.coalesce("now", "component")).drop("now")
         pivots_each *= PIVOT_GROWTH
 
 
@@ -216,9 +238,9 @@ def join_similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS, per
     asked = rows.select("node").distinct().checkpoint()
     if asked.count() <= BROADCAST_IDS:  # else Spark shuffles the texts to their ids
         asked = F.broadcast(asked)
-    sets = (docs.join(asked, docs["doc_id"] == asked["node"], "left_semi").mapInArrow(_whole_sets(width), "node long, tokens array<long>")
+    sets = (docs.join(asked, docs["doc_id"] == asked["node"], "left_semi").mapInArrow(_whole_sets(width), "node long, n long, bins array<smallint>, tokens array<long>")
             .dropDuplicates(["node"]).checkpoint())
-    parts = connected_components(_links(_with_whole_sets(rows, sets, percent), sets, percent)).checkpoint()
+    parts = _components(_with_whole_sets(rows, sets, percent), sets, percent).checkpoint()
     groups = (nodes.join(parts, "node", "left").select("signature", F.coalesce("component", "node").alias("component_id"))
               .repartition(partitions).checkpoint())
     return (sizes.withColumn("key", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("signature")))
