@@ -129,22 +129,36 @@ def _most_common(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _similar(percent: int, common: Callable) -> Callable:
-    """The pairs (a, b) that are similar enough when ``common`` counts what they share."""
+    """The pairs of documents that are similar enough when ``common`` counts what they share."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            total = np.asarray(batch.column(2)) + np.asarray(batch.column(3))
+            total = np.asarray(batch.column(4)) + np.asarray(batch.column(5))
             (left, at), (right, to) = ((np.asarray(column.flatten()), np.cumsum([0, *column.value_lengths().to_pylist()]))
-                                       for column in (batch.column(4), batch.column(5)))
+                                       for column in (batch.column(6), batch.column(7)))
             both = np.array([common(left[at[i]:at[i + 1]], right[to[i]:to[i + 1]]) for i in range(batch.num_rows)], dtype=np.int64)
-            yield batch.select([0, 1]).filter(pa.array(100 * both >= percent * (total - both)))
+            yield batch.select([0, 1, 2, 3]).filter(pa.array(100 * both >= percent * (total - both)))
     return run
 
 
 def _similar_pairs(pairs: DataFrame, sets: DataFrame, column: str, percent: int, common: Callable) -> DataFrame:
-    """The ``pairs`` (a, b) that are similar enough by what ``sets`` holds in ``column``."""
+    """The ``pairs`` (a, b, component_a, component_b) that are similar enough by what ``sets`` holds in ``column``."""
     left, right = (sets.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col(column).alias(f"held_{side}")) for side in "ab")
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "n_a", "n_b", "held_a", "held_b")
-            .mapInArrow(_similar(percent, common), "a long, b long"))
+    return (pairs.join(left, "a").join(right, "b")
+            .select("a", "b", "component_a", "component_b", "n_a", "n_b", "held_a", "held_b")
+            .mapInArrow(_similar(percent, common), "a long, b long, component_a long, component_b long"))
+
+
+def _merged(found: DataFrame) -> DataFrame:
+    """For every linked component the least one within two links: all that a pivot connects become one.
+
+    Longer chains stay apart for now. That costs comparisons, never links.
+    """
+    partitions = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    one_way = found.select(F.col("component_a").alias("u"), F.col("component_b").alias("v"))
+    edges = one_way.unionByName(one_way.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    least = edges.groupBy("u").agg(F.min("v").alias("m")).select(F.col("u").alias("v"), F.least("u", "m").alias("m"))
+    return (edges.join(least.repartition(partitions).checkpoint(), "v").groupBy(F.col("u").alias("component")).agg(F.min("m").alias("now"))
+            .repartition(partitions).checkpoint())
 
 
 def _candidates(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
@@ -190,30 +204,31 @@ def _may_link(percent: int) -> Column:
             <= F.least(F.col("part_size") - F.col("rest"), F.col("p.part_size") - F.col("p.rest")))
 
 
-def _components(open_rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The component of every document that links connect to another which shares a token of ``open_rows``."""
+def _links(open_rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar documents which share a token of ``open_rows``."""
     spark = open_rows.sparkSession
     links = spark.createDataFrame([], "a long, b long")
-    components = spark.createDataFrame([], "node long, component long")
     rows = open_rows.withColumn("component", F.col("node"))
     pivots_each = 1
     while True:
         split = rows.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("token")
         rows = rows.join(split, "token").checkpoint()
         if rows.isEmpty():
-            return components
+            return links
         pivots = (rows.groupBy("token", F.pmod(F.xxhash64("node"), F.lit(pivots_each)).alias("share"))
                   .agg(F.min(F.struct("rest", "node", "n", "part_size", "component")).alias("p")).select("token", "p")
                   .repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).checkpoint())
         pairs = (rows.join(pivots, "token").where((F.col("component") != F.col("p.component")) & _may_link(percent))
-                 .select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b")).distinct())
+                 .select(F.struct("node", "component").alias("one"), F.struct("p.node", "p.component").alias("other"))
+                 .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+                 .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("a.component").alias("component_a"),
+                         F.col("b.component").alias("component_b")).distinct())
         likely = _similar_pairs(pairs, sets, "bins", percent, _most_common).checkpoint()
         found = _similar_pairs(likely, sets, "tokens", percent, _common_tokens).checkpoint()
         rows = rows.join(pivots.select("token", F.col("p.node").alias("node")), ["token", "node"], "left_anti")
         if not found.isEmpty():
-            links = links.unionByName(found)
-            components = connected_components(links)
-            rows = rows.join(components.withColumnRenamed("component", "now"), "node", "left").withColumn("component", F.coalesce("now", "component")).drop("now")
+            links = links.unionByName(found.select("a", "b"))
+            rows = rows.join(_merged(found), "component", "left").withColumn("component", F.coalesce("now", "component")).drop("now")
         pivots_each *= PIVOT_GROWTH
 
 
@@ -240,7 +255,7 @@ def join_similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS, per
         asked = F.broadcast(asked)
     sets = (docs.join(asked, docs["doc_id"] == asked["node"], "left_semi").mapInArrow(_whole_sets(width), "node long, n long, bins array<smallint>, tokens array<long>")
             .dropDuplicates(["node"]).checkpoint())
-    parts = _components(_with_whole_sets(rows, sets, percent), sets, percent).checkpoint()
+    parts = connected_components(_links(_with_whole_sets(rows, sets, percent), sets, percent)).checkpoint()
     groups = (nodes.join(parts, "node", "left").select("signature", F.coalesce("component", "node").alias("component_id"))
               .repartition(partitions).checkpoint())
     return (sizes.withColumn("key", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("signature")))
