@@ -34,8 +34,9 @@ def latest(df: DataFrame, key: str = KEY, version: str = VERSION) -> DataFrame:
     follow reuse that partitioning. The version test is written ``>=``
     (no row exceeds its document's maximum, so it means ``==``) to keep it a
     filter rather than a second join key. The maximum side has one row per
-    document; a hot document on the row side is split by AQE's skew-join
-    handling. Rows with a NULL key or version are dropped.
+    document. All rows of one document meet in one task, as AQE doesn't split
+    a join with an aggregate on one side; a document has few rows. Rows with a
+    NULL key or version are dropped.
     """
     newest = max_version(df, key, version).withColumnRenamed(version, "__newest")
     return (df.where(F.col(key).isNotNull() & F.col(version).isNotNull())

@@ -98,8 +98,8 @@ def test_address_history_newest_first(spark, scratch):
         spark, scratch,
         real_master=[master("A", "2026-07-31", doc_date=ts("2010-01-01")),
                      master("B", "2026-07-31", doc_date=None), master("C", "2026-07-31", doc_date=ts("2020-01-01"))],
-        real_legals=[legal(d, "2026-07-31", street_name="VAN BUREN ST", street_number="60") for d in "ABC"])
-    got = [r.document_id for r in ownership.address_history(spark, root, "VAN BUREN%", "60").collect()]
+        real_legals=[legal(d, "2026-07-31", street_name="MARIGOLD ST", street_number="17") for d in "ABC"])
+    got = [r.document_id for r in ownership.address_history(spark, root, "MARIGOLD%", "17").collect()]
     assert got == ["C", "A", "B"]
 
 
