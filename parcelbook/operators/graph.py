@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelbook.session import checkpoint_root
+from parcelbook.session import stored
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def _with_least(adj: DataFrame) -> DataFrame:
     """
     least = adj.groupBy("u").agg(F.min("v").alias("__m"))
     partitions = int(adj.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return adj.join(least.repartition(partitions).checkpoint(), "u")
+    return adj.join(least.repartition(partitions).transform(stored), "u")
 
 
 def _large_star(adj: DataFrame) -> DataFrame:
@@ -64,11 +64,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     is a grouped minimum (combined map-side) and a shuffled join on the node,
     whose hub partitions AQE splits.
     """
-    checkpoint_root(edges.sparkSession)
-    adj = _undirected(edges).checkpoint()
+    adj = _undirected(edges).transform(stored)
     previous, current = None, _fingerprint(adj)
     while current != previous and current[0]:
-        adj = _small_star(_large_star(adj).checkpoint()).checkpoint()
+        adj = _small_star(_large_star(adj).transform(stored)).transform(stored)
         previous, current = current, _fingerprint(adj)
     roots = adj.groupBy("u").agg(F.min("v").alias("__m"))
     return roots.select(F.col("u").alias("node"), F.least(F.col("u"), F.col("__m")).alias("component"))
@@ -84,18 +83,17 @@ def reachability(edges: DataFrame) -> DataFrame:
     itself never counts. The pairs kept are the reachability relation itself,
     which is what the counts are over.
     """
-    checkpoint_root(edges.sparkSession)
     e = (edges.toDF("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull()
-                                        & (F.col("src") != F.col("dst"))).distinct().checkpoint())
+                                        & (F.col("src") != F.col("dst"))).distinct().transform(stored))
     step = e.select(F.col("src").alias("source")).distinct().select("source", F.col("source").alias("node"), F.lit(0).alias("hops"))
-    visited = step = step.checkpoint()
+    visited = step = step.transform(stored)
     hops = 0
     while not step.isEmpty():
         hops += 1
         step = (step.join(e, step["node"] == e["src"])
                 .select("source", F.col("dst").alias("node")).distinct()
                 .join(visited.select("source", "node"), ["source", "node"], "left_anti")
-                .select("source", "node", F.lit(hops).alias("hops"))).checkpoint()
+                .select("source", "node", F.lit(hops).alias("hops"))).transform(stored)
         visited = visited.unionByName(step)
     reached = visited.where(F.col("hops") > 0)
     return reached.groupBy("source").agg(F.count(F.lit(1)).alias("reachable"), F.max("hops").alias("max_hops"))

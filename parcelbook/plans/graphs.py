@@ -11,7 +11,7 @@ from parcelbook.operators import graph, ownership
 from parcelbook.operators.versions import KEY
 from parcelbook.plans.ownership import DEFAULT_BOROUGH, DEFAULT_NUMBER, DEFAULT_STREET_LIKE
 from parcelbook.plans.register import Register
-from parcelbook.session import checkpoint_root
+from parcelbook.session import stored
 
 
 def _reference_edges(reg: Register) -> DataFrame:
@@ -75,7 +75,6 @@ def portfolio_closure(spark: SparkSession, root: str, street_like: str = DEFAULT
     widely shared value costs one join, not a pair per identity.
     """
     reg = Register(spark, root)
-    checkpoint_root(spark)
     flat = reg.real_flat()
     lots = ownership.lots_at_address(reg.raw("real_legals"), street_like, number, borough)
     seed = ownership.latest_buyer(flat, lots)
@@ -83,10 +82,10 @@ def portfolio_closure(spark: SparkSession, root: str, street_like: str = DEFAULT
         "__tid", F.to_json(F.struct(*[F.col(c) for c in ownership.MATCH_COLUMNS])))
     identity_keys = deeds.select("__tid", F.explode(F.array(*[
         F.struct(F.lit(c).alias("tag"), F.col(c).alias("value")) for c in ownership.MATCH_COLUMNS
-    ])).alias("k")).select("__tid", "k.tag", "k.value").where(F.col("value").isNotNull()).distinct().checkpoint()
+    ])).alias("k")).select("__tid", "k.tag", "k.value").where(F.col("value").isNotNull()).distinct().transform(stored)
     frontier = seed.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("tag"), F.col(c).alias("value")) for c in ownership.MATCH_COLUMNS
-    ])).alias("k")).select("k.tag", "k.value").where(F.col("value").isNotNull()).checkpoint()
+    ])).alias("k")).select("k.tag", "k.value").where(F.col("value").isNotNull()).transform(stored)
     keys_seen = frontier
     reached = None
     hop = 0
@@ -95,13 +94,13 @@ def portfolio_closure(spark: SparkSession, root: str, street_like: str = DEFAULT
         new = identity_keys.join(frontier, ["tag", "value"], "left_semi").select("__tid").distinct()
         if reached is not None:
             new = new.join(reached, "__tid", "left_anti")
-        new = new.withColumn("hops", F.lit(hop)).checkpoint()
+        new = new.withColumn("hops", F.lit(hop)).transform(stored)
         if new.isEmpty():
             break
-        reached = new if reached is None else reached.unionByName(new).checkpoint()
+        reached = new if reached is None else reached.unionByName(new).transform(stored)
         frontier = (identity_keys.join(new, "__tid", "left_semi").select("tag", "value").distinct()
-                    .join(keys_seen, ["tag", "value"], "left_anti")).checkpoint()
-        keys_seen = keys_seen.unionByName(frontier).checkpoint()
+                    .join(keys_seen, ["tag", "value"], "left_anti")).transform(stored)
+        keys_seen = keys_seen.unionByName(frontier).transform(stored)
     if reached is None:
         reached = deeds.select("__tid", F.lit(0).alias("hops")).limit(0)
     rows = deeds.join(reached, "__tid")

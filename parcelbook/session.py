@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. AQE re-plans joins at run time (broadcasting a
 # side only once its measured size is under the threshold, splitting skewed
@@ -19,6 +19,7 @@ DEFAULT_CONF = {
 }
 
 WAREHOUSE_CONF = "spark.parcelbook.warehouse"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, app_name: str = "parcelbook",
@@ -49,6 +50,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df``, written to the shared checkpoint folder and read from there.
+
+    Its shuffle files go once it is written. Spark would keep them until the
+    driver's JVM collects garbage, and iterative jobs would fill the executors'
+    disks. Spark reads that setting when a DataFrame is made, hence the select.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF)
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Where jobs write the tables they materialise.
 
