@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelbook.llm.words import range_hashes, slices, text_bytes, word_hashes, word_spans
-from parcelbook.session import checkpoint_root
+from parcelbook.session import stored
 from parcelbook.sources.tables import read_table
 
 SEED_WORDS = 5
@@ -118,14 +118,13 @@ def find_benchmark_overlap(documents: DataFrame, benchmark: DataFrame, width: in
     item. Reads ``doc_id`` and ``text``, ``item_id`` and ``text``. Rows without
     id or words take no part; rows that repeat an id return once per item.
     """
-    checkpoint_root(documents.sparkSession)
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).dropna()
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("item_text")).dropna().distinct()
-    wanted = items.mapInArrow(_named(_seeds(width)), "id long, seed long").distinct().withColumnRenamed("id", "item_id").checkpoint()
+    wanted = items.mapInArrow(_named(_seeds(width)), "id long, seed long").distinct().withColumnRenamed("id", "item_id").transform(stored)
     if wanted.count() <= BROADCAST_SEEDS:  # else Spark shuffles the documents' seeds to them
         wanted = F.broadcast(wanted)
     pairs = docs.mapInArrow(_seeds(width), "id long, seed long").join(wanted, "seed").select(F.col("id").alias("doc_id"), "item_id").distinct()
-    asked = pairs.join(items, "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item_text")).alias("items")).checkpoint()
+    asked = pairs.join(items, "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item_text")).alias("items")).transform(stored)
     return (docs.join(asked, "doc_id").select("doc_id", "text", "items")
             .mapInArrow(_cover(width, least_cover), "doc_id long, item_id long, cover double, n_tiles long").distinct())
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from parcelbook.llm.words import mix, range_hashes, slices, text_bytes, word_hashes, word_spans
 from parcelbook.operators.graph import connected_components
-from parcelbook.session import checkpoint_root
+from parcelbook.session import stored
 from parcelbook.sources.tables import read_table
 
 SHINGLE_WORDS = 5
@@ -156,7 +156,7 @@ def _candidates(docs: DataFrame, nodes: DataFrame, width: int, percent: int) ->
     columns = "token long, signature long, n int"
     held = (docs.mapInArrow(_parts(width, percent), columns).groupBy("token")
             .agg(F.count(F.lit(1)).alias("held"), F.min("signature").alias("least"), F.max("signature").alias("most"))
-            .where(F.col("least") < F.col("most")).select("token", "held").checkpoint())
+            .where(F.col("least") < F.col("most")).select("token", "held").transform(stored))
     least = F.floor((F.col("n") * percent + 99) / 100)
     part = F.col("n") - least + F.greatest(F.floor(F.col("n") / EXTRA), F.lit(1))
     met = F.greatest(F.floor(least / EXTRA), F.lit(1))
@@ -199,16 +199,16 @@ def _components(open_rows: DataFrame, sets: DataFrame, percent: int) -> DataFram
     pivots_each = 1
     while True:
         split = rows.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("token")
-        rows = rows.join(split, "token").checkpoint()
+        rows = rows.join(split, "token").transform(stored)
         if rows.isEmpty():
             return components
         pivots = (rows.groupBy("token", F.pmod(F.xxhash64("node"), F.lit(pivots_each)).alias("share"))
                   .agg(F.min(F.struct("rest", "node", "n", "part_size", "component")).alias("p")).select("token", "p")
-                  .repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).checkpoint())
+                  .repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).transform(stored))
         pairs = (rows.join(pivots, "token").where((F.col("component") != F.col("p.component")) & _may_link(percent))
                  .select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b")).distinct())
-        likely = _similar_pairs(pairs, sets, "bins", percent, _most_common).checkpoint()
-        found = _similar_pairs(likely, sets, "tokens", percent, _common_tokens).checkpoint()
+        likely = _similar_pairs(pairs, sets, "bins", percent, _most_common).transform(stored)
+        found = _similar_pairs(likely, sets, "tokens", percent, _common_tokens).transform(stored)
         rows = rows.join(pivots.select("token", F.col("p.node").alias("node")), ["token", "node"], "left_anti")
         if not found.isEmpty():
             links = links.unionByName(found)
@@ -228,21 +228,20 @@ def join_similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS, per
     and ``component_id``, the smallest id reachable by links. Rows that repeat
     an id all return; one without id keeps a null component and links no one.
     """
-    checkpoint_root(documents.sparkSession)
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sizes = docs.mapInArrow(_sizes(width), "doc_id long, n_shingles long, signature long").checkpoint()
+    sizes = docs.mapInArrow(_sizes(width), "doc_id long, n_shingles long, signature long").transform(stored)
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     nodes = (sizes.where("n_shingles > 0 and doc_id is not null").groupBy("signature").agg(F.min("doc_id").alias("node"))
-             .repartition(partitions).checkpoint())
-    rows = _candidates(docs.where(F.col("doc_id").isNotNull()), nodes, width, percent).checkpoint()
-    asked = rows.select("node").distinct().checkpoint()
+             .repartition(partitions).transform(stored))
+    rows = _candidates(docs.where(F.col("doc_id").isNotNull()), nodes, width, percent).transform(stored)
+    asked = rows.select("node").distinct().transform(stored)
     if asked.count() <= BROADCAST_IDS:  # else Spark shuffles the texts to their ids
         asked = F.broadcast(asked)
     sets = (docs.join(asked, docs["doc_id"] == asked["node"], "left_semi").mapInArrow(_whole_sets(width), "node long, n long, bins array<smallint>, tokens array<long>")
-            .dropDuplicates(["node"]).checkpoint())
-    parts = _components(_with_whole_sets(rows, sets, percent), sets, percent).checkpoint()
+            .dropDuplicates(["node"]).transform(stored))
+    parts = _components(_with_whole_sets(rows, sets, percent), sets, percent).transform(stored)
     groups = (nodes.join(parts, "node", "left").select("signature", F.coalesce("component", "node").alias("component_id"))
-              .repartition(partitions).checkpoint())
+              .repartition(partitions).transform(stored))
     return (sizes.withColumn("key", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("signature")))
             .join(groups.withColumnRenamed("signature", "key"), "key", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

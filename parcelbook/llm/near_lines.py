@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelbook.session import checkpoint_root
+from parcelbook.session import stored
 from parcelbook.sources.tables import read_table
 
 EDITS = 1
@@ -90,7 +90,7 @@ def _counts_apart(a: str, b: str) -> Column:
 
 def _asked(ids: DataFrame) -> DataFrame:
     """Stored ids, broadcast if they are few; else Spark shuffles the other side to them."""
-    ids = ids.checkpoint()
+    ids = ids.transform(stored)
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
@@ -101,9 +101,9 @@ def _near_pairs(lines: DataFrame, edits: int) -> DataFrame:
     held = long.select("digest", counts.alias("counts"), F.explode(_keys(F.col("line"), edits, False)).alias("key")).distinct()
     probes = long.select(F.col("digest").alias("other"), counts.alias("other_counts"), F.explode(_keys(F.col("line"), edits, True)).alias("key")).distinct()
     pairs = (held.join(probes, "key").where((F.col("digest") != F.col("other")) & (_counts_apart("counts", "other_counts") <= 2 * edits))
-             .select(F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b")).distinct().checkpoint())
+             .select(F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b")).distinct().transform(stored))
     asked = _asked(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct())
-    texts = long.join(asked, "digest").groupBy("digest").agg(F.first("line").alias("line")).checkpoint()
+    texts = long.join(asked, "digest").groupBy("digest").agg(F.first("line").alias("line")).transform(stored)
     return (pairs.join(texts.select(F.col("digest").alias("a"), F.col("line").alias("x")), "a")
             .join(texts.select(F.col("digest").alias("b"), F.col("line").alias("y")), "b")
             .where(within_edits(F.col("x"), F.col("y"), edits)).select("a", "b"))
@@ -121,19 +121,18 @@ def remove_near_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
     an id count as one document: they lose the same lines.
     """
     spark = documents.sparkSession
-    checkpoint_root(spark)
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     lines = (docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n")).alias("no", "line"))
              .where(F.col("line").rlike(r"\S")).select("doc_id", "no", "line", F.unhex(F.md5("line")).alias("digest")))
     places = lines.select("digest", F.struct("doc_id", "no").alias("place"))
-    firsts = places.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last")).checkpoint()
+    firsts = places.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last")).transform(stored)
     pairs = _near_pairs(lines, edits)
     later = (pairs.join(firsts.select(F.col("digest").alias("a"), F.col("first").alias("x")), "a")
              .join(firsts.select(F.col("digest").alias("b"), F.col("first").alias("y")), "b")
              .select(F.when(F.col("x") < F.col("y"), F.col("b")).otherwise(F.col("a")).alias("digest"), F.lit(True).alias("near")).distinct())
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     suspects = (firsts.join(later, "digest", "left").where("near or first < last").select("digest", "first", "near")
-                .repartition(partitions).checkpoint())
+                .repartition(partitions).transform(stored))
     gone = (places.join(suspects, "digest").where("near or place > first")
             .groupBy(F.col("place.doc_id").alias("doc_id")).agg(F.collect_set("place.no").alias("gone")))
     left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i))

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelbook.llm.words import BYTE_VALUES, range_hashes, slices, text_bytes, word_hashes, word_spans
-from parcelbook.session import checkpoint_root
+from parcelbook.session import stored
 
 COLLECTION = 20_000
 PLACES = "anchor long, doc long, place long"
@@ -234,10 +234,10 @@ def _match_again(matcher: Matcher, length: int) -> Callable:
 
 def _later_copies(docs: DataFrame) -> DataFrame:
     """``doc`` of every text that a document with a smaller id repeats as a whole."""
-    texts = docs.where(F.length("text") > 0).select("doc", F.sha2("text", 256).alias("digest")).checkpoint()
+    texts = docs.where(F.length("text") > 0).select("doc", F.sha2("text", 256).alias("digest")).transform(stored)
     firsts = texts.groupBy("digest").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (texts.join(firsts.select("digest", "first").repartition(partitions).checkpoint(), "digest")
+    return (texts.join(firsts.select("digest", "first").repartition(partitions).transform(stored), "digest")
             .where("doc > first").select("doc").distinct())
 
 
@@ -251,14 +251,13 @@ def recurring_spans(docs: DataFrame, length: int, anchor: int, words: bool, matc
     (begin, end) that may overlap; a later copy of a whole text has one
     without end.
     """
-    checkpoint_root(docs.sparkSession)
-    copies = _later_copies(docs).checkpoint()
+    copies = _later_copies(docs).transform(stored)
     counted = (docs.select("doc", "text", F.xxhash64("text").alias("digest"))
                .mapInArrow(_count_anchors(length, anchor, words), "anchor long, n long, times long, least long, most long")
                .groupBy("anchor").agg(F.sum("n").alias("n"), F.max("times").alias("times"),
                                       F.min("least").alias("least"), F.max("most").alias("most")))
     recurs = F.col("least") < F.col("most")
-    recurring = counted.where(recurs if between_documents else recurs | (F.col("times") > 1)).select("anchor", "n").checkpoint()
+    recurring = counted.where(recurs if between_documents else recurs | (F.col("times") > 1)).select("anchor", "n").transform(stored)
     dealt = F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / COLLECTION))
     places = (docs.mapInArrow(_find_places(length, anchor, words), PLACES).join(recurring, "anchor")
               .select("doc", F.struct(F.when(F.col("n") > COLLECTION, F.xxhash64("anchor", dealt)).otherwise(F.col("anchor")).alias("key"),

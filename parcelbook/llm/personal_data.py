@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelbook.session import checkpoint_root
+from parcelbook.session import stored
 from parcelbook.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -93,7 +93,7 @@ def _discovered(found: DataFrame) -> DataFrame:
     """Uncertain mentions (doc_id, begin, kind, end) that trusted patterns vouch for."""
     mentions = found.where(F.col("doc_id").isNotNull()).select("doc_id", F.explode("mentions").alias("m"), "mentions").where(
         F.col("m.certain") | ~F.exists("mentions", lambda c: c["certain"] & (c["begin"] < F.col("m.end")) & (c["end"] > F.col("m.begin"))))
-    mentions = mentions.select("doc_id", "m.*").where("context <> ''").checkpoint()
+    mentions = mentions.select("doc_id", "m.*").where("context <> ''").transform(stored)
     graph = mentions.groupBy("context", "kind", "value").agg(F.max("certain").alias("certain"))
     known = graph.where("certain").select("kind", "value").distinct()
     uncertain = mentions.where("not certain")
@@ -101,10 +101,10 @@ def _discovered(found: DataFrame) -> DataFrame:
     for _ in range(ROUNDS):
         scored = (graph.join(known.withColumn("known", F.lit(1)), ["kind", "value"], "left")
                   .groupBy("context", "kind").agg(F.sum("known").alias("known"), F.count(F.lit(1)).alias("all")))
-        trusted = scored.where((F.col("known") >= SUPPORT) & (F.col("known") >= TRUST * F.col("all"))).select("context", "kind").checkpoint()
+        trusted = scored.where((F.col("known") >= SUPPORT) & (F.col("known") >= TRUST * F.col("all"))).select("context", "kind").transform(stored)
         if trusted.isEmpty():
             break
-        known = known.unionByName(uncertain.join(trusted, ["context", "kind"]).select("kind", "value")).distinct().checkpoint()
+        known = known.unionByName(uncertain.join(trusted, ["context", "kind"]).select("kind", "value")).distinct().transform(stored)
     return uncertain.join(trusted, ["context", "kind"]).select("doc_id", F.struct("begin", "kind", "end").alias("m")).distinct()
 
 
@@ -117,9 +117,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     nothing is discovered by patterns. Rows that repeat an id share what
     patterns discovered.
     """
-    checkpoint_root(documents.sparkSession)
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    found = docs.select("doc_id", _mentions(F.col("text")).alias("mentions")).checkpoint()
+    found = docs.select("doc_id", _mentions(F.col("text")).alias("mentions")).transform(stored)
     more = _discovered(found).groupBy("doc_id").agg(F.collect_list("m").alias("more"))
     certain = F.transform(F.filter("mentions", lambda m: m["certain"]), lambda m: F.struct(m["begin"].alias("begin"), m["kind"].alias("kind"), m["end"].alias("end")))
     return (found.select("doc_id", F.sort_array(certain).alias("certain")).join(more, "doc_id", "left")

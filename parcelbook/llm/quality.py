@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelbook.llm.words import mix, slices, text_bytes, word_hashes, word_spans
-from parcelbook.session import checkpoint_root
+from parcelbook.session import stored
 from parcelbook.sources.tables import read_table
 
 LABELLED = 10_000
@@ -134,7 +134,7 @@ def train(documents: DataFrame, labels: DataFrame) -> Model | None:
              .dropna().groupBy("doc_id").agg(F.min("good").alias("good")))
     known = known.where(share(LABELLED, known.count()))
     sample = (documents.join(F.broadcast(known), "doc_id", "left").where(F.col("good").isNotNull() | share(UNLABELLED, documents.count()))
-              .select("doc_id", "text", "lang", "source", "good").checkpoint())
+              .select("doc_id", "text", "lang", "source", "good").transform(stored))
     vocabulary = _vocabulary(sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +200,6 @@ def score_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     ``quality`` and ``kept`` (quality of at least one half). Without labels
     of both kinds the scores are null and every document is kept.
     """
-    checkpoint_root(documents.sparkSession)
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), *[F.col(c).cast("string").alias(c) for c in ("text", "lang", "source")])
     model = train(docs, labels)
     if model is None:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelbook.operators.graph import connected_components
-from parcelbook.session import checkpoint_root
+from parcelbook.session import stored
 from parcelbook.sources.tables import read_table
 
 COSINE = 0.98
@@ -126,20 +126,19 @@ def group_near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     they are equal throughout.
     """
     spark = vectors.sparkSession
-    checkpoint_root(spark)
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"), "label")
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
     usable = F.coalesce(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite, F.lit(False))
     place = F.xxhash64("label", F.size("embedding"))
     ready = rows.where(usable).select("vec_id", "embedding", place.alias("place"), F.xxhash64("label", "embedding").alias("same")).distinct()
-    firsts = (ready.groupBy("place", "same", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")).checkpoint())
+    firsts = (ready.groupBy("place", "same", "embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies")).transform(stored))
     size = firsts.agg(F.max(F.size("embedding"))).first()[0]
     everyone = rows.select("vec_id")
     if size is None:
         return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     width = sqrt(2 - 2 * cosine) + 1e-9
-    tiles = firsts.mapInPandas(_turn(_principal_axes(firsts, size), width), "place long, vec_id long, copies long, cell array<int>, v binary").checkpoint()
-    counts = (tiles.groupBy("place", "cell").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).cast("int").alias("parts")).checkpoint())
+    tiles = firsts.mapInPandas(_turn(_principal_axes(firsts, size), width), "place long, vec_id long, copies long, cell array<int>, v binary").transform(stored)
+    counts = (tiles.groupBy("place", "cell").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).cast("int").alias("parts")).transform(stored))
     dealt = tiles.join(counts, ["place", "cell"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
     steps = [F.lit(d) for d in (-1, 0, 1)]
     other = F.array(F.col("cell")[0] + F.col("dx"), F.col("cell")[1] + F.col("dy"))
@@ -153,13 +152,13 @@ def group_near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     sides = (near.select("place", "a.cell", "a.part", "pair", F.lit(0).alias("side"))
              .unionByName(near.where("a < b").select("place", "b.cell", "b.part", "pair", F.lit(1).alias("side"))))
     found = (dealt.join(sides, ["place", "cell", "part"]).select("pair", "side", "vec_id", "copies", "v")
-             .groupBy("pair").applyInPandas(_compare(size, cosine), "vec_id long, links long, root long").checkpoint())
+             .groupBy("pair").applyInPandas(_compare(size, cosine), "vec_id long, links long, root long").transform(stored))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("vec_id", "root")).withColumnRenamed("node", "vec_id")
     known = (firsts.select("place", "same", "vec_id", "copies").join(links, "vec_id", "left").join(groups, "vec_id", "left")
              .select("place", "same", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "vec_id").alias("component_id"))
-             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).checkpoint())
+             .repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).transform(stored))
     keyed = rows.select("vec_id", F.when(usable, place).alias("place"), F.when(usable, F.xxhash64("label", "embedding")).alias("same"))
     return (keyed.join(known, ["place", "same"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
