@@ -19,6 +19,7 @@ every token's documents are connected or compared.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,8 @@ from parcelbook.sources.tables import read_table
 SHINGLE_WORDS = 5
 PERCENT = 80
 EXTRA = 20
-PIVOT_GROWTH = 8
+PIVOT_GROWTH = 64
+BINS = 16
 BROADCAST_IDS = 1_000_000
 
 
@@ -148,11 +150,7 @@ def _similar_pairs(pairs: DataFrame, sets: DataFrame, column: str, percent: int,
 
 
 def _candidates(docs: DataFrame, nodes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Rows (token, node, n, part_size, rest): the tokens under which a document may meet a partner after both orders.
-
-    ``rest`` counts the tokens of its part that no other set's part holds: the
-    original of a group of copies has few and makes a good pivot.
-    """
+    """Rows (token, node, n): the tokens under which a document may meet a partner after both orders."""
     columns = "token long, signature long, n int"
     held = (docs.mapInArrow(_parts(width, percent), columns).groupBy("token")
             .agg(F.count(F.lit(1)).alias("held"), F.min("signature").alias("least"), F.max("signature").alias("most"))
@@ -165,33 +163,40 @@ def _candidates(docs: DataFrame, nodes: DataFrame, width: int, percent: int) ->
     alone = part - F.size("tokens")
     prefix = (part - met + 1 - alone).cast("int")
     return (shared.where(prefix > 0)
-            .select("signature", "n", part.alias("part_size"), alone.alias("rest"), F.explode(F.slice(F.sort_array("tokens"), F.lit(1), prefix)).alias("t"))
-            .join(nodes.select("signature", "node"), "signature").select(F.col("t.token").alias("token"), "node", "n", "part_size", "rest"))
+            .select("signature", "n", F.explode(F.slice(F.sort_array("tokens"), F.lit(1), prefix)).alias("t"))
+            .join(nodes.select("signature", "node"), "signature").select(F.col("t.token").alias("token"), "node", "n"))
+
 
+def _with_common_tokens(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``rows`` with how many tokens of the whole set other documents hold too, by BINS bins of hashes.
 
-def _with_whole_sets(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``rows`` with the part widened to the whole set, without documents that have too many tokens of their own to link."""
+    ``rest`` counts all other tokens. Documents that have too many of those to link are left out.
+    """
     tokens = sets.select("node", F.explode("tokens").alias("token"))
     shared = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1").select("token")
-    common = tokens.join(shared, "token").groupBy("node").agg(F.count(F.lit(1)).alias("common"))
-    return (rows.drop("part_size", "rest").join(common, "node").where(100 * F.col("common") >= percent * F.col("n"))
-            .select("token", "node", "n", F.col("n").alias("part_size"), (F.col("n") - F.col("common")).alias("rest")))
+    place = F.pmod("token", F.lit(BINS))
+    common = (tokens.join(shared, "token").groupBy("node")
+              .agg(F.count(F.lit(1)).alias("common"), *[F.count_if(place == i).cast("int").alias(f"bin{i}") for i in range(BINS)])
+              .select("node", "common", F.struct(*[f"bin{i}" for i in range(BINS)]).alias("shared")))
+    return (rows.select("token", "node", "n").join(common, "node").where(100 * F.col("common") >= percent * F.col("n"))
+            .select("token", "node", "n", (F.col("n") - F.col("common")).alias("rest"), "shared"))
 
 
 def _may_link(percent: int) -> Column:
-    """Whether a member and a pivot leave room for enough common tokens, judged by what is in their parts.
+    """Whether a member and a pivot leave room for enough common tokens.
 
     Similar sets have at least ``percent / (100 + percent)`` of their summed
-    sizes in common. All of these but those behind a part must be in it, and
-    tokens that no one else holds can't be among them.
+    sizes in common, and in no bin more than the smaller of their counts.
     """
-    common = (F.col("n") + F.col("p.n")) * percent / (100 + percent) - 1e-6
-    return (F.least(F.col("part_size") - F.col("n"), F.col("p.part_size") - F.col("p.n")) + common
-            <= F.least(F.col("part_size") - F.col("rest"), F.col("p.part_size") - F.col("p.rest")))
+    most = reduce(Column.__add__, [F.least(f"shared.bin{i}", f"p.shared.bin{i}") for i in range(BINS)])
+    return most >= (F.col("n") + F.col("p.n")) * percent / (100 + percent) - 1e-6
 
 
 def _components(open_rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The component of every document that links connect to another which shares a token of ``open_rows``."""
+    """The component of every document that links connect to another which shares a token of ``open_rows``.
+
+    The original of a group of copies has few tokens of its own, a small ``rest``, and makes a good pivot.
+    """
     spark = open_rows.sparkSession
     links = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
@@ -203,7 +208,7 @@ def _components(open_rows: DataFrame, sets: DataFrame, percent: int) -> DataFram
         if rows.isEmpty():
             return components
         pivots = (rows.groupBy("token", F.pmod(F.xxhash64("node"), F.lit(pivots_each)).alias("share"))
-                  .agg(F.min(F.struct("rest", "node", "n", "part_size", "component")).alias("p")).select("token", "p")
+                  .agg(F.min(F.struct("rest", "node", "n", "shared", "component")).alias("p")).select("token", "p")
                   .repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).transform(stored))
         pairs = (rows.join(pivots, "token").where((F.col("component") != F.col("p.component")) & _may_link(percent))
                  .select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b")).distinct())
@@ -239,7 +244,7 @@ def join_similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS, per
         asked = F.broadcast(asked)
     sets = (docs.join(asked, docs["doc_id"] == asked["node"], "left_semi").mapInArrow(_whole_sets(width), "node long, n long, bins array<smallint>, tokens array<long>")
             .dropDuplicates(["node"]).transform(stored))
-    parts = _components(_with_whole_sets(rows, sets, percent), sets, percent).transform(stored)
+    parts = _components(_with_common_tokens(rows, sets, percent), sets, percent).transform(stored)
     groups = (nodes.join(parts, "node", "left").select("signature", F.coalesce("component", "node").alias("component_id"))
               .repartition(partitions).transform(stored))
     return (sizes.withColumn("key", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("signature")))
