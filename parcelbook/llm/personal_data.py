@@ -2,10 +2,10 @@
 
 Emails, IP addresses, card numbers and phone numbers of the usual form are the
 seeds. The two words before a seed are a pattern. A pattern is trusted when
-nearly all identifiers that follow it, over all documents, are known ones of one
-kind; identifiers of another form that follow a trusted pattern become known in
-turn, and raise other patterns in the next round. All of it runs as SQL
-expressions, joins and grouped sums.
+known identifiers of one kind follow it, over all documents, and hardly anything
+speaks against it; identifiers of another form that follow a trusted pattern
+become known in turn, and raise other patterns in the next round, until a round
+adds none. All of it runs as SQL expressions, joins and grouped sums.
 
 The expressions below find the same matches as the plain forms beside them, but
 never recurse or start twice within one run of characters, so that a text of
@@ -31,7 +31,6 @@ CARD, LOOSE = r"[0-9][0-9\x20-]++", r"(?<![0-9])[\x20-]|[\x20-](?![0-9])"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 OTHER = r"(?<![A-Za-z0-9._%+(-])(?:[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]++|[0-9(][0-9().-]{5,30}+)"
 PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-ROUNDS = 3
 TRUST = 0.9
 SUPPORT = 5
 _SPANS = "array<struct<begin:int,end:int,value:string>>"
@@ -89,22 +88,38 @@ def _mention(text: Column, kind: Column, certain: bool):
     return make
 
 
+def _trusted(graph: DataFrame, known: DataFrame) -> DataFrame:
+    """Patterns (context, kind) that known identifiers of one kind vouch for, and that little speaks against.
+
+    Against a pattern speak known identifiers of another kind, and values not
+    yet known that mostly follow words without such support. Other values not
+    yet known say nothing: they may be what the pattern is to find.
+    """
+    supported = (graph.join(known, ["kind", "value"]).groupBy("context", "kind").agg(F.count(F.lit(1)).alias("known"))
+                 .groupBy("context").agg(F.max_by("kind", "known").alias("kind"), F.max("known").alias("known"), F.sum("known").alias("all"))
+                 .where((F.col("known") >= SUPPORT) & (F.col("known") >= TRUST * F.col("all"))).transform(stored))
+    unknown = (graph.join(known, ["kind", "value"], "left_anti")
+               .join(supported.select("context", "kind", F.lit(1).alias("backed")), ["context", "kind"], "left").transform(stored))
+    strays = unknown.groupBy("kind", "value").agg(F.sum("backed").alias("backed"), F.count(F.lit(1)).alias("all")).where("2 * backed < all")
+    against = unknown.where("backed = 1").join(strays.select("kind", "value"), ["kind", "value"]).groupBy("context", "kind").agg(F.count(F.lit(1)).alias("against"))
+    return (supported.join(against, ["context", "kind"], "left")
+            .where(F.col("known") >= TRUST * (F.col("all") + F.coalesce("against", F.lit(0)))).select("context", "kind"))
+
+
 def _discovered(found: DataFrame) -> DataFrame:
     """Uncertain mentions (doc_id, begin, kind, end) that trusted patterns vouch for."""
     mentions = found.where(F.col("doc_id").isNotNull()).select("doc_id", F.explode("mentions").alias("m"), "mentions").where(
         F.col("m.certain") | ~F.exists("mentions", lambda c: c["certain"] & (c["begin"] < F.col("m.end")) & (c["end"] > F.col("m.begin"))))
     mentions = mentions.select("doc_id", "m.*").where("context <> ''").transform(stored)
-    graph = mentions.groupBy("context", "kind", "value").agg(F.max("certain").alias("certain"))
-    known = graph.where("certain").select("kind", "value").distinct()
+    graph = mentions.select("context", "kind", "value").distinct().transform(stored)
+    known = mentions.where("certain").select("kind", "value").distinct().transform(stored)
     uncertain = mentions.where("not certain")
-    trusted = None
-    for _ in range(ROUNDS):
-        scored = (graph.join(known.withColumn("known", F.lit(1)), ["kind", "value"], "left")
-                  .groupBy("context", "kind").agg(F.sum("known").alias("known"), F.count(F.lit(1)).alias("all")))
-        trusted = scored.where((F.col("known") >= SUPPORT) & (F.col("known") >= TRUST * F.col("all"))).select("context", "kind").transform(stored)
-        if trusted.isEmpty():
-            break
-        known = known.unionByName(uncertain.join(trusted, ["context", "kind"]).select("kind", "value")).distinct().transform(stored)
+    trusted = _trusted(graph, known).transform(stored)
+    new = trusted
+    while not new.isEmpty():
+        known = known.unionByName(graph.join(new, ["context", "kind"]).select("kind", "value")).distinct().transform(stored)
+        new = _trusted(graph, known).join(trusted, ["context", "kind"], "left_anti").transform(stored)
+        trusted = trusted.unionByName(new).transform(stored)
     return uncertain.join(trusted, ["context", "kind"]).select("doc_id", F.struct("begin", "kind", "end").alias("m")).distinct()
 
 

@@ -47,3 +47,27 @@ def test_trusted_words_reveal_other_forms(spark):
     assert got[51] == got[52] == got[None] == (0, [])
     assert all(got[i][0] == len(got[i][1]) == 1 for i in range(20))
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def _found(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return {r.doc_id for r in find_personal_data(docs).collect() if len(r.spans) > len(r.certain)}
+
+
+def test_unseen_identifiers_do_not_speak_against_their_words(spark):
+    texts = [f"please phone me: +1 555 0100{i:03d} soon" for i in range(100)] + [f"please phone me: 555-01{i:02d}-77 soon" for i in range(12)]
+    assert _found(spark, texts) == set(range(100, 112))
+
+
+def test_contrary_evidence_speaks_against_words(spark):
+    kinds = [f"it was {x} then" for i in range(10) for x in (f"+1 555 01001{i:02d}", f"a{i}@example.org")] + ["it was 555-0100-77 then"]
+    dates = [f"so now {x} then" for i in range(10) for x in (f"+1 555 01002{i:02d}", f"2024-01-{i + 10}")]
+    dates += [f"{words} 2024-01-{i + 10} then" for i in range(10) for words in ("filed on the", "dated as of", "due before the")]
+    assert _found(spark, kinds + dates) == set()
+
+
+def test_words_are_followed_until_nothing_is_added(spark):
+    steps = ["call this", "dial our", "ring their", "reach my", "text your", "fax his", "page her"]
+    texts = [f"{steps[0]} +1 555 01001{i:02d} soon" for i in range(60)]
+    texts += [f"{words} 555-0{k}{i}0-77 soon" for k in range(len(steps) - 1) for i in range(6) for words in steps[k:k + 2]]
+    assert _found(spark, texts) == set(range(60, len(texts)))
