@@ -3,45 +3,63 @@
 Each source's documents are cut into blocks of equal volume. With weight w,
 block k of a source is released at slot ``floor(k / w)`` and due by slot
 ``ceil((k + 1) / w)``. Filling every slot with the released block due first
-keeps each source within one block of its share at any time. Weights are
-whole parts of a period, after which the pattern repeats; so only one period
-is scheduled, and every block finds its slot from its own number.
+keeps each source within one block of its share at any time. Weights are taken
+as exact fractions: whole parts of a period, after which the pattern repeats.
+So only one period is scheduled, and every block finds its slot from its own
+number. A long period is scheduled only until a source runs out; later blocks
+then take the last slot they are due in.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from fractions import Fraction
+from heapq import heapify, heappop, heappush
+from math import gcd, lcm
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelbook.session import checkpoint_root
 from parcelbook.sources.tables import read_table
 
-PERIOD = 1000
+LONG_PERIOD = 100_000
 BLOCK_CHARS = 50_000
 BUCKET_ROWS = 10_000
 
 
-def pfair_pattern(parts: dict[str, int]) -> list[tuple[str, int, int]]:
+def pfair_pattern(parts: dict[str, int]) -> Iterator[tuple[str, int, int]]:
     """(source, block, slot) of one period, in which each source fills ``parts`` slots."""
-    period, given, out = sum(parts.values()), dict.fromkeys(parts, 0), []
+    period = sum(parts.values())
+    waiting, released = [(0, s, 0) for s in parts], []
+    heapify(waiting)
     for slot in range(period):
-        released = [(-(-(given[s] + 1) * period // w), s) for s, w in parts.items()
-                    if given[s] < w and given[s] * period // w <= slot]
-        source = min(released)[1]
-        out.append((source, given[source], slot))
-        given[source] += 1
-    return out
+        while waiting and waiting[0][0] <= slot:
+            _, source, block = heappop(waiting)
+            heappush(released, (-(-(block + 1) * period // parts[source]), source, block))
+        _, source, block = heappop(released)
+        yield source, block, slot
+        if block + 1 < parts[source]:
+            heappush(waiting, ((block + 1) * period // parts[source], source, block + 1))
+
+
+def whole_parts(weights: dict[str, float]) -> dict[str, int]:
+    """The smallest whole numbers in exactly the proportions of the weights as written in decimals, without those that aren't positive."""
+    exact = {s: Fraction(str(w)) for s, w in weights.items() if w > 0}
+    scale = lcm(*[w.denominator for w in exact.values()])
+    parts = {s: int(w * scale) for s, w in exact.items()}
+    shared = gcd(*parts.values())
+    return {s: n // shared for s, n in parts.items()}
 
 
-def whole_parts(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Weights as whole parts of the period, at least one for each source with a weight, by largest remainder."""
-    held = {s: w for s, w in weights.items() if w > 0}
-    period = max(period, len(held))
-    exact = {s: w / sum(held.values()) * (period - len(held)) for s, w in held.items()}
-    parts = {s: int(x) + 1 for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:period - sum(parts.values())]:
-        parts[s] += 1
-    return parts
+def _schedule(parts: dict[str, int], blocks: dict[str, int]) -> dict[tuple[str, int], int]:
+    """The slot of each (source, block) of one period, or of a long one until a source has no block left."""
+    slots, long = {}, sum(parts.values()) > LONG_PERIOD
+    for source, block, slot in pfair_pattern(parts):
+        if long and block >= blocks.get(source, 0):
+            break
+        slots[source, block] = slot
+    return slots
 
 
 def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, block_chars: int = BLOCK_CHARS) -> DataFrame:
@@ -76,18 +94,23 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
                     F.col("source").eqNullSafe(F.col("__source")) & (F.col("__bucket") == F.col("__b")))
               .withColumn("mix_position", F.col("__before") + F.col("__within"))
               .withColumn("mix_block", F.floor(F.col("mix_position") / block_chars)))
-    slots = {(s, k): slot for s, k, slot in pfair_pattern(parts)}
-    pattern = spark.createDataFrame([(s, parts[s], k, slot) for (s, k), slot in slots.items()],
-                                    "__of string, __parts long, __k long, __slot long")
-    ends = [(size // block_chars + 1) // parts[s] * period + slots[s, (size // block_chars + 1) % parts[s]]
-            for s, size in totals.items() if s in parts]
-    last = max((-(-(totals.get(s, 0) // block_chars + 1) // w) * period for s, w in parts.items()), default=0)
-    mixed = placed.join(F.broadcast(pattern.select("__of", "__parts").distinct()), F.col("source") == F.col("__of"), "left").drop("__of")
-    mixed = mixed.join(F.broadcast(pattern.select("__of", "__k", "__slot")), (F.col("source") == F.col("__of"))
-                       & (F.pmod("mix_block", "__parts") == F.col("__k")), "left")
-    slot = F.floor(F.col("mix_block") / F.col("__parts")) * period + F.col("__slot")
+    blocks = {s: max(1, -(-totals[s] // block_chars)) if s in totals else 0 for s in parts}
+    slots = _schedule(parts, blocks)
+    repeats = len(slots) == period
+    shares = spark.createDataFrame([(s, parts[s] if repeats else 1, period / parts[s]) for s in parts], "__of string, __parts long, __every double")
+    pattern = spark.createDataFrame([(s, k, slot) for (s, k), slot in slots.items()], "__of string, __k long, __slot long")
+    mixed = placed.join(F.broadcast(shares), F.col("source") == F.col("__of"), "left").drop("__of")
+    number = F.pmod("mix_block", "__parts") if repeats else F.col("mix_block")
+    mixed = mixed.join(F.broadcast(pattern), (F.col("source") == F.col("__of")) & (number == F.col("__k")), "left")
+    if repeats:
+        slot = F.floor(F.col("mix_block") / F.col("__parts")) * period + F.col("__slot")
+        full = min(n // parts[s] * period + slots[s, n % parts[s]] for s, n in blocks.items())
+    else:
+        due = F.ceil((F.col("mix_block") + 1) * F.col("__every")) - 1
+        slot, full = F.coalesce("__slot", F.when(due < len(slots), len(slots)).otherwise(due)), len(slots)
+    last = max(-(-(n + 1) * period // parts[s]) for s, n in blocks.items()) + 1
     return (mixed.withColumn("mix_slot", F.coalesce(slot, F.lit(last) + F.col("mix_block")))
-            .withColumn("mix_full", F.coalesce(slot < min(ends, default=0), F.lit(False)))
+            .withColumn("mix_full", F.coalesce(slot < full, F.lit(False)))
             .select(*[c for c in documents.columns if c not in added], *added))
 
 

@@ -3,19 +3,36 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from parcelbook.llm.mixing import mix_sources, pfair_pattern, whole_parts
 
 
 def test_pattern_stays_within_one_block_of_every_share():
     rng = random.Random(3)
-    for n in (1, 2, 5, 20):
-        parts = whole_parts({f"s{i}": rng.random() ** 3 + 1e-4 for i in range(n)}, 200)
-        assert sum(parts.values()) == 200
+    for n in (1, 2, 5, 20, 21):
+        weights = {f"s{i}": round(rng.random() ** 3 + 1e-3, 3) for i in range(n)}
+        parts, total = whole_parts(weights), sum(weights.values())
         given = defaultdict(int)
         for done, (source, block, slot) in enumerate(pfair_pattern(parts), 1):
             assert (block, slot) == (given[source], done - 1)
             given[source] += 1
-            assert all(abs(given[s] - done * w / 200) < 1 for s, w in parts.items())
+            assert all(abs(given[s] - done * w / total) < 1 for s, w in weights.items())
+        assert given == parts and done == sum(parts.values())
+
+
+@pytest.mark.parametrize("weights", [
+    {"a": 0.7, "b": 0.2, "c": 0.1}, dict.fromkeys(map(str, range(21)), 1.0), {"a": 0.7000001, "b": 0.2, "c": 0.0999999}])
+def test_deviation_does_not_grow_with_the_stream(spark, weights):
+    total = sum(weights.values())
+    rows = [(i, "x", s) for s, w in weights.items() for i in range(round(12_000 * w / total))]
+    got = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), weights, block_chars=1).collect()
+    full = sorted((r.mix_slot, r.source) for r in got if r.mix_full)
+    assert [slot for slot, _ in full] == list(range(len(full))) and len(full) > 11_900
+    given = defaultdict(int)
+    for done, (_, source) in enumerate(full, 1):
+        given[source] += 1
+        assert all(abs(given[s] - done * w / total) < 1 for s, w in weights.items())
 
 
 def test_stream_follows_weights(spark):
