@@ -12,7 +12,7 @@ piece of text. Only pieces whose anchor recurs are compared:
 2. join these with the anchors' places, and cut the pieces out of the texts;
 3. a matcher finds, in collections of a bounded number of pieces, every
    window that also stands earlier. Pieces under a frequent anchor are dealt
-   over several collections; what is first in its collection is dealt anew,
+   over several collections, also those of one text; what is first in its collection is dealt anew,
    now by the whole window, and compared once more.
 
 A passage in a third of all texts is thus spread over many tasks, and no
@@ -144,12 +144,13 @@ def _cut(length: int, words: bool) -> Callable:
             inside = last < first[text + 1]  # always, unless rows with different texts share an id
             text, at, last = text[inside], at[inside], last[inside]
             held = data.tobytes()
-            pieces = [held[b:e] for b, e in zip(begins[at].tolist(), ends[last].tolist())]
             keep = pa.array(inside)
-            yield pa.RecordBatch.from_arrays(
-                [key.filter(keep), shared.filter(keep), part.column(0).take(pa.array(text)), pa.array(start[inside]),
-                 pa.array(windows[inside]), pa.array(lead[inside]), pa.array(pieces, pa.binary())],
-                ["key", "shared", "doc", "start", "windows", "lead", "piece"])
+            columns = [key.filter(keep), shared.filter(keep), part.column(0).take(pa.array(text)), pa.array(start[inside]),
+                       pa.array(windows[inside]), pa.array(lead[inside])]
+            for i in range(0, len(text), COLLECTION):  # a repetitive text has a piece for each of its symbols
+                pieces = [held[b:e] for b, e in zip(begins[at[i:i + COLLECTION]].tolist(), ends[last[i:i + COLLECTION]].tolist())]
+                yield pa.RecordBatch.from_arrays([*(c.slice(i, COLLECTION) for c in columns), pa.array(pieces, pa.binary())],
+                                                 ["key", "shared", "doc", "start", "windows", "lead", "piece"])
     return run
 
 
@@ -258,7 +259,7 @@ def recurring_spans(docs: DataFrame, length: int, anchor: int, words: bool, matc
                                       F.min("least").alias("least"), F.max("most").alias("most")))
     recurs = F.col("least") < F.col("most")
     recurring = counted.where(recurs if between_documents else recurs | (F.col("times") > 1)).select("anchor", "n").transform(stored)
-    dealt = F.pmod(F.xxhash64("doc"), F.ceil(F.col("n") / COLLECTION))
+    dealt = F.pmod(F.xxhash64("doc", "place"), F.ceil(F.col("n") / COLLECTION))
     places = (docs.mapInArrow(_find_places(length, anchor, words), PLACES).join(recurring, "anchor")
               .select("doc", F.struct(F.when(F.col("n") > COLLECTION, F.xxhash64("anchor", dealt)).otherwise(F.col("anchor")).alias("key"),
                                       (F.col("n") > COLLECTION).alias("shared"), "place").alias("place"))

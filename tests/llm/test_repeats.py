@@ -6,7 +6,7 @@ import random
 import pytest
 
 from parcelbook.llm import passages
-from parcelbook.llm.repeated_bytes import remove_repeated_bytes
+from parcelbook.llm.repeated_bytes import _stands_earlier, remove_repeated_bytes
 from parcelbook.llm.repeated_phrases import remove_repeated_phrases
 
 
@@ -86,3 +86,18 @@ def test_odd_tables(spark, remove):
     rows = [(None, text, "a", 1, 1), (2, text, "a", 1, 1), (2, text, "a", 1, 1), (3, text, None, None, None), (4, None, None, 1, 1)]
     got = sorted((r.doc_id or 0, r.n_removed == r.n_symbols) for r in remove(spark.createDataFrame(rows, schema)).collect())
     assert got == [(0, False), (2, False), (2, False), (3, True), (4, True)]
+
+
+def test_one_repetitive_text_is_compared_in_bounded_collections(spark):
+    limit = 5 * passages.COLLECTION // 2
+
+    def bounded(pieces, length, most):
+        assert len(pieces.text) <= limit
+        return _stands_earlier(pieces, length, most)
+
+    docs = spark.createDataFrame([(1, "a" * 120_000)], "doc long, text string")
+    spans = passages.recurring_spans(docs, 20, 8, False, bounded).first().spans
+    covered = bytearray(120_000)
+    for begin, end in spans:
+        covered[begin:end] = b"x" * (end - begin)
+    assert covered == b"\0" + b"x" * 119_999
