@@ -84,7 +84,8 @@ def containment(a: Column, b: Column, size: int = SIZE) -> Column:
 
 def text_fingerprint(sketch: Column) -> Column:
     """A sketch as text: its hashes, eight bytes each, in Base64."""
-    return F.base64(F.unhex(F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), 16, "0")), "")))
+    hashes = F.array_join(F.transform(sketch, lambda h: F.lpad(F.hex(h), 16, "0")), "")
+    return F.translate(F.base64(F.unhex(hashes)), "\r\n", "")  # Spark may break long lines
 
 
 def _with_next(docs: DataFrame) -> DataFrame:
