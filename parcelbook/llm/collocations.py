@@ -31,7 +31,8 @@ TOP = 2000
 SCALE = 2_000_000
 ABSORBED_PERCENT = 80
 SHARD_BYTES = 48 << 20
-SHARD_WORDS = 8 << 20
+SHARD_WORDS = 10 << 20
+STRETCH = 1 << 18
 FILTER_BITS = 26
 
 _PIECE_END = np.zeros(256, bool)
@@ -57,20 +58,27 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return plain, begins, ends, word_hashes(plain, begins, ends), np.minimum(room, 127).astype(np.int8), first
 
 
-def _phrases(words: np.ndarray, room: np.ndarray, start: np.ndarray, longest: int, may: MayBeFrequent) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _stretches(size: int) -> Iterator[slice]:
+    """Parts of long arrays, so that what is worked out on the way stays small."""
+    return (slice(begin, begin + STRETCH) for begin in range(0, size, STRETCH))
+
+
+def _phrases(words: np.ndarray, room: np.ndarray, start: np.ndarray | np.uint64, longest: int,
+             may: MayBeFrequent) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per length from 0, where phrases that may be frequent begin, and their hashes.
 
     A phrase is tried only where both phrases one word shorter in it may be
     frequent. The empty phrase stands at every word: it counts the words.
     """
-    at, hashes = np.arange(len(words)), start
+    at, hashes = np.arange(len(words), dtype=np.int32), np.array(np.broadcast_to(start, len(words)))
     for size in range(longest + 1):
         if size:
             fits = room[at] >= size
             if size > 1:
                 fits &= known[at + 1]
-            at = at[fits]
-            hashes = mix(hashes[fits] * _STEP + words[at + size - 1])
+            at, hashes = at[fits], hashes[fits]
+            for part in _stretches(len(at)):
+                hashes[part] = mix(hashes[part] * _STEP + words[at[part] + (size - 1)])
         kept = may(size, hashes)
         at, hashes = at[kept], hashes[kept]
         known = np.zeros(len(words) + 1, bool)
@@ -89,8 +97,11 @@ class PhraseFilter:
         np.bitwise_or.at(self.held, slot >> np.uint64(3), np.uint8(1) << (slot & np.uint64(7)).astype(np.uint8))
 
     def __call__(self, hashes: np.ndarray) -> np.ndarray:
-        slot = hashes >> np.uint64(64 - FILTER_BITS)
-        return (self.held[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & np.uint8(1)).astype(bool)
+        out = np.empty(len(hashes), bool)
+        for part in _stretches(len(hashes)):
+            slot = hashes[part] >> np.uint64(64 - FILTER_BITS)
+            out[part] = self.held[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & np.uint8(1)
+        return out
 
     def rows(self) -> pa.RecordBatch:
         bits = self.held.view(np.int64)
@@ -111,18 +122,18 @@ def _language_hash(languages: pa.Array) -> np.ndarray:
     return range_hashes(BYTE_VALUES[data], offsets[:-1], offsets[1:])
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray, np.ndarray, np.ndarray]]:
-    """The texts of a task in shards of about ``SHARD_WORDS`` words, each language by itself.
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray, np.ndarray]]:
+    """The texts of a task in shards of up to about ``SHARD_WORDS`` words, each language by itself.
 
-    Yields the language, bytes of text, word hashes, room and the language's hash at every word.
+    Yields the language, bytes of text, word hashes and the room after each word.
     """
     held: dict[str, list] = {}
     n_words = 0
 
     def flush():
         for language in list(held):
-            sizes, words, room, start = zip(*held.pop(language))
-            yield language, sum(sizes), np.concatenate(words), np.concatenate(room), np.concatenate(start)
+            sizes, words, room = zip(*held.pop(language))
+            yield language, sum(sizes), np.concatenate(words), np.concatenate(room)
 
     for part in slices(batches):
         part = part.sort_by("lang")
@@ -132,8 +143,7 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.nd
         begin = 0
         for language, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
             a, b = first[begin], first[end]
-            start = np.full(b - a, _language_hash(pa.array([language]))[0])
-            held.setdefault(language, []).append((int(n_bytes[end] - n_bytes[begin]), words[a:b], room[a:b], start))
+            held.setdefault(language, []).append((int(n_bytes[end] - n_bytes[begin]), words[a:b], room[a:b]))
             begin = end
         n_words += len(words)
         if n_words >= SHARD_WORDS:
@@ -142,25 +152,25 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.nd
     yield from flush()
 
 
-def _runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashes and how often each occurs."""
-    hashes = np.sort(hashes)
-    edges = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1], [True]])) if len(hashes) else np.zeros(1, np.int64)
-    return hashes[edges[:-1]], np.diff(edges)
+def _counted(hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct hashes and how often each occurs, an eighth of all hashes at a time."""
+    eighth = (hashes >> np.uint64(61)).astype(np.uint8)
+    for part in range(8):
+        yield np.unique(hashes[eighth == part], return_counts=True)
 
 
 def _mine(support: int, longest: int, text_size: dict[str, int]) -> Callable:
     """All phrases of each shard that reach the shard's share of ``support``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = PhraseFilter()
-        for language, size, words, room, start in _shards(batches):
+        for language, size, words, room in _shards(batches):
             lowered = -(-support * size // max(text_size[language], 1))
 
             def frequent(_: int, hashes: np.ndarray) -> np.ndarray:
-                distinct, counts = _runs(hashes)
-                found.add(distinct[counts >= lowered])
+                for distinct, counts in _counted(hashes):
+                    found.add(distinct[counts >= lowered])
                 return found(hashes)
-            for _ in _phrases(words, room, start, longest, frequent):
+            for _ in _phrases(words, room, _language_hash(pa.array([language]))[0], longest, frequent):
                 pass
         yield found.rows()
     return run
@@ -169,10 +179,9 @@ def _mine(support: int, longest: int, text_size: dict[str, int]) -> Callable:
 def _count(first: int, last: int, may: MayBeFrequent) -> Callable:
     """How often phrases of ``first`` to ``last`` words that may be frequent occur in each shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, _, words, room, start in _shards(batches):
-            for size, _, hashes in _phrases(words, room, start, last, may):
-                if size >= first:
-                    distinct, counts = _runs(hashes)
+        for language, _, words, room in _shards(batches):
+            for size, _, hashes in _phrases(words, room, _language_hash(pa.array([language]))[0], last, may):
+                for distinct, counts in _counted(hashes) if size >= first else ():
                     yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts)], ["phrase", "n"])
     return run
 
