@@ -32,3 +32,26 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], carry: list[
         return F.when(F.col("__pos") == 1, F.col(f"__before.__v_{c}")).otherwise(F.col(f"__lag_{c}"))
 
     return joined.select(*df.columns, *[previous(c).alias(f"prev_{c}") for c in carry])
+
+
+def with_last_known(df: DataFrame, keys: list[str], order: list[str], value: str, chunk: Column, name: str,
+                    backwards: bool = False) -> DataFrame:
+    """Add ``name``: the last non-NULL ``value`` on the rows before each row of its group, NULL if there is none.
+
+    With ``backwards`` rows are read from the end, which gives the first
+    non-NULL ``value`` after each row. ``order`` and ``chunk`` are as in
+    ``with_previous``, and large groups are spread over tasks alike.
+    """
+    def sort(columns: list[str]) -> list[Column]:
+        return [F.desc(c) if backwards else F.asc(c) for c in columns]
+
+    chunked = df.withColumn("__chunk", chunk)
+    within = Window.partitionBy(*keys, "__chunk").orderBy(*sort(order)).rowsBetween(Window.unboundedPreceding, -1)
+    place = F.struct(*order)
+    pick = F.min_by if backwards else F.max_by
+    ends = chunked.where(F.col(value).isNotNull()).groupBy(*keys, "__chunk").agg(pick(value, place).alias("__last"))
+    chunks = chunked.select(*keys, "__chunk").distinct().join(ends, [*keys, "__chunk"], "left")
+    earlier = Window.partitionBy(*keys).orderBy(*sort(["__chunk"])).rowsBetween(Window.unboundedPreceding, -1)
+    before = chunks.select(*keys, "__chunk", F.last("__last", ignorenulls=True).over(earlier).alias("__before"))
+    return (chunked.withColumn("__near", F.last(value, ignorenulls=True).over(within)).join(before, [*keys, "__chunk"])
+            .select(*df.columns, F.coalesce("__near", "__before").alias(name)))
