@@ -58,7 +58,7 @@ def stage_cleansed(lines: DataFrame, path: str) -> str:
     run = f"{path.rstrip('/')}/run={uuid.uuid4().hex}"
     cleansed = exports.cleanse(lines)
     headers = exports.finished(lines).where(F.col("line_no") == 1).select("file", "line_no",
-                                                                         F.col("line").alias("value"))
+                                                                         F.regexp_replace("line", "\r$", "").alias("value"))
     kept = cleansed.where(F.col("kept")).select("file", "line_no", F.col("cleaned").alias("value"))
     staged = headers.unionByName(kept)
     parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -28,14 +28,6 @@ def flatten_personal(spark: SparkSession, root: str) -> DataFrame:
     return Register(spark, root).personal_flat()
 
 
-def write_flat_tables(spark: SparkSession, root: str, warehouse: str | None = None) -> dict[str, DataFrame]:
-    """Store ``real_flat`` and ``personal_flat``, the published analysis tables."""
-    target = warehouse or warehouse_root(spark)
-    reg = Register(spark, root)
-    return {"personal_flat": replace_table(reg.personal_flat(), target, "personal_flat"),
-            "real_flat": replace_table(reg.real_flat(), target, "real_flat")}
-
-
 def lots_at_address(spark: SparkSession, root: str, street_like: str = DEFAULT_STREET_LIKE,
                     number: str = DEFAULT_NUMBER, borough: int = DEFAULT_BOROUGH) -> DataFrame:
     """Parcels that any real legal row, superseded versions included, places at an address."""

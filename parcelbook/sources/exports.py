@@ -39,22 +39,22 @@ _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _FIELD = r',("[^"]*(?:""[^"]*)*"(?=,|$)|[^,]*)'
 
 
-def read_landed(spark, paths: str | list[str]) -> DataFrame:
+def read_landed(spark, paths: str | list[str], unfinished: bool = False) -> DataFrame:
     """Landed export files as physical lines: ``(file, line_no, line)``.
 
-    ``file`` is the path relative to the landing folder's parent folders as
+    ``paths`` are files or folders, read with all folders below. ``file`` is the path relative to the landing folder's parent folders as
     given (the part after the last ``/<family>/`` or ``/code/``). Finished
     exports are gzip files, which Spark reads one file per task in line
-    order, so a per-file running id numbers the lines; files still being
-    written are never numbered and never loaded.
+    order, so a per-file running id numbers the lines. Files still being
+    written are left out, or with ``unfinished`` come too, to be counted.
     """
-    raw = (spark.read.text(paths).select(F.col("_metadata.file_path").alias("__path"), F.col("value").alias("line"))
+    raw = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv*").text(paths).select(F.col("_metadata.file_path").alias("__path"), F.col("value").alias("line"))
            .withColumn("__id", F.monotonically_increasing_id()))
     first = raw.groupBy("__path").agg(F.min("__id").alias("__first"))
     rel = F.regexp_extract(F.col("__path"), r"((real|personal)/[^/]+/[^/]+|code/[^/]+)$", 1)
     return (raw.join(first, "__path")
             .select(rel.alias("file"), (F.col("__id") - F.col("__first") + 1).alias("line_no"), "line")
-            .where(F.col("file").endswith(FINISHED_SUFFIX)))
+            .where(F.lit(unfinished) | F.col("file").endswith(FINISHED_SUFFIX)))
 
 
 def finished(lines: DataFrame) -> DataFrame:
@@ -182,14 +182,6 @@ def load_table(cleansed: DataFrame, table: str) -> DataFrame:
     return typed_rows(classify(register_lines(cleansed, table), layout), layout)
 
 
-def rejects(cleansed: DataFrame, table: str) -> DataFrame:
-    """Kept lines of one register table that fail to load, with the reason and bad column."""
-    layout = REGISTER_LAYOUTS[table]
-    bad = classify(register_lines(cleansed, table), layout).where(F.col("reason").isNotNull())
-    return bad.select(F.lit(table).alias("table_name"), "file", "line_no", "reason", "bad_column",
-                      F.col("cleaned").alias("line"))
-
-
 def load_codes(cleansed: DataFrame) -> DataFrame:
     """All five code exports as one typed table; lines that do not parse are left out.
 
@@ -209,15 +201,15 @@ def load_codes(cleansed: DataFrame) -> DataFrame:
     return out
 
 
-def classify_register(cleansed: DataFrame) -> DataFrame:
-    """Kept lines of all ten register exports classified in one pass.
+def classify_register(cleansed: DataFrame, by_table: dict[str, tuple[LayoutColumn, ...]] = REGISTER_LAYOUTS) -> DataFrame:
+    """Kept lines of all ten register exports, or those of ``by_table``, classified in one pass.
 
     Adds ``table_name``, ``fields``, ``reason`` and ``bad_column``. Each
     line's layout is looked up by its table in a literal map, so the landed
     lines are read once whatever the number of tables.
     """
-    tables = list(REGISTER_LAYOUTS)
-    layouts = F.create_map(*[x for t in tables for x in (F.lit(t), layout_literal(REGISTER_LAYOUTS[t]))])
+    tables = list(by_table)
+    layouts = F.create_map(*[x for t in tables for x in (F.lit(t), layout_literal(by_table[t]))])
     lines = (cleansed.where(F.col("kept")).withColumn("table_name", table_of(F.col("file")))
              .where(F.col("table_name").isin(*tables)))
     split = lines.withColumn("fields", split_fields(F.col("cleaned")))

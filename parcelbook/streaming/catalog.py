@@ -56,5 +56,7 @@ def run_catalog_watch(spark: SparkSession, landing: str, schema: T.StructType, r
      .trigger(availableNow=True).start().awaitTermination())
     try:
         return spark.read.parquet(triggers_path).select(*TRIGGER_SCHEMA.names)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], TRIGGER_SCHEMA)

@@ -24,7 +24,9 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -50,7 +52,9 @@ def ingest_report(stats: DataFrame | None, spark: SparkSession, max_bad: int) ->
     if stats is None:
         stats = spark.createDataFrame([], "table_name string, file string, data_lines bigint, dropped bigint, "
                                           "rejected bigint, accepted bigint")
-    per_table = stats.groupBy("table_name").agg(
+    counts = ["data_lines", "dropped", "rejected", "accepted"]
+    per_file = stats.groupBy("table_name", "file").agg(*[F.sum(c).alias(c) for c in counts])  # a file may have come in parts
+    per_table = per_file.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("files"), F.sum("data_lines").alias("data_lines"), F.sum("dropped").alias("dropped"),
         F.sum("rejected").alias("rejected"), F.sum("accepted").alias("accepted"),
         F.max(F.col("rejected") > max_bad).alias("__over"))
@@ -66,25 +70,31 @@ def run_export_ingest_stream(spark: SparkSession, landing: str, root: str, check
 
     Each micro-batch writes its outputs into partitions named by its batch id
     (replaced, never appended to, if the batch runs again): per-file
-    statistics in ``<root>/loaded_files``, accepted rows of files within the
-    bad-record budget in ``<root>/<table>``, rejects in
-    ``<root>/register_rejects``. Files recorded by an earlier batch are
-    skipped, so a file landed twice is loaded once; files still being
-    written (``.csv``) are never read. A trigger takes all that has arrived,
-    so that the lines of an export which land together are loaded together.
+    statistics in ``<root>/loaded_files``, the lines seen in
+    ``<root>/loaded_lines``, accepted rows of files within the bad-record
+    budget in ``<root>/<table>``, rejects in ``<root>/register_rejects``. A
+    line landed twice is loaded once, and an export that lands in several
+    parts is loaded in full; its budget counts the parts so far, and what an
+    earlier part added stays. Files still being written (``.csv``) are never
+    read. A trigger takes all that has arrived.
     """
-    files_path = f"{root}/loaded_files"
+    files_path, lines_path = f"{root}/loaded_files", f"{root}/loaded_lines"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        lines = exports.finished(batch)
-        done = _read_or_none(spark, files_path)
-        if done is not None:
-            lines = lines.join(done.where(F.col("batch_id") < batch_id).select("file"), "file", "left_anti")
+        lines = exports.finished(batch).dropDuplicates(["file", "line_no"])
+        earlier = F.col("batch_id") < batch_id
+        before, seen = _read_or_none(spark, files_path), _read_or_none(spark, lines_path)
+        if seen is not None:
+            lines = lines.join(seen.where(earlier).select("file", "line_no"), ["file", "line_no"], "left_anti")
         lines = lines.persist()
         classified = exports.classify_register(exports.cleanse(lines)).persist()
         stats = file_stats(lines, classified).persist()
+        rejected = stats.select("file", "rejected")
+        if before is not None:
+            rejected = rejected.unionByName(before.where(earlier).join(stats.select("file"), "file", "left_semi").select("file", "rejected"))
+        within = rejected.groupBy("file").agg(F.sum("rejected").alias("rejected")).where(F.col("rejected") <= max_bad).select("file")
+        _write_partition(lines.select("file", "line_no").sort("file", "line_no"), lines_path, batch_id)
         _write_partition(stats, files_path, batch_id)
-        within = stats.where(F.col("rejected") <= max_bad).select("file")
         # One row per file of this batch: only the tables they belong to get new rows.
         present = sorted({r.table_name for r in stats.select("table_name").distinct().collect()})
         for table in present:

@@ -45,9 +45,9 @@ def test_staged_exports_put_the_header_first(spark, tmp_path, small_dir):
         parts = sorted(p for p in os.listdir(folder) if p.startswith("part-"))
         text = []
         for p in parts:
-            with gzip.open(os.path.join(folder, p), "rt", encoding="utf-8") as f:
-                text += f.read().splitlines()
-        header = lines.where((F.col("file") == file) & (F.col("line_no") == 1)).collect()[0].line
+            with gzip.open(os.path.join(folder, p), "rt", encoding="utf-8", newline="") as f:
+                text += f.read().removesuffix("\n").split("\n")
+        header = lines.where((F.col("file") == file) & (F.col("line_no") == 1)).collect()[0].line.removesuffix("\r")
         want = [r.cleaned for r in kept.where(F.col("file") == file).orderBy("line_no").collect()]
         assert text == [header, *want]
     dropped = spark.read.parquet(os.path.join(run, "dropped"))

@@ -95,3 +95,15 @@ def test_catalog_watch_equals_refresh_log(spark, scratch, small_dir):
     want = refresh.catalog_refresh_log(spark, small_dir).where(F.col("action") == "refresh")
     assert _rows(got) == _rows(want)
     assert sorted(r.fetched_at for r in started) == sorted(r.fetched_at for r in want.collect())
+
+
+def test_exports_that_land_in_parts_are_loaded_in_full(spark, scratch, small_dir):
+    df = read_table(spark, small_dir, "export_lines").select("file", "line_no", "line")
+    work = _work(scratch, "parts")
+    batch = ingest.load_register(spark, small_dir, warehouse=f"{work}/batch")
+    for part in (F.col("line_no") % 3 < 2, F.col("line_no") % 3 > 0):  # a third of the lines lands twice
+        df.where(part).write.mode("append").parquet(f"{work}/landing")
+        got = run_export_ingest_stream(spark, f"{work}/landing", f"{work}/t", f"{work}/c")
+    assert _rows(got) == _rows(batch)
+    for table in [r.table_name for r in batch.collect() if r.status == "loaded" and r.accepted]:
+        assert _rows(spark.read.parquet(f"{work}/t/{table}").drop("batch_id")) == _rows(read_table(spark, f"{work}/batch", table))
