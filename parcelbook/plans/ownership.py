@@ -9,8 +9,6 @@ from parcelbook.functions.geo import with_lonlat
 from parcelbook.operators import ownership
 from parcelbook.plans import sql_text
 from parcelbook.plans.register import Register
-from parcelbook.session import warehouse_root
-from parcelbook.sources.tables import replace_table
 
 # The address the ownership questions start from unless told otherwise.
 DEFAULT_STREET_LIKE = "VANTAGE%"
