@@ -7,9 +7,10 @@ frequent in any shard are united, and only those are counted in all texts.
 
 Phrases travel as 64-bit hashes. The united phrases are held as a filter of
 fixed size, ``FILTER_BITS`` bits of their hashes: what it lets through by chance
-is counted as exactly as the rest and falls out by its count. With very many
-shards the lowered support is one and the filter lets all pass; long phrases are
-therefore counted only where all word pairs in them are frequent.
+is counted as exactly as the rest and falls out by its count. With more shards
+than ``support`` the lowered support is one, and shards rule nothing out. So
+word pairs are counted first, and long phrases only where all pairs in them are
+frequent, which helps at any size.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ LONGEST = 4
 TOP = 2000
 SCALE = 2_000_000
 ABSORBED_PERCENT = 80
-SHARD_BYTES = 48 << 20
-SHARD_WORDS = 10 << 20
+SHARD_WORDS = 1 << 19
+COUNTED_WORDS = 4 << 20
 STRETCH = 1 << 18
 FILTER_BITS = 26
 
@@ -71,18 +72,22 @@ def _phrases(words: np.ndarray, room: np.ndarray, start: np.ndarray | np.uint64,
     frequent. The empty phrase stands at every word: it counts the words.
     """
     at, hashes = np.arange(len(words), dtype=np.int32), np.array(np.broadcast_to(start, len(words)))
+    known = np.ones(len(words) + 1, bool)
     for size in range(longest + 1):
         if size:
-            fits = room[at] >= size
-            if size > 1:
-                fits &= known[at + 1]
-            at, hashes = at[fits], hashes[fits]
+            fits = np.empty(len(at), bool)
+            for part in _stretches(len(at)):
+                fits[part] = (room[at[part]] >= size) & (known[at[part] + 1] | (size == 1))
+            at = at[fits]
+            hashes = hashes[fits]
             for part in _stretches(len(at)):
                 hashes[part] = mix(hashes[part] * _STEP + words[at[part] + (size - 1)])
         kept = may(size, hashes)
-        at, hashes = at[kept], hashes[kept]
+        at = at[kept]
+        hashes = hashes[kept]
         known = np.zeros(len(words) + 1, bool)
-        known[at] = True
+        for part in _stretches(len(at)):
+            known[at[part]] = True
         yield size, at, hashes
 
 
@@ -122,18 +127,21 @@ def _language_hash(languages: pa.Array) -> np.ndarray:
     return range_hashes(BYTE_VALUES[data], offsets[:-1], offsets[1:])
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.ndarray, np.ndarray]]:
-    """The texts of a task in shards of up to about ``SHARD_WORDS`` words, each language by itself.
+def _shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[str, int, np.ndarray, np.ndarray]]:
+    """The texts of a task in shards of about ``size`` words, each language by itself.
 
     Yields the language, bytes of text, word hashes and the room after each word.
     """
     held: dict[str, list] = {}
     n_words = 0
 
+    def joined(parts: list) -> tuple[int, np.ndarray, np.ndarray]:
+        sizes, words, room = zip(*parts)
+        return sum(sizes), np.concatenate(words), np.concatenate(room)
+
     def flush():
         for language in list(held):
-            sizes, words, room = zip(*held.pop(language))
-            yield language, sum(sizes), np.concatenate(words), np.concatenate(room)
+            yield language, *joined(held.pop(language))
 
     for part in slices(batches):
         part = part.sort_by("lang")
@@ -143,10 +151,10 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.nd
         begin = 0
         for language, end in zip(runs.values.to_pylist(), runs.run_ends.to_pylist()):
             a, b = first[begin], first[end]
-            held.setdefault(language, []).append((int(n_bytes[end] - n_bytes[begin]), words[a:b], room[a:b]))
+            held.setdefault(language, []).append((int(n_bytes[end] - n_bytes[begin]), words[a:b].copy(), room[a:b].copy()))
             begin = end
         n_words += len(words)
-        if n_words >= SHARD_WORDS:
+        if n_words >= size:
             yield from flush()
             n_words = 0
     yield from flush()
@@ -154,16 +162,18 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, np.nd
 
 def _counted(hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct hashes and how often each occurs, an eighth of all hashes at a time."""
-    eighth = (hashes >> np.uint64(61)).astype(np.uint8)
-    for part in range(8):
-        yield np.unique(hashes[eighth == part], return_counts=True)
+    eighth = np.empty(len(hashes), np.uint8)
+    for part in _stretches(len(hashes)):
+        eighth[part] = hashes[part] >> np.uint64(61)
+    for number in range(8):
+        yield np.unique(hashes[eighth == number], return_counts=True)
 
 
 def _mine(support: int, longest: int, text_size: dict[str, int]) -> Callable:
     """All phrases of each shard that reach the shard's share of ``support``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = PhraseFilter()
-        for language, size, words, room in _shards(batches):
+        for language, size, words, room in _shards(batches, SHARD_WORDS):
             lowered = -(-support * size // max(text_size[language], 1))
 
             def frequent(_: int, hashes: np.ndarray) -> np.ndarray:
@@ -179,7 +189,7 @@ def _mine(support: int, longest: int, text_size: dict[str, int]) -> Callable:
 def _count(first: int, last: int, may: MayBeFrequent) -> Callable:
     """How often phrases of ``first`` to ``last`` words that may be frequent occur in each shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for language, _, words, room in _shards(batches):
+        for language, _, words, room in _shards(batches, COUNTED_WORDS):
             for size, _, hashes in _phrases(words, room, _language_hash(pa.array([language]))[0], last, may):
                 for distinct, counts in _counted(hashes) if size >= first else ():
                     yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts)], ["phrase", "n"])
@@ -217,11 +227,10 @@ def count_frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int
     """
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     text_size = {r.lang: r.size for r in rows.groupBy("lang").agg(F.sum(F.octet_length("text").cast("long")).alias("size")).collect()}
-    dealt = rows.coalesce(sum(text_size.values()) // SHARD_BYTES + 1)
-    mined = _united(dealt.mapInArrow(_mine(support, longest, text_size), "at long, bits long"))
+    mined = _united(rows.mapInArrow(_mine(support, longest, text_size), "at long, bits long"))
 
     def frequent(first: int, last: int, may: MayBeFrequent) -> DataFrame:
-        counts = dealt.mapInArrow(_count(first, last, may), "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+        counts = rows.mapInArrow(_count(first, last, may), "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
         return counts.where(F.col("n") >= support).transform(stored)
 
     def as_filter(phrases: DataFrame) -> PhraseFilter:
@@ -236,7 +245,7 @@ def count_frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int
     in_pairs = as_filter(pairs)
     counts = pairs.unionByName(frequent(3, longest, lambda size, hashes: (in_pairs if size < 3 else mined)(hashes))) if longest > 2 else pairs
     in_all = as_filter(counts)
-    names = dealt.mapInArrow(_name(longest, lambda size, hashes: in_all(hashes)), "phrase long, lang string, words array<string>")
+    names = rows.mapInArrow(_name(longest, lambda size, hashes: in_all(hashes)), "phrase long, lang string, words array<string>")
     return counts.join(names.dropDuplicates(["phrase"]), "phrase").select("lang", "words", "n")
 
 

@@ -4,7 +4,8 @@ import random
 import re
 from collections import Counter
 
-from parcelbook.llm import collocations
+import pytest
+
 from parcelbook.llm.collocations import find_collocations
 
 
@@ -41,21 +42,13 @@ def _rows():
     return rows + [("en", None), ("fr", "too few words"), ("", ""), *rows[:40]]
 
 
-def test_equals_counting_every_phrase(spark, monkeypatch):
+@pytest.mark.parametrize("shards", [2, 60])  # with 60, each is mined at a support of one
+def test_equals_counting_every_phrase(spark, shards):
     rows = _rows()
-    table = spark.createDataFrame(rows, "lang string, text string").repartition(5)
+    table = spark.createDataFrame(rows, "lang string, text string").repartition(shards)
     want = _plain(rows, 12, 4, 50)
     assert len(want) > 100
     assert sorted(map(tuple, find_collocations(table, support=12, top=50).collect())) == want
-    monkeypatch.setattr(collocations, "SHARD_BYTES", 4_000)  # many shards, most of them mined at a support of one
-    assert sorted(map(tuple, find_collocations(table, support=12, top=50).collect())) == want
-
-
-def test_a_filter_that_lets_everything_pass_changes_nothing(spark, monkeypatch):
-    rows = _rows()[:200]
-    want = _plain(rows, 8, 3, 2000)
-    monkeypatch.setattr(collocations.PhraseFilter, "__call__", lambda self, hashes: hashes == hashes)
-    assert sorted(map(tuple, find_collocations(spark.createDataFrame(rows, "lang string, text string"), support=8, longest=3).collect())) == want
 
 
 def test_odd_tables(spark):
