@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -187,25 +188,35 @@ def _mine(support: int, longest: int, text_size: dict[str, int]) -> Callable:
 
 
 def _count(first: int, last: int, may: MayBeFrequent) -> Callable:
-    """How often phrases of ``first`` to ``last`` words that may be frequent occur in each shard."""
+    """How often phrases of ``first`` to ``last`` words that may be frequent occur in each shard, and in which task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
         for language, _, words, room in _shards(batches, COUNTED_WORDS):
             for size, _, hashes in _phrases(words, room, _language_hash(pa.array([language]))[0], last, may):
                 for distinct, counts in _counted(hashes) if size >= first else ():
-                    yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts)], ["phrase", "n"])
+                    yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts), pa.array(np.full(len(counts), task, np.int32))],
+                                                     ["phrase", "n", "task"])
     return run
 
 
-def _name(longest: int, may: MayBeFrequent) -> Callable:
-    """The words of every phrase that may be frequent, once per task."""
+def _in_task(hashes: np.ndarray, task: np.ndarray | int) -> np.ndarray:
+    """Hashes of phrases together with a task that holds them."""
+    return mix(hashes ^ mix(np.atleast_1d(task) + 1))
+
+
+def _name(longest: int, may: MayBeFrequent, wanted: Callable[[np.ndarray, int], np.ndarray]) -> Callable:
+    """The words of every phrase that is wanted from this task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
         seen = np.empty(0, np.uint64)
         for part in slices(batches):
             plain, begins, ends, words, room, first = _words(part.column(1))
             text = np.repeat(np.arange(part.num_rows), np.diff(first))
             held = plain.tobytes()
             for size, at, hashes in _phrases(words, room, _language_hash(part.column(0))[text], longest, may):
-                distinct, where = np.unique(hashes, return_index=True)
+                mine = wanted(hashes, task)
+                at = at[mine]
+                distinct, where = np.unique(hashes[mine], return_index=True)
                 place = np.searchsorted(seen, distinct)
                 new = np.append(seen, 0)[place] != distinct
                 new[place == len(seen)] = True
@@ -230,23 +241,33 @@ def count_frequent_phrases(docs: DataFrame, support: int = SUPPORT, longest: int
     mined = _united(rows.mapInArrow(_mine(support, longest, text_size), "at long, bits long"))
 
     def frequent(first: int, last: int, may: MayBeFrequent) -> DataFrame:
-        counts = rows.mapInArrow(_count(first, last, may), "phrase long, n long").groupBy("phrase").agg(F.sum("n").alias("n"))
+        counts = (rows.mapInArrow(_count(first, last, may), "phrase long, n long, task int").groupBy("phrase")
+                  .agg(F.sum("n").alias("n"), F.min("task").alias("task")))
         return counts.where(F.col("n") >= support).transform(stored)
 
-    def as_filter(phrases: DataFrame) -> PhraseFilter:
+    def as_filter(phrases: DataFrame, with_task: bool = False) -> PhraseFilter:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = PhraseFilter()
             for batch in batches:
-                held.add(batch.column(0).to_numpy().view(np.uint64))
+                hashes = batch.column(0).to_numpy().view(np.uint64)
+                held.add(_in_task(hashes, batch.column(1).to_numpy()) if with_task else hashes)
             yield held.rows()
-        return _united(phrases.select("phrase").mapInArrow(run, "at long, bits long"))
+        return _united(phrases.select("phrase", "task").mapInArrow(run, "at long, bits long"))
+
+    def named(wanted: Callable[[np.ndarray, int], np.ndarray]) -> DataFrame:
+        found = rows.mapInArrow(_name(longest, lambda size, hashes: in_all(hashes), wanted), "phrase long, lang string, words array<string>")
+        return found.join(counts, "phrase").dropDuplicates(["phrase"]).select("phrase", "lang", "words", "n").transform(stored)
 
     pairs = frequent(0, 2, lambda size, hashes: mined(hashes))
     in_pairs = as_filter(pairs)
     counts = pairs.unionByName(frequent(3, longest, lambda size, hashes: (in_pairs if size < 3 else mined)(hashes))) if longest > 2 else pairs
-    in_all = as_filter(counts)
-    names = rows.mapInArrow(_name(longest, lambda size, hashes: in_all(hashes)), "phrase long, lang string, words array<string>")
-    return counts.join(names.dropDuplicates(["phrase"]), "phrase").select("lang", "words", "n")
+    in_all, in_task = as_filter(counts), as_filter(counts, with_task=True)
+    names = named(lambda hashes, task: in_task(_in_task(hashes, task)))
+    missing = counts.join(names, "phrase", "left_anti")
+    if not missing.isEmpty():  # the texts were dealt out anew since they were counted
+        in_missing = as_filter(missing)
+        names = names.unionByName(named(lambda hashes, task: in_missing(hashes))).dropDuplicates(["phrase"])
+    return names.select("lang", "words", "n")
 
 
 def find_collocations(docs: DataFrame, support: int = SUPPORT, longest: int = LONGEST, top: int = TOP) -> DataFrame:

@@ -4,7 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from parcelbook.llm.collocations import find_collocations
 
@@ -61,3 +64,10 @@ def test_odd_tables(spark):
 
 def _expected(text):
     return [(lang, phrase, a) for lang, _, phrase, a, *_ in _plain([(None, text)], 30, 4, 2000)]
+
+
+def test_texts_dealt_out_anew_are_still_named(spark):
+    rows = _rows()[:300]
+    anywhere = F.pandas_udf(lambda texts: pd.Series(np.random.default_rng().random(len(texts))), "double").asNondeterministic()
+    moving = spark.createDataFrame(rows, "lang string, text string").repartition(7, anywhere("text"))  # dealt differently by every job
+    assert sorted(map(tuple, find_collocations(moving, support=9).collect())) == _plain(rows, 9, 4, 2000)
