@@ -33,7 +33,7 @@ TOP = 2000
 SCALE = 2_000_000
 ABSORBED_PERCENT = 80
 SHARD_WORDS = 1 << 19
-COUNTED_WORDS = 4 << 20
+COUNTED_WORDS = 2 << 20
 STRETCH = 1 << 18
 FILTER_BITS = 26
 
