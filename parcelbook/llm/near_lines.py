@@ -1,10 +1,15 @@
-"""Removing lines that stand earlier in the collection, give or take a few characters.
-
-A line that is within ``edits`` edits of another holds at least one of the
-other's ``edits + 1`` segments unchanged, at nearly the same place. Segments
-and the few substrings of like length that could match them are hashed and
-joined; what meets, and has nearly the same letters, is verified by a bit-parallel edit distance that follows only
-the diagonals within reach. All of it runs as SQL expressions and joins.
+"""Removing lines that stand earlier in the collection, give or take one place.
+
+A line's unit of change grows with it: a character in a line of few words, a
+word in a longer one. Two lines are near when they differ in one place only,
+where one unit stands for at most two. Each line is split into two segments,
+one more than the places that may differ, so near lines share a segment, at
+the same end and for the same length. Where segments are shared, the rest is
+split further and further, until all but one unit is known to be equal. So
+lines of one form are never paired with each other, however many there are:
+each is held against the earliest of its kind, by a bit-parallel edit distance
+that follows only the diagonals within reach. All of it runs as SQL
+expressions, groupings and joins.
 """
 
 from __future__ import annotations
@@ -17,31 +22,27 @@ from pyspark.sql import functions as F
 from parcelbook.session import stored
 from parcelbook.sources.tables import read_table
 
-EDITS = 1
 SHORTEST = 20
+MANY_WORDS = 8
+SPLITS = 8
 BROADCAST_ROWS = 1_000_000
-COUNTED = "aen"
 
 
-def _segment(length: Column, parts: int, k: int) -> tuple[Column, Column]:
-    """Start (from 1) and size of segment k of a line; the last segments take one character more where it doesn't divide."""
-    size, longer = F.floor(length / parts), length % parts
-    return (k * size + F.greatest(k - parts + longer, F.lit(0)) + 1).cast("int"), (size + (longer > parts - 1 - k).cast("int")).cast("int")
+def _units(line: Column) -> Column:
+    """A line's words if it has MANY_WORDS or more, else its characters."""
+    words = F.split(line, " ")
+    return F.when(F.size(words) >= MANY_WORDS, words).otherwise(F.split(line, ""))
 
 
-def _keys(line: Column, edits: int, probes: bool) -> Column:
-    """Hashes of a line's segments, or of the substrings that may equal a segment of a line up to ``edits`` shorter.
+def _segments(units: Column, more: int, begin: Column, end: Column) -> Column:
+    """A stretch of a line and a hash of all that lies outside of it.
 
-    Segment k of the shorter line can have moved by at most k places, counted
-    from the left, and by what the lengths and the segments to its right allow.
+    Units ``begin`` to ``end`` are left out, and ``more`` after them: a line
+    then equals a shorter one that differs from it only there.
     """
-    parts, length, keys = edits + 1, F.length(line), []
-    for shorter in range(edits + 1 if probes else 1):
-        for k in range(parts):
-            start, size = _segment(length - shorter, parts, k)
-            moves = range(max(-k, shorter - (edits - k)), min(k, shorter + (edits - k)) + 1) if probes else [0]
-            keys += [F.xxhash64(F.lit(k), length - shorter, F.substring(line, start + move, size)) for move in moves]
-    return F.array_distinct(F.array(*keys))
+    outside = F.xxhash64(F.size(units) - more, begin, end, F.slice(units, F.lit(1), begin),
+                         F.slice(units, end + more + 1, F.size(units)))
+    return F.struct(F.lit(more).alias("more"), begin.alias("begin"), end.alias("end"), outside.alias("key"))
 
 
 def within_edits(a: Column, b: Column, edits: int) -> Column:
@@ -53,10 +54,11 @@ def within_edits(a: Column, b: Column, edits: int) -> Column:
     """
     characters = lambda text: F.regexp_extract_all(text, F.lit("(?s)."), F.lit(0))
     pair = F.array(F.struct(characters(a).alias("a"), characters(b).alias("b")))  # so that each text is split once, not at every step
-    return F.transform(pair, lambda p: _within_edits(p["a"], p["b"], edits))[0]
+    return F.transform(pair, lambda p: units_within_edits(p["a"], p["b"], edits))[0]
 
 
-def _within_edits(a: Column, b: Column, edits: int) -> Column:
+def units_within_edits(a: Column, b: Column, edits: int) -> Column:
+    """The same for two arrays of words or characters."""
     full = (1 << (2 * edits + 1)) - 1
     start = F.struct(F.lit(0).alias("i"), *[F.lit(sum(1 << (edits + d) for d in range(e + 1))).alias(f"m{e}") for e in range(edits + 1)])
 
@@ -75,50 +77,64 @@ def _within_edits(a: Column, b: Column, edits: int) -> Column:
     return (F.abs(gap) <= edits) & (reached.bitwiseAND(F.pow(F.lit(2), gap + edits).cast("int")) != 0)
 
 
-def _letter_counts(line: Column) -> Column:
-    """How often each of the COUNTED letters stands in a line, modulo 256, in one number."""
-    counts = [(F.length(line) - F.length(F.replace(line, F.lit(c)))).cast("long") % 256 for c in COUNTED]
-    return reduce(Column.bitwiseOR, [F.shiftleft(n, 8 * i) for i, n in enumerate(counts)])
-
-
-def _counts_apart(a: str, b: str) -> Column:
-    """By how much two lines' letter counts differ in all; an edit changes two at most."""
-    apart = [F.abs(F.shiftrightunsigned(a, 8 * i).bitwiseAND(F.lit(255)) - F.shiftrightunsigned(b, 8 * i).bitwiseAND(F.lit(255)))
-             for i in range(len(COUNTED))]
-    return reduce(Column.__add__, [F.least(x, 256 - x) for x in apart])
-
-
-def _asked(ids: DataFrame) -> DataFrame:
-    """Stored ids, broadcast if they are few; else Spark shuffles the other side to them."""
-    ids = ids.transform(stored)
-    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
-
-
-def _near_pairs(lines: DataFrame, edits: int) -> DataFrame:
-    """Distinct pairs (a, b) of line digests whose lines differ by 1 to ``edits`` edits."""
-    long = lines.where(F.length("line") >= SHORTEST)
-    counts = _letter_counts(F.col("line"))
-    held = long.select("digest", counts.alias("counts"), F.explode(_keys(F.col("line"), edits, False)).alias("key")).distinct()
-    probes = long.select(F.col("digest").alias("other"), counts.alias("other_counts"), F.explode(_keys(F.col("line"), edits, True)).alias("key")).distinct()
-    pairs = (held.join(probes, "key").where((F.col("digest") != F.col("other")) & (_counts_apart("counts", "other_counts") <= 2 * edits))
-             .select(F.least("digest", "other").alias("a"), F.greatest("digest", "other").alias("b")).distinct().transform(stored))
-    asked = _asked(pairs.select(F.explode(F.array("a", "b")).alias("digest")).distinct())
-    texts = long.join(asked, "digest").groupBy("digest").agg(F.first("line").alias("line")).transform(stored)
-    return (pairs.join(texts.select(F.col("digest").alias("a"), F.col("line").alias("x")), "a")
-            .join(texts.select(F.col("digest").alias("b"), F.col("line").alias("y")), "b")
-            .where(within_edits(F.col("x"), F.col("y"), edits)).select("a", "b"))
-
-
-def remove_near_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
-    """Remove each line that stands earlier, or that first stands after a line within ``edits`` edits of it.
-
-    Earlier means in a document with a smaller ``doc_id``, or above it in the
+def _few(rows: DataFrame) -> DataFrame:
+    """Stored rows, broadcast if they are few; else Spark shuffles the other side to them."""
+    rows = rows.transform(stored)
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def _shared(stretches: DataFrame) -> DataFrame:
+    """Keys that different lines share, one of them in full length."""
+    return (stretches.groupBy("at.key").agg(F.min("line_id").alias("a"), F.max("line_id").alias("b"), F.min("at.more").alias("more"))
+            .where("a <> b and more = 0").select("key"))
+
+
+def _only_shared(stretches: DataFrame) -> DataFrame:
+    shared = _few(_shared(stretches))
+    return stretches.join(shared, stretches["at.key"] == shared["key"], "left_semi")
+
+
+def _near_lines(lines: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Digests of the lines that first stand after a line near to them."""
+    units, half = F.col("units"), lambda more: F.floor((F.size("units") - more) / 2).cast("int")
+    halves = [_segments(units, more, *ends) for more in (0, 1) for ends in (
+        (F.lit(0), half(more)), (half(more), F.size("units") - more))]
+    long = lines.where(F.length("line") >= SHORTEST).select("digest", F.xxhash64("line").alias("line_id"), _units(F.col("line")).alias("units"))
+    found = _only_shared(long.select("digest", "line_id", "units", F.explode(F.array(*halves)).alias("at")))
+    found = (found.groupBy("digest", "line_id", "at").agg(F.first("units").alias("units"))
+             .join(firsts.select("digest", "first"), "digest").transform(stored))
+    while (found.agg(F.max(F.col("at.end") - F.col("at.begin"))).first()[0] or 0) > 1:
+        size = F.col("at.end") - F.col("at.begin")
+        bound = lambda part: (F.col("at.begin") + F.floor(size * part / SPLITS)).cast("int")
+        parts = F.filter(F.transform(F.sequence(F.lit(0), F.lit(SPLITS - 1)), lambda k: F.struct(bound(k).alias("begin"), bound(k + 1).alias("end"))),
+                         lambda part: part["begin"] < part["end"])
+        split = found.select("digest", "line_id", "first", "units", F.col("at.more").alias("more"), F.explode(parts).alias("part"))
+        at = F.when(F.col("more") == 0, _segments(units, 0, F.col("part.begin"), F.col("part.end"))).otherwise(
+            _segments(units, 1, F.col("part.begin"), F.col("part.end")))
+        found = _only_shared(split.select("digest", "line_id", "first", "units", at.alias("at"))).transform(stored)
+    place = F.struct("first", "digest")
+    earliest = found.groupBy("at.key").agg(F.min(place).alias("any"), F.min(F.when(F.col("at.more") == 0, place)).alias("full"))
+    against = F.when(F.col("at.more") == 0, F.col("any")).otherwise(F.col("full"))
+    pairs = (found.join(earliest, found["at.key"] == earliest["key"]).where(F.col("first") > against["first"])
+             .select("digest", "units", against["digest"].alias("earlier")).dropDuplicates(["digest", "earlier"]))
+    texts = found.groupBy(F.col("digest").alias("earlier")).agg(F.first("units").alias("others"))
+    return pairs.join(texts, "earlier").where(units_within_edits(F.col("units"), F.col("others"), 2)).select("digest").distinct()
+
+
+def remove_near_lines(documents: DataFrame) -> DataFrame:
+    """Remove each line that stands earlier, or that first stands after a line near to it.
+
+    Lines are near when they differ in one place only, where one unit stands
+    for none, one or two: a character in lines of fewer than MANY_WORDS words,
+    a word in others; lines of these two kinds aren't compared with each
+    other. Earlier means in a document with a smaller ``doc_id``, or above it in the
     same one; lines are judged on the input, not on what is left. Lines under
     SHORTEST characters must be equal, and blank lines always stay. Reads
     ``doc_id`` and ``text``. Returns ``doc_id``, ``n_lines``, ``n_removed`` and
     ``text``, what is left. A null text stays null and has no lines. A document
     without id stays whole and no other is compared with it. Rows that repeat
-    an id count as one document: they lose the same lines.
+    an id count as one document: they lose the same lines. Very long lines are
+    compared whole.
     """
     spark = documents.sparkSession
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -126,10 +142,7 @@ def remove_near_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
              .where(F.col("line").rlike(r"\S")).select("doc_id", "no", "line", F.unhex(F.md5("line")).alias("digest")))
     places = lines.select("digest", F.struct("doc_id", "no").alias("place"))
     firsts = places.groupBy("digest").agg(F.min("place").alias("first"), F.max("place").alias("last")).transform(stored)
-    pairs = _near_pairs(lines, edits)
-    later = (pairs.join(firsts.select(F.col("digest").alias("a"), F.col("first").alias("x")), "a")
-             .join(firsts.select(F.col("digest").alias("b"), F.col("first").alias("y")), "b")
-             .select(F.when(F.col("x") < F.col("y"), F.col("b")).otherwise(F.col("a")).alias("digest"), F.lit(True).alias("near")).distinct())
+    later = _near_lines(lines, firsts).withColumn("near", F.lit(True))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     suspects = (firsts.join(later, "digest", "left").where("near or first < last").select("digest", "first", "near")
                 .repartition(partitions).transform(stored))
@@ -143,5 +156,5 @@ def remove_near_lines(documents: DataFrame, edits: int = EDITS) -> DataFrame:
 
 
 def documents_without_near_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that stand earlier, give or take a character."""
+    """Every document without the lines that stand earlier, give or take a character or a word."""
     return remove_near_lines(read_table(spark, folder, "documents"))
