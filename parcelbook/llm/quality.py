@@ -2,9 +2,10 @@
 
 Two classifiers see different sides of a document: its words and style, or the
 page it came on (source, language, length, lines). Both learn from the labelled
-documents. Then, over some rounds, each labels the unlabelled documents it is
-surest of for the other to learn from. Labelled documents held back from this
-calibrate and weigh the two views, and the weighted views score all documents.
+documents. Then, over some rounds, each scores all other documents and labels
+those it is surest of for the other to learn from: how many good and bad ones
+hold each feature, summed over the whole collection. Labelled documents held
+back from this calibrate and weigh the two views, which then score everything.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +24,10 @@ from parcelbook.session import stored
 from parcelbook.sources.tables import read_table
 
 LABELLED = 10_000
-UNLABELLED = 10_000
 VOCABULARY = 2048
 ROUNDS = 3
 SURE = 0.97
+PULL = 1e-4
 BINS = 16
 PAGE_FEATURES = 1024
 _STYLES = 4
@@ -89,20 +91,63 @@ def _chance(logits: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def _fit(features: tuple[np.ndarray, np.ndarray], size: int, good: np.ndarray, use: np.ndarray) -> np.ndarray:
-    """Logistic regression on the rows in ``use``, by full steps of Adam."""
+def _fit(features: tuple[np.ndarray, np.ndarray], start: np.ndarray, good: np.ndarray, use: np.ndarray) -> np.ndarray:
+    """Logistic regression on the rows in ``use``, by full steps of Adam from ``start``; features they lack keep its weights."""
     renumbered = np.cumsum(use) - 1
     kept = use[features[0]]
     own, good = (renumbered[features[0][kept]], features[1][kept]), good[use]
-    weights, mean, square = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
+    weights, mean, square = start.copy(), np.zeros(len(start)), np.zeros(len(start))
     for step in range(1, 151):
         error = _chance(_logits(own, weights, len(good))) - good
-        slope = np.append(np.bincount(own[1], error[own[0]], size), error.sum()) / len(good) + 1e-5 * weights
+        slope = np.append(np.bincount(own[1], error[own[0]], len(start) - 1), error.sum()) / len(good) + PULL * (weights - start)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope * slope
         weights -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
     return weights
 
 
+def _learnt(counts: np.ndarray, features: tuple[np.ndarray, np.ndarray], rows: int) -> np.ndarray:
+    """Log-odds of good documents by feature, from how many bad and good ones hold it.
+
+    They are scaled down where they add up to more than one step of odds from
+    one labelled document to the next, as the many words of a text do.
+    """
+    usual = (counts[1, -1] + 1) / (counts[:, -1].sum() + 2)
+    share = (counts[1, :-1] + 2 * usual) / (counts[:, :-1].sum(axis=0) + 2)
+    base = np.log(usual / (1 - usual))
+    odds = np.append(np.log(share / (1 - share)) - base, 0)
+    return np.append(odds[:-1] / max(_logits(features, odds, rows).std(), 1), base)
+
+
+def _sure_counts(documents: DataFrame, vocabulary: np.ndarray, weights: list[np.ndarray], taught: np.ndarray) -> list[np.ndarray]:
+    """For each view, how many documents the other is sure are bad or good hold each feature; the last entry counts them all.
+
+    Every document takes part but those in ``taught``. One number per feature,
+    view and label reaches the driver, however many documents there are.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = [np.zeros((2, len(w)), np.int64) for w in weights]
+        for part in slices(batches):
+            free = ~pc.is_in(part.column(0), value_set=pa.array(taught, pa.int64())).to_numpy(zero_copy_only=False)
+            features = _text_features(part, vocabulary), _page_features(part)
+            for own, other in ((0, 1), (1, 0)):
+                chance = _chance(_logits(features[own], weights[own], part.num_rows))
+                for good, sure in enumerate((free & (chance < 1 - SURE), free & (chance > SURE))):
+                    counts[other][good] += np.bincount(features[other][1][sure[features[other][0]]], minlength=len(weights[other]))
+                    counts[other][good, -1] += sure.sum()
+        for view, held in enumerate(counts):
+            good, feature = np.nonzero(held)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(good), view)), pa.array(good), pa.array(feature), pa.array(held[good, feature])],
+                                             ["view", "good", "feature", "held"])
+
+    sums = (documents.mapInArrow(run, "view long, good long, feature long, held long")
+            .groupBy("view", "good", "feature").agg(F.sum("held").alias("held")).toPandas())
+    counts = [np.zeros((2, len(w)), np.int64) for w in weights]
+    for view, held in enumerate(counts):
+        own = sums[sums["view"] == view]
+        held[own["good"], own["feature"]] = own["held"]
+    return counts
+
+
 def _vocabulary(sample: DataFrame) -> np.ndarray:
     """The words whose presence says most about the label, by chi-square over the labelled sample."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,11 +155,11 @@ def _vocabulary(sample: DataFrame) -> np.ndarray:
             rows, words, _ = _distinct_words(part)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), part.column(4).take(pa.array(rows))], ["word", "good"])
 
-    totals = sample.where("good is not null").agg(F.count(F.lit(1)).alias("n"), F.sum("good").alias("good")).first()
+    totals = sample.agg(F.count(F.lit(1)).alias("n"), F.sum("good").alias("good")).first()
     n, good = totals.n, totals.good or 0
     if not 0 < good < n:
         return np.empty(0, np.uint64)
-    counts = (sample.where("good is not null").mapInArrow(run, "word long, good int").groupBy("word")
+    counts = (sample.mapInArrow(run, "word long, good int").groupBy("word")
               .agg(F.count(F.lit(1)).alias("held"), F.sum("good").alias("with")).where("held > 4"))
     expected = F.col("held") * (good / n)
     strength = F.pow(F.col("with") - expected, 2) / (expected * (1 - good / n) * (1 - F.col("held") / (n + 1)))
@@ -123,7 +168,7 @@ def _vocabulary(sample: DataFrame) -> np.ndarray:
 
 
 def train(documents: DataFrame, labels: DataFrame) -> Model | None:
-    """Co-train on at most about LABELLED and UNLABELLED documents, chosen by a hash of their ids.
+    """Co-train on all documents, with the labels of at most about LABELLED of them, chosen by a hash of their ids.
 
     None if the labels don't name both good and bad documents.
     """
@@ -133,8 +178,7 @@ def train(documents: DataFrame, labels: DataFrame) -> Model | None:
     known = (labels.select(F.col("doc_id").cast("long").alias("doc_id"), ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int").alias("good"))
              .dropna().groupBy("doc_id").agg(F.min("good").alias("good")))
     known = known.where(share(LABELLED, known.count()))
-    sample = (documents.join(F.broadcast(known), "doc_id", "left").where(F.col("good").isNotNull() | share(UNLABELLED, documents.count()))
-              .select("doc_id", "text", "lang", "source", "good").transform(stored))
+    sample = documents.join(F.broadcast(known), "doc_id").select("doc_id", "text", "lang", "source", "good").transform(stored)
     vocabulary = _vocabulary(sample)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,26 +191,20 @@ def train(documents: DataFrame, labels: DataFrame) -> Model | None:
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(4), *columns], ["doc_id", "good", "words", "page"])
 
     rows = sample.mapInArrow(run, "doc_id long, good int, words array<int>, page array<int>").orderBy("doc_id").toPandas()
-    labelled = rows["good"].notna().to_numpy()
-    truth = rows["good"].fillna(0).to_numpy(float)
-    if not 0 < truth.sum() < labelled.sum():
+    good = rows["good"].to_numpy(float)
+    if not 0 < good.sum() < len(good):
         return None
-    held_back = labelled & (np.arange(len(rows)) % 4 == 0)
+    held_back = np.arange(len(rows)) % 4 == 0
     views = []
-    for name, size in (("words", len(vocabulary) + _STYLES * BINS), ("page", PAGE_FEATURES)):
+    for name in ("words", "page"):
         lengths = rows[name].map(len).to_numpy()
-        views.append(((np.repeat(np.arange(len(rows)), lengths), np.concatenate(rows[name].to_list()).astype(np.int64)), size))
-    use = [labelled & ~held_back for _ in views]
-    good = [truth.copy() for _ in views]
+        views.append((np.repeat(np.arange(len(rows)), lengths), np.concatenate(rows[name].to_list()).astype(np.int64)))
+    weights = [_fit(view, np.zeros(size + 1), good, ~held_back) for view, size in zip(views, (len(vocabulary) + _STYLES * BINS, PAGE_FEATURES))]
     for _ in range(ROUNDS):
-        for own, other in ((0, 1), (1, 0)):
-            chance = _chance(_logits(views[own][0], _fit(*views[own], good[own], use[own]), len(rows)))
-            new = ~labelled & ~use[other] & (np.maximum(chance, 1 - chance) > SURE)
-            good[other][new] = chance[new] > 0.5
-            use[other] = use[other] | new
-    weights = [_fit(*view, good[k], use[k]) for k, view in enumerate(views)]
-    logits = np.stack([_logits(view[0], w, len(rows)) for view, w in zip(views, weights)], axis=1)[held_back]
-    return Model(vocabulary, *weights, _calibrate(logits, truth[held_back]))
+        counts = _sure_counts(documents, vocabulary, weights, rows["doc_id"].unique())
+        weights = [_fit(view, _learnt(held, view, len(rows)), good, ~held_back) for view, held in zip(views, counts)]
+    logits = np.stack([_logits(view, w, len(rows)) for view, w in zip(views, weights)], axis=1)[held_back]
+    return Model(vocabulary, *weights, _calibrate(logits, good[held_back]))
 
 
 def _calibrate(logits: np.ndarray, good: np.ndarray) -> np.ndarray:
