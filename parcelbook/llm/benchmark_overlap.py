@@ -1,6 +1,6 @@
 """Finding documents that hold benchmark passages, reordered ones included, by greedy string tiling.
 
-Documents and benchmark items that share a seed, a short run of words, are
+Documents and benchmark items that share enough seeds, short runs of words, are
 joined. For each pair the longest common run of words is marked as a tile,
 then the longest among what is left, and so on; Karp-Rabin hashes find the
 runs of a given length. A document holds an item when tiles cover enough of
@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelbook.llm.words import range_hashes, slices, text_bytes, word_hashes, word_spans
@@ -25,19 +25,20 @@ LEAST_COVER = 0.6
 BROADCAST_SEEDS = 1_000_000
 
 
-def _seeds(width: int) -> Callable:
-    """Distinct seeds of every text; a shorter text is one seed."""
+def _seeds(widths: list[int], short: bool) -> Callable:
+    """Every run of a width's words of every text; with ``short``, a text of fewer words is one seed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             data, offsets = text_bytes(part.column(1))
             begins, ends, first = word_spans(data, offsets)
             words = word_hashes(data, begins, ends, lower=True)
-            text = np.repeat(np.arange(part.num_rows), np.diff(first))
-            at = np.arange(len(words))
-            whole = (at + width <= first[text + 1]) | (at == first[text])
-            text, at = text[whole], at[whole]
-            seeds = range_hashes(words, at, np.minimum(at + width, first[text + 1]))
-            yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(text)), pa.array(seeds.view(np.int64))], ["id", "seed"])
+            everywhere = np.repeat(np.arange(part.num_rows), np.diff(first))
+            for width in widths:
+                size = np.minimum(np.diff(first), width)[everywhere] if short else np.full(len(words), width)
+                at = np.flatnonzero(np.arange(len(words)) + size <= first[everywhere + 1])
+                seeds = range_hashes(words, at, at + size[at])
+                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(everywhere[at])), pa.array(seeds.view(np.int64)), pa.array(size[at])],
+                                                 ["id", "seed", "width"])
     return run
 
 
@@ -110,6 +111,36 @@ def _cover(width: int, least_cover: float) -> Callable:
     return run
 
 
+def _telling_seeds(items: DataFrame, width: int, least_cover: float) -> DataFrame:
+    """The seeds by which to look for each item: ``item``, ``seed``, ``times``, ``width`` and how many must be ``needed``.
+
+    Tiles that cover enough of an item hold at least one of its seeds for every
+    ``width`` words covered. All but one of these may be seeds that most other
+    items have too, so the commonest are left out, and the rest must still meet.
+    """
+    seeds = (items.select("item", F.col("item_text").alias("text")).mapInArrow(_seeds([width], True), "id long, seed long, width long")
+             .groupBy(F.col("id").alias("item"), "seed", "width").agg(F.count(F.lit(1)).alias("times")))
+    common = seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("items"))
+    of_item = Window.partitionBy("item")
+    words = F.sum("times").over(of_item) + F.col("width") - 1
+    return (seeds.join(common, "seed").withColumn("needed", F.greatest(F.lit(1), F.ceil(words * least_cover / F.col("width") - 1e-9)))
+            .withColumn("so_far", F.sum("times").over(of_item.orderBy(F.desc("items"), "seed").rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("left_out", F.coalesce(F.max(F.when(F.col("so_far") < F.col("needed"), F.col("so_far"))).over(of_item), F.lit(0)))
+            .where("so_far >= needed").select("item", "seed", "times", "width", (F.col("needed") - F.col("left_out")).alias("needed")))
+
+
+def _candidates(docs: DataFrame, items: DataFrame, width: int, least_cover: float) -> DataFrame:
+    """Pairs (doc_id, item) that share enough seeds for tiles to cover the item."""
+    wanted = _telling_seeds(items, width, least_cover).transform(stored)
+    widths = [r.width for r in wanted.select("width").distinct().collect()]
+    if wanted.count() <= BROADCAST_SEEDS:  # else Spark shuffles the documents' seeds to them
+        wanted = F.broadcast(wanted)
+    return (docs.mapInArrow(_seeds(widths, False), "id long, seed long, width long").select(F.col("id").alias("doc_id"), "seed")
+            .join(wanted.drop("width"), "seed").distinct()
+            .groupBy("doc_id", "item").agg(F.sum("times").alias("times"), F.first("needed").alias("needed"))
+            .where("times >= needed").select("doc_id", "item"))
+
+
 def find_benchmark_overlap(documents: DataFrame, benchmark: DataFrame, width: int = SEED_WORDS, least_cover: float = LEAST_COVER) -> DataFrame:
     """Pairs of a document and a benchmark item it holds: ``doc_id``, ``item_id``, ``cover``, ``n_tiles``.
 
@@ -117,23 +148,17 @@ def find_benchmark_overlap(documents: DataFrame, benchmark: DataFrame, width: in
     words of a shorter item, and must cover at least ``least_cover`` of the
     item. Reads ``doc_id`` and ``text``, ``item_id`` and ``text``. Rows without
     id or words take no part; rows that repeat an id return once per item.
+    Very long texts are searched whole.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).dropna()
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("item_text")).dropna().distinct()
-    wanted = items.mapInArrow(_named(_seeds(width)), "id long, seed long").distinct().withColumnRenamed("id", "item_id").transform(stored)
-    if wanted.count() <= BROADCAST_SEEDS:  # else Spark shuffles the documents' seeds to them
-        wanted = F.broadcast(wanted)
-    pairs = docs.mapInArrow(_seeds(width), "id long, seed long").join(wanted, "seed").select(F.col("id").alias("doc_id"), "item_id").distinct()
-    asked = pairs.join(items, "item_id").groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "item_text")).alias("items")).transform(stored)
+    items = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("item_text")).dropna().distinct()
+             .withColumn("item", F.xxhash64("item_id", "item_text")))
+    asked = (_candidates(docs, items, width, least_cover).join(items, "item").groupBy("doc_id")
+             .agg(F.collect_list(F.struct("item_id", "item_text")).alias("items")).transform(stored))
     return (docs.join(asked, "doc_id").select("doc_id", "text", "items")
             .mapInArrow(_cover(width, least_cover), "doc_id long, item_id long, cover double, n_tiles long").distinct())
 
 
-def _named(run: Callable) -> Callable:
-    """``run`` over batches whose second column has another name than text."""
-    return lambda batches: run(b.rename_columns(["id", "text"]) for b in batches)
-
-
 def without_benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     held = find_benchmark_overlap(documents, benchmark).select(F.col("doc_id").alias("__held")).distinct()
