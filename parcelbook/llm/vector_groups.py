@@ -6,7 +6,8 @@ least ``t`` lie within ``sqrt(2 - 2t)`` of each other on every component, so a
 tile, a cell on the leading components, is compared only with its neighbours.
 Inside a pair of tiles the leading components are multiplied first; what is
 left of a product can't exceed the product of the remaining lengths, and pairs
-that can no longer reach ``t`` are given up.
+that can no longer reach ``t`` are given up. The few that remain are decided
+by the cosine of the vectors as given.
 """
 
 from __future__ import annotations
@@ -30,12 +31,15 @@ STEP = 16
 
 
 def _matrix(vectors: pd.Series, size: int) -> np.ndarray:
-    """Rows of length one in double precision; shorter vectors end in zeros."""
+    """Rows in double precision, scaled by a power of two to keep squares in range; shorter vectors end in zeros."""
     out = np.zeros((len(vectors), size))
     for i, vector in enumerate(vectors):
         out[i, :len(vector)] = vector
-    out /= np.abs(out).max(axis=1, keepdims=True)  # keeps squares in range
-    return out / np.sqrt((out * out).sum(axis=1, keepdims=True))
+    return np.ldexp(out, -np.frexp(np.abs(out).max(axis=1, keepdims=True))[1])
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.sqrt((rows * rows).sum(axis=1, keepdims=True))
 
 
 def _principal_axes(usable: DataFrame, size: int) -> np.ndarray:
@@ -43,7 +47,7 @@ def _principal_axes(usable: DataFrame, size: int) -> np.ndarray:
     def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((size, size))
         for batch in batches:
-            rows = _matrix(batch["embedding"], size)
+            rows = _unit(_matrix(batch["embedding"], size))
             total += rows.T @ rows
         at = np.indices((size, size)).reshape(2, -1)
         yield pd.DataFrame({"i": at[0], "j": at[1], "s": total.ravel()})
@@ -55,17 +59,17 @@ def _principal_axes(usable: DataFrame, size: int) -> np.ndarray:
     return axes[:, ::-1]
 
 
-def _turn(axes: np.ndarray, width: float) -> Callable:
+def _place(axes: np.ndarray, width: float) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = _matrix(batch["embedding"], len(axes)) @ axes
-            cells = np.floor(rows[:, :TILE_AXES] / width).astype(np.int32)
+            rows = _matrix(batch["embedding"], len(axes))
+            cells = np.floor(_unit(rows) @ axes[:, :TILE_AXES] / width).astype(np.int32)
             yield batch[["place", "vec_id", "copies"]].assign(cell=list(cells), v=[r.tobytes() for r in rows])
     return run
 
 
-def _linked(a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs with a cosine of at least ``cosine``, adding up a few components at a time."""
+def _candidates(a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs whose cosine is at least ``cosine`` but for rounding, adding up a few components at a time."""
     rest_a = np.sqrt(np.maximum(np.cumsum((a * a)[:, ::-1], axis=1)[:, ::-1], 0))
     rest_b = np.sqrt(np.maximum(np.cumsum((b * b)[:, ::-1], axis=1)[:, ::-1], 0))
     size = a.shape[1]
@@ -78,16 +82,22 @@ def _linked(a: np.ndarray, b: np.ndarray, cosine: float) -> tuple[np.ndarray, np
         so_far = so_far + np.einsum("ij,ij->i", a[i, part], b[j, part])
         done = min(done + STEP, size)
         bound = rest_a[i, done] * rest_b[j, done] if done < size else 0
-        keep = so_far + bound >= cosine - (1e-9 if done < size else 1e-15)
+        keep = so_far + bound >= cosine - 1e-9
         i, j, so_far = i[keep], j[keep], so_far[keep]
     return i, j
 
 
-def _compare(size: int, cosine: float) -> Callable:
+def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The cosine of each row of ``a`` with the same row of ``b``."""
+    return np.einsum("ij,ij->i", a, b) / np.sqrt(np.einsum("ij,ij->i", a, a) * np.einsum("ij,ij->i", b, b))
+
+
+def _compare(axes: np.ndarray, cosine: float) -> Callable:
     """Links between two tiles: how many each vector has, and enough of them to connect all that are linked."""
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         ids, copies = rows["vec_id"].to_numpy(), rows["copies"].to_numpy()
-        vectors = np.frombuffer(b"".join(rows["v"]), np.float64).reshape(-1, size)
+        vectors = np.frombuffer(b"".join(rows["v"]), np.float64).reshape(-1, len(axes))
+        turned = _unit(vectors) @ axes
         left, right = np.flatnonzero(rows["side"] == 0), np.flatnonzero(rows["side"] == 1)
         one_tile = not len(right)
         right = left if one_tile else right
@@ -95,8 +105,10 @@ def _compare(size: int, cosine: float) -> Callable:
         for begin in range(0, len(left), TILE_ROWS):
             for to in range(0, len(right), TILE_ROWS):
                 x, y = left[begin:begin + TILE_ROWS], right[to:to + TILE_ROWS]
-                i, j = _linked(vectors[x], vectors[y], cosine)
+                i, j = _candidates(turned[x], turned[y], cosine)
                 i, j = x[i], y[j]
+                near = _cosines(vectors[i], vectors[j]) >= cosine
+                i, j = i[near], j[near]
                 if one_tile:
                     i, j = i[i != j], j[i != j]
                 links = np.bincount(i, copies[j], len(ids))
@@ -137,7 +149,8 @@ def group_near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     if size is None:
         return everyone.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     width = sqrt(2 - 2 * cosine) + 1e-9
-    tiles = firsts.mapInPandas(_turn(_principal_axes(firsts, size), width), "place long, vec_id long, copies long, cell array<int>, v binary").transform(stored)
+    axes = _principal_axes(firsts, size)
+    tiles = firsts.mapInPandas(_place(axes, width), "place long, vec_id long, copies long, cell array<int>, v binary").transform(stored)
     counts = (tiles.groupBy("place", "cell").agg(F.ceil(F.count(F.lit(1)) / TILE_ROWS).cast("int").alias("parts")).transform(stored))
     dealt = tiles.join(counts, ["place", "cell"]).withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
     steps = [F.lit(d) for d in (-1, 0, 1)]
@@ -152,7 +165,7 @@ def group_near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     sides = (near.select("place", "a.cell", "a.part", "pair", F.lit(0).alias("side"))
              .unionByName(near.where("a < b").select("place", "b.cell", "b.part", "pair", F.lit(1).alias("side"))))
     found = (dealt.join(sides, ["place", "cell", "part"]).select("pair", "side", "vec_id", "copies", "v")
-             .groupBy("pair").applyInPandas(_compare(size, cosine), "vec_id long, links long, root long").transform(stored))
+             .groupBy("pair").applyInPandas(_compare(axes, cosine), "vec_id long, links long, root long").transform(stored))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     groups = connected_components(found.select("vec_id", "root")).withColumnRenamed("node", "vec_id")
     known = (firsts.select("place", "same", "vec_id", "copies").join(links, "vec_id", "left").join(groups, "vec_id", "left")

@@ -30,6 +30,12 @@ def test_groups_match_brute_force(spark):
     assert any(n > 1 for n, _, _ in want.values())
 
 
+def test_vectors_at_the_threshold_link_and_those_below_do_not(spark):
+    rows = [(1, [3.0, 4.0], 1), (2, [4.0, 3.0], 1), (3, [4.0, 3.0 - 1e-14], 2), (4, [3.0, 4.0], 2)]  # 24 / 25 and just less
+    got = group_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), 0.96).collect()
+    assert {r.vec_id: r.n_links for r in got} == {1: 1, 2: 1, 3: 0, 4: 0}
+
+
 def test_odd_tables(spark):
     schema = "vec_id long, embedding array<float>, label int, cell string, place int"
     assert group_near_vectors(spark.createDataFrame([], schema)).count() == 0
