@@ -98,6 +98,25 @@ def deed_price_model(spark: SparkSession, root: str, learned_share: float = 0.8,
     return fit_prices(sales).value(deeds.where(later))
 
 
+def assessment_fairness(spark: SparkSession, root: str, min_amount: float = MIN_AMOUNT) -> DataFrame:
+    """How evenly lots are assessed against what they sold for, per community district and year.
+
+    ``dispersion`` is the mean distance from the median ratio in per cent of
+    it; with a ``price_related_differential`` above 1, cheaper lots are assessed higher.
+    """
+    reg = Register(spark, root)
+    lots = single_parcels(reg.parcels(), "AssessTot", "CD").where("AssessTot > 0")
+    sales = (reg.raw("deed_prices").where(F.col("doc_amount") >= min_amount).join(lots, LOT_KEY)
+             .select(F.col("CD").cast("long").alias("community_district"), F.year("recorded_filed").cast("long").alias("year"), "AssessTot", "doc_amount",
+                     (F.col("AssessTot") / F.col("doc_amount")).alias("ratio")))
+    group = ["community_district", "year"]
+    medians = sales.groupBy(*group).agg(F.median("ratio").alias("median_ratio")).select(F.struct(*group).alias("of"), "median_ratio")
+    return (sales.join(medians, F.struct(*group).eqNullSafe(F.col("of"))).groupBy(*group, "median_ratio").agg(
+        F.count(F.lit(1)).alias("sales"), (100 * F.avg(F.abs(F.col("ratio") - F.col("median_ratio"))) / F.col("median_ratio")).alias("dispersion"),
+        (F.avg("ratio") / (F.sum("AssessTot") / F.sum("doc_amount"))).alias("price_related_differential"))
+        .select(*group, "sales", "median_ratio", "dispersion", "price_related_differential"))
+
+
 def _levels(pairs: pd.DataFrame) -> pd.DataFrame:
     """The index of one borough from how many pairs join each two years and the sum of their log price ratios.
 
@@ -149,5 +168,14 @@ FROM sales s LEFT JOIN sales o ON o.at < s.at AND o.at >= s.at - INTERVAL 365 DA
   AND (o.x - s.x) * (o.x - s.x) + (o.y - s.y) * (o.y - s.y) <= 1000000
 GROUP BY s.deed_id, s.price"""
 
+ASSESSMENT_FAIRNESS_SQL = """WITH lots AS (SELECT BoroCode AS borough, Block AS block, Lot AS lot, min(AssessTot) AS assessed, min(CD) AS cd
+  FROM parcels GROUP BY ALL HAVING count(*) = 1),
+sales AS (SELECT cd, year(recorded_filed) AS year, assessed, doc_amount AS price, assessed / doc_amount AS ratio,
+    median(assessed / doc_amount) OVER (PARTITION BY cd, year(recorded_filed)) AS middle
+  FROM deed_prices JOIN lots USING (borough, block, lot) WHERE doc_amount >= 1000 AND assessed > 0)
+SELECT cd AS community_district, year, count(*) AS sales, any_value(middle) AS median_ratio, 100 * avg(abs(ratio - middle)) / any_value(middle) AS dispersion,
+  avg(ratio) / (sum(assessed) / sum(price)) AS price_related_differential
+FROM sales GROUP BY cd, year"""
+
 YEAR_PAIRS_SQL = f"""SELECT borough, year(first_recorded) AS first, year(second_recorded) AS second, ln(second_amount / first_amount) AS change
 FROM ({REPEAT_SALES_SQL}) WHERE year(first_recorded) <> year(second_recorded)"""

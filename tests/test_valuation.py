@@ -20,6 +20,12 @@ def test_comparable_sales(spark, request, dataset):
     assert_same_rows(valuation.comparable_sales(spark, root), valuation.COMPARABLE_SALES_SQL, root)
 
 
+@pytest.mark.parametrize("dataset", ["small_dir", "odd_dir"])
+def test_assessment_fairness(spark, request, dataset):
+    root = request.getfixturevalue(dataset)
+    assert_same_rows(valuation.assessment_fairness(spark, root), valuation.ASSESSMENT_FAIRNESS_SQL, root)
+
+
 def test_a_dense_block_is_asked_about_in_parts(spark, monkeypatch):
     monkeypatch.setattr(sales, "PART_SALES", 50)
     rng = np.random.default_rng(2)
