@@ -64,6 +64,27 @@ def owner_clusters(spark: SparkSession, root: str) -> DataFrame:
     return members.join(clusters, "component").select("name", "address_1", "cluster_name", "cluster_size")
 
 
+def landlord_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Lots, homes and assessed value that each cluster of names and addresses owns today, by the last deed of every lot.
+
+    Equal names are always in one cluster, so a buyer's name tells its cluster.
+    """
+    reg = Register(spark, root)
+    deeds = docs.deeds(reg.latest("real_master"), ["recorded_filed"])
+    last = (docs.lot_documents(reg.latest("real_legals"), deeds).join(deeds, KEY).groupBy(*docs.LOT_KEY)
+            .agg(F.max(F.struct("recorded_filed", KEY)).alias("last")).select(*docs.LOT_KEY, F.col("last.document_id").alias(KEY)))
+    buyers = reg.latest("real_parties").where("party_type = 2").join(last, KEY).select(*docs.LOT_KEY, normalize_name("name").alias("name"))
+    landlords = owner_clusters(spark, root).select("name", F.col("cluster_name").alias("landlord")).distinct()
+    owned = buyers.distinct().join(landlords, "name").transform(stored)
+    parcels = reg.parcels().groupBy(F.col("BoroCode").alias("borough"), F.col("Block").alias("block"), F.col("Lot").alias("lot")).agg(
+        F.sum("UnitsRes").alias("homes"), F.sum("AssessTot").alias("value"))
+    lots = owned.select("landlord", *docs.LOT_KEY).distinct().join(parcels, docs.LOT_KEY, "left").groupBy("landlord").agg(
+        F.count(F.lit(1)).alias("lots"), F.coalesce(F.sum("homes"), F.lit(0)).cast("long").alias("homes"),
+        F.coalesce(F.sum("value"), F.lit(0)).cast("double").alias("assessed_value"))
+    names = owned.select("landlord", "name").distinct().groupBy("landlord").agg(F.count(F.lit(1)).alias("names"))
+    return names.join(lots, "landlord")
+
+
 def portfolio_closure(spark: SparkSession, root: str, street_like: str = DEFAULT_STREET_LIKE,
                       number: str = DEFAULT_NUMBER, borough: int = DEFAULT_BOROUGH) -> DataFrame:
     """The ownership portfolio extended transitively through shared names and address lines.
