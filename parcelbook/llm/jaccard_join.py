@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from parcelbook.llm.words import mix, range_hashes, slices, text_bytes, word_hashes, word_spans
 from parcelbook.operators.graph import connected_components
+from parcelbook.operators.joins import listed_ids
 from parcelbook.session import stored
 from parcelbook.sources.tables import read_table
 
@@ -36,7 +37,6 @@ PERCENT = 80
 EXTRA = 20
 PIVOT_GROWTH = 64
 BINS = 16
-BROADCAST_IDS = 1_000_000
 
 
 def _shingle_sets(part: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -192,6 +192,17 @@ def _may_link(percent: int) -> Column:
     return most >= (F.col("n") + F.col("p.n")) * percent / (100 + percent) - 1e-6
 
 
+def _undecided(rows: DataFrame) -> DataFrame:
+    """The ``rows`` of tokens whose documents aren't all connected, under one token for each set of documents.
+
+    All tokens of a passage stand in the same documents. Under each of them the same pairs would meet again.
+    """
+    members = rows.groupBy("token").agg(
+        F.min("component").alias("x"), F.max("component").alias("y"), F.count(F.lit(1)).alias("held"),
+        F.bit_xor(F.xxhash64("node")).alias("h"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("i")).where("x < y")
+    return rows.join(members.groupBy("held", "h", "i").agg(F.min("token").alias("token")).select("token"), "token")
+
+
 def _components(open_rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The component of every document that links connect to another which shares a token of ``open_rows``.
 
@@ -203,8 +214,7 @@ def _components(open_rows: DataFrame, sets: DataFrame, percent: int) -> DataFram
     rows = open_rows.withColumn("component", F.col("node"))
     pivots_each = 1
     while True:
-        split = rows.groupBy("token").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("token")
-        rows = rows.join(split, "token").transform(stored)
+        rows = _undecided(rows).transform(stored)
         if rows.isEmpty():
             return components
         pivots = (rows.groupBy("token", F.pmod(F.xxhash64("node"), F.lit(pivots_each)).alias("share"))
@@ -239,9 +249,7 @@ def join_similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS, per
     nodes = (sizes.where("n_shingles > 0 and doc_id is not null").groupBy("signature").agg(F.min("doc_id").alias("node"))
              .repartition(partitions).transform(stored))
     rows = _candidates(docs.where(F.col("doc_id").isNotNull()), nodes, width, percent).transform(stored)
-    asked = rows.select("node").distinct().transform(stored)
-    if asked.count() <= BROADCAST_IDS:  # else Spark shuffles the texts to their ids
-        asked = F.broadcast(asked)
+    asked = rows.select("node").distinct().transform(stored).transform(listed_ids)
     sets = (docs.join(asked, docs["doc_id"] == asked["node"], "left_semi").mapInArrow(_whole_sets(width), "node long, n long, bins array<smallint>, tokens array<long>")
             .dropDuplicates(["node"]).transform(stored))
     parts = _components(_with_common_tokens(rows, sets, percent), sets, percent).transform(stored)

@@ -3,8 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from parcelbook.llm.jaccard_join import join_similar_documents
+from parcelbook.llm.jaccard_join import _undecided, join_similar_documents
+from parcelbook.operators import joins
 
 
 def _shingles(text, width=5):
@@ -55,3 +57,20 @@ def test_odd_tables(spark):
     rows = [(None, "a b", "x", 1, None), (3, "a b", None, 1, None), (3, "a b", "x", 1, None), (5, "A  b", None, None, None), (7, None, None, None, None)]
     got = sorted(((r.doc_id or 0, r.n_shingles, r.component_id) for r in join_similar_documents(spark.createDataFrame(rows, schema)).collect()), key=str)
     assert got == [(0, 1, None), (3, 1, 3), (3, 1, 3), (5, 1, 3), (7, 0, 7)]
+
+
+def test_tokens_of_one_passage_are_compared_once(spark):
+    passage = [(token, node, node) for token in range(50) for node in range(20)]
+    others = [(50, node, node) for node in range(19)] + [(51, 30, 30), (51, 31, 30), (51, 32, 32), (52, 30, 30), (52, 31, 30)]
+    left = _undecided(spark.createDataFrame(passage + others, "token long, node long, component long")).collect()
+    assert sorted((r.token, r.node) for r in left) == [(0, n) for n in range(20)] + [(50, n) for n in range(19)] + [(51, n) for n in (30, 31, 32)]
+
+
+def test_long_lists_of_ids_do_not_pass_through_the_driver(spark, monkeypatch):
+    texts = [(i, f"{'one two three four five six seven eight nine ten ' * 3} w{i // 2} x y z") for i in range(12)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    want = sorted(map(tuple, join_similar_documents(docs).collect()))
+    monkeypatch.setattr(joins, "BROADCAST_IDS", 0)
+    assert sorted(map(tuple, join_similar_documents(docs).collect())) == want
+    kept = docs.join(joins.listed_ids(spark.range(5)), docs["doc_id"] == F.col("id"), "left_anti")
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString() and kept.count() == 7
