@@ -16,16 +16,14 @@ from parcelbook.llm.jaccard_join import join_similar_documents
 from parcelbook.llm.mixing import mix_sources
 from parcelbook.llm.near_lines import remove_near_lines
 from parcelbook.llm.quality import score_documents
+from parcelbook.operators.joins import listed_ids
 from parcelbook.session import checkpoint_root, stored
 from parcelbook.sources.tables import read_table
 
-BROADCAST_IDS = 1_000_000
-
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in ``ids``."""
-    ids = ids.select(F.col("doc_id").alias("__gone")).distinct().transform(stored)
-    gone = F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids  # else Spark shuffles the documents to them
+    gone = ids.select(F.col("doc_id").alias("__gone")).distinct().transform(stored).transform(listed_ids)
     return docs.join(gone, docs["doc_id"] == gone["__gone"], "left_anti")
 
 
