@@ -37,7 +37,7 @@ def replace_documents(spark: SparkSession, warehouse: str, changed: DataFrame, r
     flat = read_table(spark, warehouse, FLAT_TABLE)
     years = [r[0] for r in _with_year(changed).select(YEAR).distinct().collect()]  # a few dozen at most
     kept = flat.where(F.col(YEAR).isin(years)).join(changed.select(KEY), KEY, "left_anti").select(*flat.columns)
-    parts = kept.unionByName(_with_year(rebuilt)).transform(stored)
+    parts = kept.unionByName(_with_year(rebuilt))  # Spark replaces parts last, when it has read all rows
     (parts.repartition(YEAR, F.pmod(F.xxhash64(KEY), F.lit(8))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(YEAR).parquet(table_path(warehouse, FLAT_TABLE)))
     return read_table(spark, warehouse, FLAT_TABLE)
@@ -62,10 +62,10 @@ def update_real_flat(spark: SparkSession, root: str, warehouse: str | None = Non
     before = store_flat(flat({name: t.where(F.col(VERSION) < F.lit(newest)) for name, t in tables.items()}), target)
     changed = (reduce(DataFrame.unionByName, [t.where(F.col(VERSION) == F.lit(newest)).select(KEY) for t in tables.values()])
                .where(F.col(KEY).isNotNull()).distinct().transform(stored))
-    rebuilt = flat({name: t.join(changed, KEY, "left_semi") for name, t in tables.items()}).transform(stored)
+    rebuilt = flat({name: t.join(changed, KEY, "left_semi") for name, t in tables.items()})
     counts = before.join(changed, KEY, "left_semi").groupBy(KEY).agg(F.count(F.lit(1)).alias("rows_before")).transform(stored)
-    replace_documents(spark, target, changed, rebuilt)
-    after = rebuilt.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows_after"))
+    updated = replace_documents(spark, target, changed, rebuilt)
+    after = updated.join(changed, KEY, "left_semi").groupBy(KEY).agg(F.count(F.lit(1)).alias("rows_after")).transform(stored)
     zero = F.lit(0).cast("bigint")
     return counts.join(after, KEY, "full").select(
         KEY, F.when(F.col("rows_before").isNull(), "added").otherwise("replaced").alias("change"),

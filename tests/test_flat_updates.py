@@ -47,3 +47,11 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     assert read_table(spark, root, "t").count() == 3
     assert replace_table(read_table(spark, root, "t").where("id > 0"), root, "t").count() == 2
     assert read_table(spark, root, "t").count() == 2 and len(os.listdir(os.path.join(root, "_replaced"))) == 1
+
+
+def test_no_wide_copies_are_stored(spark, scratch, tmp_path, monkeypatch):
+    widths = []
+    monkeypatch.setattr(flat_updates, "stored", lambda rows, store=flat_updates.stored: widths.append(len(rows.columns)) or store(rows))
+    root = register_folder(spark, scratch, real_master=[master("20050101B", "2026-01-31"), master("20050101B", "2026-02-28")])
+    report = flat_updates.update_real_flat(spark, root, str(tmp_path)).collect()
+    assert sorted(map(tuple, report)) == [("20050101B", "replaced", 1, 1)] and max(widths) <= 2
