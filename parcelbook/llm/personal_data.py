@@ -148,6 +148,9 @@ def _listed(spans: str) -> Column:
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """How much personal data of each kind every document holds, and where."""
-    counts = [F.size(F.filter("certain", lambda m, k=k: m["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    def of_kind(k: int):
+        return lambda m: m["kind"] == k  # a second parameter would get the span's index
+
+    counts = [F.size(F.filter("certain", of_kind(k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return find_personal_data(read_table(spark, folder, "documents")).select(
         "doc_id", *counts, F.sha2(_listed("certain"), 256).alias("base_sha256"), _listed("spans").alias("spans"))

@@ -3,7 +3,7 @@
 import random
 import re
 
-from parcelbook.llm.personal_data import KINDS, find_personal_data
+from parcelbook.llm.personal_data import KINDS, find_personal_data, personal_data_report
 
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -71,3 +71,10 @@ def test_words_are_followed_until_nothing_is_added(spark):
     texts = [f"{steps[0]} +1 555 01001{i:02d} soon" for i in range(60)]
     texts += [f"{words} 555-0{k}{i}0-77 soon" for k in range(len(steps) - 1) for i in range(6) for words in steps[k:k + 2]]
     assert _found(spark, texts) == set(range(60, len(texts)))
+
+
+def test_report_counts_every_kind(spark, tmp_path):
+    text = "10.0.0.1 a@b.org c@d.org +1 555 0100199 10.0.0.2"
+    spark.createDataFrame([(1, text)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    row = personal_data_report(spark, str(tmp_path)).first()
+    assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == (2, 2, 0, 1)
