@@ -209,12 +209,11 @@ def _components(open_rows: DataFrame, sets: DataFrame, percent: int) -> DataFram
     The original of a group of copies has few tokens of its own, a small ``rest``, and makes a good pivot.
     """
     spark = open_rows.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
     rows = open_rows.withColumn("component", F.col("node"))
     pivots_each = 1
     while True:
-        rows = _undecided(rows).transform(stored)
+        rows = _undecided(rows.transform(stored)).transform(stored)
         if rows.isEmpty():
             return components
         pivots = (rows.groupBy("token", F.pmod(F.xxhash64("node"), F.lit(pivots_each)).alias("share"))
@@ -226,8 +225,7 @@ def _components(open_rows: DataFrame, sets: DataFrame, percent: int) -> DataFram
         found = _similar_pairs(likely, sets, "tokens", percent, _common_tokens).transform(stored)
         rows = rows.join(pivots.select("token", F.col("p.node").alias("node")), ["token", "node"], "left_anti")
         if not found.isEmpty():
-            links = links.unionByName(found)
-            components = connected_components(links)
+            components = connected_components(components.toDF("a", "b").unionByName(found)).transform(stored)
             rows = rows.join(components.withColumnRenamed("component", "now"), "node", "left").withColumn("component", F.coalesce("now", "component")).drop("now")
         pivots_each *= PIVOT_GROWTH
 

@@ -19,10 +19,11 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return e.unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    row = edges.agg(F.count(F.lit(1)).alias("n"),
-                    F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")).alias("h")).collect()[0]
-    return row.n, row.h
+def _all_stars(adj: DataFrame) -> bool:
+    """Whether every node is the least of its component or linked to that one alone."""
+    smaller, larger = F.col("v") < F.col("u"), F.col("v") > F.col("u")
+    nodes = adj.groupBy("u").agg(F.count_if(smaller).alias("smaller"), F.count_if(larger).alias("larger"))
+    return nodes.where("smaller > 1 or smaller = 1 and larger > 0").isEmpty()
 
 
 def _with_least(adj: DataFrame) -> DataFrame:
@@ -58,17 +59,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of node ids (direction ignored, self-loops and
     repeats harmless); ``component`` is the least node id of the component.
     Alternates the large-star and small-star rounds of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (SoCC 2014), until the
-    edge set stops changing; at that point every node is linked to its
-    component's least id. No round gathers a neighbourhood in one place: each
-    is a grouped minimum (combined map-side) and a shuffled join on the node,
-    whose hub partitions AQE splits.
+    "Connected Components in MapReduce and Beyond" (SoCC 2014), until every
+    node is linked to its component's least id and nothing else. No round
+    gathers a neighbourhood in one place: each is a grouped minimum (combined
+    map-side) and a shuffled join on the node, whose hub partitions AQE splits.
     """
     adj = _undirected(edges).transform(stored)
-    previous, current = None, _fingerprint(adj)
-    while current != previous and current[0]:
+    while not _all_stars(adj):
         adj = _small_star(_large_star(adj).transform(stored)).transform(stored)
-        previous, current = current, _fingerprint(adj)
     roots = adj.groupBy("u").agg(F.min("v").alias("__m"))
     return roots.select(F.col("u").alias("node"), F.least(F.col("u"), F.col("__m")).alias("component"))
 

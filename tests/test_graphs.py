@@ -4,6 +4,7 @@ from collections import Counter, defaultdict, deque
 
 import pytest
 
+from parcelbook.operators import graph
 from parcelbook.plans import graphs, ownership, sql_text
 from tests.oracle import duckdb_rows
 
@@ -116,3 +117,14 @@ def test_portfolio_closure(spark, request, dataset):
                    for i, h in hops.items())
     got = Counter((r.name, r.address_1, r.lot, r.hops) for r in graphs.portfolio_closure(spark, root).collect())
     assert got == want
+
+
+def test_components_need_no_rounds_once_all_nodes_are_linked_to_the_least(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(graph, "stored", lambda df, write=graph.stored: written.append(1) or write(df))
+    stars = [(1, 2), (3, 1), (1, 4), (7, 9), (5, 5), (None, 6)]
+    assert sorted(map(tuple, graph.connected_components(spark.createDataFrame(stars, "a long, b long")).collect())) == [(1, 1), (2, 1), (3, 1), (4, 1), (7, 7), (9, 7)]
+    assert len(written) == 1
+    paths = [(i, i + 1) for i in range(30) if i != 12] + [(40, 42), (41, 42)]
+    want = [(i, 0 if i <= 12 else 13) for i in range(31)] + [(40, 40), (41, 40), (42, 40)]
+    assert sorted(map(tuple, graph.connected_components(spark.createDataFrame(paths, "a long, b long")).collect())) == want
