@@ -8,12 +8,15 @@ never equal).
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelbook.functions.dates import format_utc
 from parcelbook.functions.geo import with_lonlat
 from parcelbook.operators.versions import is_deed
+from parcelbook.session import stored
 
 LOT_KEY = ["borough", "block", "lot"]
 MATCH_COLUMNS = ["name", "address_1", "address_2"]
@@ -140,14 +143,51 @@ def lot_seeds(deed_rows: DataFrame) -> DataFrame:
                        F.col("__b.recorded_filed").alias("recorded_filed"))
 
 
+def _common_lots(value_lots: DataFrame, sizes: DataFrame, sets: DataFrame) -> DataFrame:
+    """How many lots all values of each set in ``sets`` share: ``(values, lots)``, sets without any left out.
+
+    Only the lots of the set's rarest value are listed and looked up under the
+    others, so a name or address with very many lots is never listed for each
+    of the identities that carry it.
+    """
+    rarest = (sets.select("values", F.explode("values").alias("value")).join(sizes, "value")
+              .groupBy("values").agg(F.min(F.struct("lots", "value")).alias("__r"))
+              .select("values", F.col("__r.value").alias("value")))
+    listed = rarest.join(value_lots, "value").select(
+        "values", *LOT_KEY, F.explode(F.array_except("values", F.array("value"))).alias("value"))
+    return (listed.join(value_lots, ["value", *LOT_KEY]).groupBy("values", *LOT_KEY).agg(F.count(F.lit(1)).alias("__n"))
+            .where(F.col("__n") == F.size("values") - 1).groupBy("values").agg(F.count(F.lit(1)).alias("lots")))
+
+
+def portfolio_lots(deed_rows: DataFrame, identities: DataFrame) -> DataFrame:
+    """For each distinct identity with any: the distinct lots of deed rows that share its name or an address.
+
+    By inclusion-exclusion over the lots of each value and those that two or
+    three values share. Identity columns return as ``__l_<column>``.
+    """
+    lots = deed_rows.where(F.col("borough").isNotNull() & F.col("block").isNotNull() & F.col("lot").isNotNull())
+    held = F.array(*[F.struct(F.lit(i).alias("column"), F.col(c).alias("text")) for i, c in enumerate(MATCH_COLUMNS)])
+    value_lots = (lots.select(F.explode(held).alias("value"), *LOT_KEY).where(F.col("value.text").isNotNull())
+                  .distinct().transform(stored))
+    sizes = value_lots.groupBy("value").agg(F.count(F.lit(1)).alias("lots")).transform(stored)
+    subsets = F.array(*[F.array(*[held[i] for i in chosen]) for n in (1, 2, 3) for chosen in combinations(range(3), n)])
+    sets = (identities.select(*MATCH_COLUMNS, F.explode(subsets).alias("values"))
+            .where(~F.exists("values", lambda v: v["text"].isNull())).transform(stored))
+    shared = _common_lots(value_lots, sizes, sets.where(F.size("values") > 1).select("values").distinct())
+    counts = sizes.select(F.array("value").alias("values"), "lots").unionByName(shared)
+    sign = F.when(F.size("values") == 2, -1).otherwise(1)
+    return (sets.join(counts, "values").groupBy(*[F.col(c).alias(f"__l_{c}") for c in MATCH_COLUMNS])
+            .agg(F.sum(sign * F.col("lots")).alias("portfolio_lots")))
+
+
 def portfolio_counts(deed_rows: DataFrame, identities: DataFrame) -> DataFrame:
     """For each identity (name, address_1, address_2): deed rows sharing any of them, and their distinct lots.
 
     Rows are counted by inclusion-exclusion over per-value counts: one
     grouping-sets aggregate counts every non-empty subset of the three columns,
     and each identity looks up its seven terms in one join, so no identity is
-    ever paired with individual rows. Lots are the union of the lots of each
-    matching column value, deduplicated per identity.
+    ever paired with individual rows. Lots are counted likewise, see
+    ``portfolio_lots``.
     """
     ident = identities.select(*MATCH_COLUMNS).distinct()
     # Every non-empty subset of the identity columns, counted in one grouping-sets pass.
@@ -175,22 +215,18 @@ def portfolio_counts(deed_rows: DataFrame, identities: DataFrame) -> DataFrame:
     counted = terms.groupBy(*MATCH_COLUMNS).agg(
         F.sum(F.col("__l.sign") * F.coalesce(F.col("__c"), F.lit(0))).cast("bigint").alias("portfolio_rows"))
 
-    lots = deed_rows.where(F.col("borough").isNotNull() & F.col("block").isNotNull() & F.col("lot").isNotNull())
-    via = []
-    for c in MATCH_COLUMNS:
-        value_lots = lots.where(F.col(c).isNotNull()).select(c, *LOT_KEY).distinct()
-        via.append(ident.join(value_lots, c).select(*MATCH_COLUMNS, *LOT_KEY))
-    union = via[0].unionByName(via[1]).unionByName(via[2]).distinct()
-    lot_counts = (union.groupBy(*MATCH_COLUMNS).agg(F.count(F.lit(1)).alias("portfolio_lots"))
-                  .select(*[F.col(c).alias(f"__l_{c}") for c in MATCH_COLUMNS], "portfolio_lots"))
-    return counted.join(lot_counts, [F.col(c).eqNullSafe(F.col(f"__l_{c}")) for c in MATCH_COLUMNS], "left").select(
+    return counted.join(portfolio_lots(deed_rows, ident), [F.col(c).eqNullSafe(F.col(f"__l_{c}")) for c in MATCH_COLUMNS], "left").select(
         *MATCH_COLUMNS, "portfolio_rows",
         F.coalesce(F.col("portfolio_lots"), F.lit(0)).cast("bigint").alias("portfolio_lots"))
 
 
 def portfolio_sizes(flat: DataFrame) -> DataFrame:
-    """Every lot's latest deed buyer and the size of that buyer's portfolio (rows and distinct lots)."""
-    rows = deed_buyer_rows(flat)
+    """Every lot's latest deed buyer and the size of that buyer's portfolio (rows and distinct lots).
+
+    The deed rows are stored once: every count below reads them, and each
+    would join the whole register again.
+    """
+    rows = deed_buyer_rows(flat).select(*LOT_KEY, *MATCH_COLUMNS, "recorded_filed", "document_id").transform(stored)
     seeds = lot_seeds(rows)
     sizes = portfolio_counts(rows, seeds).select(*[F.col(c).alias(f"__p_{c}") for c in MATCH_COLUMNS],
                                                  "portfolio_rows", "portfolio_lots")
