@@ -11,9 +11,10 @@ under any order of all tokens, the first few of both sets meet. The orders:
 
 What both orders leave must have room for enough common tokens by how many each
 set has in every bin of hashes. Only pairs that pass are verified on whole sets,
-which are far larger than the counts. Groups are joined without comparing all pairs: each round compares the members that aren't connected
-yet with a few pivots of each token, more in every round, until
-every token's documents are connected or compared.
+which are far larger than the counts. Groups are joined without comparing all
+pairs: the members of each token are compared with one pivot. Those that aren't
+connected yet meet again only under changes from the pivot that they have in
+common, until few pairs are left. These are all compared.
 """
 
 from __future__ import annotations
@@ -35,7 +36,9 @@ from parcelbook.sources.tables import read_table
 SHINGLE_WORDS = 5
 PERCENT = 80
 EXTRA = 20
-PIVOT_GROWTH = 64
+TURNS = 6
+FEW = 16
+PAIRS = 256
 BINS = 16
 
 
@@ -203,31 +206,88 @@ def _undecided(rows: DataFrame) -> DataFrame:
     return rows.join(members.groupBy("held", "h", "i").agg(F.min("token").alias("token")).select("token"), "token")
 
 
+def _changes(percent: int) -> Callable:
+    """The tokens that only one of a pivot and a member has, under keys of that pivot.
+
+    ``least`` is how many of them the member has in common with any similar
+    document that lies as far from the pivot or farther, and isn't similar to
+    the pivot itself. With d changes, a set of n tokens has a distance of
+    ``(100 + percent) * d - (100 - percent) * n``. Similar sets have their
+    summed distances by ``2 * (100 + percent)`` of their changes in common. A
+    set that isn't similar to the pivot has a distance above
+    ``(100 - percent)`` times the pivot's size.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (batch.slice(at, PAIRS) for batch in batches for at in range(0, batch.num_rows, PAIRS)):
+            pivots, nodes = np.asarray(part.column(0)), np.asarray(part.column(1))
+            sizes = [np.asarray(part.column(i).value_lengths()).astype(np.int64) for i in (2, 3)]
+            pair = np.concatenate([np.repeat(np.arange(part.num_rows), size) for size in sizes])
+            tokens = np.concatenate([np.asarray(part.column(i).flatten()) for i in (2, 3)])
+            order = np.lexsort((tokens, pair))
+            pair, tokens = pair[order], tokens[order]
+            twice = (pair[1:] == pair[:-1]) & (tokens[1:] == tokens[:-1])
+            once = ~(np.append(twice, False) | np.insert(twice, 0, False))
+            pair, tokens = pair[once], tokens[once]
+            distance = (100 + percent) * np.bincount(pair, minlength=part.num_rows) - (100 - percent) * sizes[1]
+            partner = np.maximum(distance, (100 - percent) * sizes[0] + 1)
+            least = -(-(distance + partner) // (2 * (100 + percent)))
+            keys = mix(tokens.view(np.uint64) ^ mix(pivots.view(np.uint64))[pair]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(pivots[pair]), pa.array(nodes[pair]), pa.array(least[pair])],
+                                             ["token", "pivot", "node", "least"])
+    return run
+
+
+def _by_changes(rows: DataFrame, pivots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``rows`` under new tokens: what sets each document apart from the pivot it was compared with.
+
+    Copies of one text share most tokens, but each has changes of its own. Two
+    that link without being connected by the pivot have ``least`` changes in
+    common. Counted from the most frequent one, the last of these stands at
+    place ``least`` or later, and there most copies have only changes that no
+    one else has. One of both documents is ``near`` under that token.
+    """
+    pairs = rows.join(pivots.select("token", F.col("p.node").alias("pivot")), "token").select("pivot", "node").distinct()
+    changes = (pairs.join(sets.select(F.col("node").alias("pivot"), F.col("tokens").alias("held")), "pivot")
+               .join(sets.select("node", "tokens"), "node").select("pivot", "node", "held", "tokens")
+               .mapInArrow(_changes(percent), "token long, pivot long, node long, least long").transform(stored))
+    held = changes.groupBy("token").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    place = F.row_number().over(Window.partitionBy("pivot", "node").orderBy(F.desc("held"), "token"))
+    shared = changes.join(held, "token").select("token", "node", (place >= F.col("least")).alias("near")).transform(stored)
+    documents = rows.drop("token", "near").dropDuplicates(["node"])
+    return shared.join(shared.where("near").select("token").distinct(), "token", "left_semi").join(documents, "node")
+
+
 def _components(open_rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The component of every document that links connect to another which shares a token of ``open_rows``.
 
     The original of a group of copies has few tokens of its own, a small ``rest``, and makes a good pivot.
+    Once at most FEW pairs a row are left, or in the last of TURNS turns, all pairs left are compared.
     """
-    spark = open_rows.sparkSession
-    components = spark.createDataFrame([], "node long, component long")
-    rows = open_rows.withColumn("component", F.col("node"))
-    pivots_each = 1
-    while True:
-        rows = _undecided(rows.transform(stored)).transform(stored)
-        if rows.isEmpty():
-            return components
-        pivots = (rows.groupBy("token", F.pmod(F.xxhash64("node"), F.lit(pivots_each)).alias("share"))
-                  .agg(F.min(F.struct("rest", "node", "n", "shared", "component")).alias("p")).select("token", "p")
-                  .repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).transform(stored))
+    components = open_rows.sparkSession.createDataFrame([], "node long, component long")
+    rows = _undecided(open_rows.withColumn("component", F.col("node")).withColumn("near", F.lit(True)).transform(stored)).transform(stored)
+    for turn in range(TURNS):
+        members = rows.groupBy("token").agg(F.count(F.lit(1)).alias("held"), F.count_if("near").alias("near"))
+        held, pairs_left = members.agg(F.sum("held"), F.sum(F.col("held") * F.col("near"))).first()
+        if not pairs_left:
+            break
+        last = turn == TURNS - 1 or turn > 0 and pairs_left <= FEW * held
+        pivots = rows.where("near").select("token", F.struct("rest", "node", "n", "shared", "component").alias("p"))
+        if not last:
+            pivots = pivots.groupBy("token").agg(F.min("p").alias("p"))
+        pivots = pivots.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).transform(stored)
         pairs = (rows.join(pivots, "token").where((F.col("component") != F.col("p.component")) & _may_link(percent))
                  .select(F.least("node", "p.node").alias("a"), F.greatest("node", "p.node").alias("b")).distinct())
         likely = _similar_pairs(pairs, sets, "bins", percent, _most_common).transform(stored)
         found = _similar_pairs(likely, sets, "tokens", percent, _common_tokens).transform(stored)
-        rows = rows.join(pivots.select("token", F.col("p.node").alias("node")), ["token", "node"], "left_anti")
         if not found.isEmpty():
             components = connected_components(components.toDF("a", "b").unionByName(found)).transform(stored)
-            rows = rows.join(components.withColumnRenamed("component", "now"), "node", "left").withColumn("component", F.coalesce("now", "component")).drop("now")
-        pivots_each *= PIVOT_GROWTH
+        if last:
+            break
+        rows = (rows.join(pivots.select("token", F.col("p.node").alias("node")), ["token", "node"], "left_anti")
+                .join(components.withColumnRenamed("component", "now"), "node", "left").withColumn("component", F.coalesce("now", "component")).drop("now"))
+        rows = _by_changes(_undecided(rows.transform(stored)).transform(stored), pivots, sets, percent)
+        rows = _undecided(rows.transform(stored)).transform(stored)
+    return components
 
 
 def join_similar_documents(documents: DataFrame, width: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from parcelbook.llm import jaccard_join
 from parcelbook.llm.jaccard_join import _undecided, join_similar_documents
 from parcelbook.operators import joins
 
@@ -74,3 +75,38 @@ def test_long_lists_of_ids_do_not_pass_through_the_driver(spark, monkeypatch):
     assert sorted(map(tuple, join_similar_documents(docs).collect())) == want
     kept = docs.join(joins.listed_ids(spark.range(5)), docs["doc_id"] == F.col("id"), "left_anti")
     assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString() and kept.count() == 7
+
+
+def _edited(rng, body, changes, name):
+    """``body`` with some words replaced by new ones, every other time by none."""
+    at = set(rng.sample(range(len(body)), changes))
+    return [f"{name}x{i}" if i in at else word for i, word in enumerate(body) if i not in at or rng.random() < 0.5]
+
+
+def test_versions_of_one_text_match_brute_force(spark):
+    rng = random.Random(3)
+    body = [f"w{i}" for i in range(160)]
+    texts = [body] + [_edited(rng, body, rng.randrange(1, 9), f"a{i}") for i in range(40)]
+    for version in range(4):
+        other = _edited(rng, body, 6, f"v{version}")
+        texts += [other] + [_edited(rng, other, rng.randrange(1, 6), f"v{version}c{i}") for i in range(12)]
+    texts += [body[:end] for end in range(60, 160, 7)]
+    rows = list(zip(rng.sample(range(5000), len(texts)), map(" ".join, texts)))
+    got = join_similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _groups(rows)
+
+
+def test_loose_copies_of_one_text_are_not_all_compared(spark, monkeypatch):
+    rows = [(64, " ".join(f"w{i}" for i in range(150)))]
+    for copy in range(64):
+        words = rows[0][1].split()
+        for part in range(6):
+            both = min(copy, copy ^ 1 << part)  # Every change is shared with one other copy.
+            words[25 * part + 5 + both % 15] = f"c{part}x{both}"
+        rows.append((copy, " ".join(words)))
+    compared = []
+    similar_pairs = jaccard_join._similar_pairs
+    monkeypatch.setattr(jaccard_join, "_similar_pairs", lambda pairs, *rest: compared.append(pairs.count()) or similar_pairs(pairs, *rest))
+    got = join_similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == _groups(rows)
+    assert sum(compared) < 10 * len(rows)
